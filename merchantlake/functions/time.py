@@ -61,3 +61,8 @@ def relative_window(phrase: str, as_of) -> tuple[dt.datetime, dt.datetime]:
     end = instant(as_of)
     midnight = dt.datetime.combine(end.date(), dt.time(), tzinfo=dt.timezone.utc)
     return midnight - dt.timedelta(days=RELATIVE_PHRASE_DAYS[phrase]), end
+
+
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (exact difference, truncated toward zero)."""
+    return ((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("bigint")

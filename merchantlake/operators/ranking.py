@@ -29,7 +29,8 @@ def keyset_page(df: DataFrame, sort_cols: Sequence[str], after: Sequence, size:
     sort); the extra row only sets ``has_more``.
     """
     key = F.struct(*[F.col(c) for c in sort_cols])
-    bound = F.struct(*[F.lit(v) for v in after])
+    types = dict(df.dtypes)
+    bound = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(sort_cols, after)])
     candidates = df.filter(key < bound).orderBy(*[F.col(c).desc() for c in sort_cols]).limit(size + 1)
     w = Window.orderBy(*[F.col(c).desc() for c in sort_cols])
     ranked = candidates.withColumn(position_col, F.row_number().over(w))

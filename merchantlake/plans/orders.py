@@ -163,3 +163,31 @@ def order_units(line_items: Column) -> Column:
     """Total line quantity of an order straight from its nested lines (no explode, no join)."""
     return F.aggregate(line_items, F.lit(0).cast("bigint"),
                        lambda acc, li: acc + line_quantity(li["quantity"]).cast("bigint"))
+
+
+def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
+    """Typed lines of current orders carrying extra typed order columns.
+
+    The order columns come from the same chosen version row as the lines, so
+    no join back to the order table is needed.
+    """
+    raw = {dep for name in order_columns for dep in ORDER_FIELDS[name][1]}
+    versions = order_versions(feed, raw | {"line_items", "processed_at", "created_at"})
+    extra = [ORDER_FIELDS[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
+    li = F.col("li")
+    exploded = versions.select(
+        "store_id", F.col("gid").alias("order_gid"),
+        F.coalesce(F.col("processed_at"), F.col("created_at")).alias("processed_at"), *extra,
+        F.posexplode("line_items").alias("pos", "li"))
+    return exploded.select(
+        "*", (F.col("pos") + 1).cast("int").alias("line_position"), li["sku"].alias("sku"),
+        line_quantity(li["quantity"]).alias("quantity"), li["price"].alias("price"),
+        (zero_if_null(li["total_discount"]) + _allocations_total(li["discount_allocations"])).cast(MONEY)
+        .alias("total_discount"),
+        gid_numeric_id(li["variant_gid"]).alias("variant_id"), gid_numeric_id(li["product_gid"]).alias("product_id"),
+    ).drop("pos", "li")
+
+
+def line_revenue() -> Column:
+    """Line revenue net of line discounts: price * quantity - total_discount."""
+    return (F.col("price") * F.col("quantity") - F.col("total_discount")).cast(MONEY)
