@@ -17,7 +17,7 @@ from merchantlake.sources.tables import read_feed
 CUSTOMER_COLUMNS = ["store_id", "gid", "legacy_id", "email", "phone", "first_name", "last_name",
                     "accepts_marketing", "orders_count", "total_spent", "currency_code", "created_at", "updated_at"]
 _VALUE_COLUMNS = ["legacy_id", "email", "phone", "first_name", "last_name", "number_of_orders", "amount_spent",
-                  "currency_code", "created_at"]
+                  "currency_code", "created_at", "source"]
 ORDER_EMBEDDED_SOURCE = "order"
 
 
@@ -48,6 +48,7 @@ def current_customers(feed: DataFrame, columns=tuple(CUSTOMER_COLUMNS)) -> DataF
         "orders_count": orders_count(v["number_of_orders"]),
         "total_spent": zero_if_null(v["amount_spent"]).cast(MONEY),
         "currency_code": v["currency_code"], "created_at": v["created_at"], "updated_at": v["updated_at"],
+        "source": v["source"], "ingested_at": v["ingested_at"],
     }
     return grouped.select(*[exprs[c].alias(c) for c in columns])
 
