@@ -116,3 +116,27 @@ def location_freshness(spark: SparkSession, base: str, as_of="2027-01-01T00:00:0
     return (locations.join(newest_level, ["store_id", "gid"], "left")
             .select("store_id", "gid", whole_seconds_between(F.col("last_seen_at"), at).alias("location_age_s"),
                     whole_seconds_between(F.col("level_seen_at"), at).alias("level_age_s")))
+
+
+def operational_locations(spark: SparkSession, base: str, as_of="2026-12-31T00:00:00Z", days: int = 90) -> DataFrame:
+    """A location is operational when it holds stock or shipped fulfillments in the last ``days``."""
+    import datetime as dt
+
+    from merchantlake.functions.time import in_window, instant
+    from merchantlake.plans.events import event_fulfillments_batch
+
+    nodes = read_feed(spark, base, "location_nodes")
+    locations = current_locations(nodes)
+    stock = (current_levels(read_feed(spark, base, "stock_pulls"), nodes)
+             .groupBy("store_id", F.col("location_gid").alias("gid"))
+             .agg(F.sum("available").cast("bigint").alias("inventory_total")))
+    end = instant(as_of)
+    shipped = (event_fulfillments_batch(spark, base)
+               .filter(in_window(F.col("created_at"), end - dt.timedelta(days=days), end))
+               .groupBy("store_id", F.col("location_id").alias("legacy_id"))
+               .agg(F.count(F.lit(1)).alias("fulfillments_90d")))
+    out = (locations.join(stock, ["store_id", "gid"], "left").join(shipped, ["store_id", "legacy_id"], "left")
+           .select("store_id", "gid", "name", F.coalesce("inventory_total", F.lit(0)).cast("bigint")
+                   .alias("inventory_total"),
+                   F.coalesce("fulfillments_90d", F.lit(0)).cast("bigint").alias("fulfillments_90d")))
+    return out.withColumn("operational", (F.col("inventory_total") > 0) | (F.col("fulfillments_90d") > 0))

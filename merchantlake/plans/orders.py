@@ -90,7 +90,7 @@ def sync_orders(spark: SparkSession, base: str) -> DataFrame:
     return current_orders(read_feed(spark, base, "order_feed"))
 
 
-def _allocations_total(allocations: Column) -> Column:
+def allocations_total(allocations: Column) -> Column:
     total = F.aggregate(F.coalesce(allocations, F.array().cast("array<decimal(19,4)>")), F.lit(0).cast(MONEY),
                         lambda acc, x: (acc + F.coalesce(x, F.lit(0).cast(MONEY))).cast(MONEY))
     return total
@@ -120,7 +120,7 @@ def lines_of_versions(versions: DataFrame, columns: Sequence[str] = tuple(LINE_C
         "variant_id": gid_numeric_id(li["variant_gid"]),
         "product_id": gid_numeric_id(li["product_gid"]),
         "price": li["price"],
-        "total_discount": (zero_if_null(li["total_discount"]) + _allocations_total(li["discount_allocations"]))
+        "total_discount": (zero_if_null(li["total_discount"]) + allocations_total(li["discount_allocations"]))
         .cast(MONEY),
         "fulfillment_status": line_fulfillment_status(li["fulfillment_status"]),
         "requires_shipping": F.coalesce(li["requires_shipping"], F.lit(True)),
@@ -182,7 +182,7 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     return exploded.select(
         "*", (F.col("pos") + 1).cast("int").alias("line_position"), li["sku"].alias("sku"),
         line_quantity(li["quantity"]).alias("quantity"), li["price"].alias("price"),
-        (zero_if_null(li["total_discount"]) + _allocations_total(li["discount_allocations"])).cast(MONEY)
+        (zero_if_null(li["total_discount"]) + allocations_total(li["discount_allocations"])).cast(MONEY)
         .alias("total_discount"),
         gid_numeric_id(li["variant_gid"]).alias("variant_id"), gid_numeric_id(li["product_gid"]).alias("product_id"),
     ).drop("pos", "li")

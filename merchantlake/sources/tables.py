@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchantlake.schemas import FEEDS
+from merchantlake.session import apply_runtime_conf
 
 
 def feed_path(base: str, name: str) -> str:
@@ -18,7 +19,12 @@ def feed_path(base: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one raw feed with its declared schema."""
+    """Scan one raw feed with its declared schema.
+
+    Also pins the session settings every job relies on (UTC day boundaries,
+    last-wins map keys), so results never depend on a machine's zone.
+    """
+    apply_runtime_conf(spark)
     return spark.read.schema(FEEDS[name]).parquet(feed_path(base, name))
 
 
@@ -41,5 +47,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a lake table; the ``store_id`` partition column comes back as bigint.
+
+    With ``schema`` an empty table (a folder without data files) reads as an
+    empty frame instead of failing schema inference.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    if "store_id" in df.columns:
+        df = df.withColumn("store_id", df["store_id"].cast("bigint"))
+    return df
