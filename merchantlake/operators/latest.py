@@ -16,23 +16,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+_FILLED = "__filled"
 _TIE = "__tie"
 
 
+def filled_count(columns) -> Column:
+    """Number of non-null values among ``columns``."""
+    return sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   tie_break: bool = True) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` (descending columns first).
 
-    With ``tie_break`` the order is completed by a hash of every column of
-    ``df``, so two different rows that tie on ``order`` resolve the same way in
-    every run and every input order, and identical rows count once.  Callers
-    select only the columns they need first, which also keeps the scan narrow.
+    With ``tie_break`` two different rows that tie on ``order`` resolve the
+    same way in every run and every input order: the row with more non-null
+    values wins, then the greater hash of all its values.  Identical rows count
+    once.  The tie-break reads every column of ``df``, so pass the whole
+    version row: every report then picks the same version of a key.
     """
     ordering = list(order)
     out = df
     if tie_break:
-        out = out.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
-        ordering.append(F.col(_TIE).desc())
+        out = out.withColumn(_FILLED, filled_count(df.columns)).withColumn(
+            _TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
+        ordering += [F.col(_FILLED).desc(), F.col(_TIE).desc()]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     out = out.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-    return out.drop(_TIE) if tie_break else out
+    return out.drop(_FILLED, _TIE) if tie_break else out

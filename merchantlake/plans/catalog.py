@@ -36,7 +36,9 @@ PRODUCT_COLUMNS = ["store_id", "gid", "legacy_id", "title", "handle", "status",
                    "created_at", "updated_at"]
 VARIANT_COLUMNS = ["store_id", "product_gid", "gid", "legacy_id", "title", "sku", "barcode", "position", "price",
                    "compare_at_price", "inventory_item_gid"]
-PRODUCT_VERSION_ORDER = [F.col("updated_at").desc_nulls_last(), F.col("export_id").desc(), F.col("line_no").desc()]
+def product_version_order() -> list[F.Column]:
+    """Latest updatedAt instant first, then the later export, then the later line."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("export_id").desc(), F.col("line_no").desc()]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def product_roots(parsed: DataFrame) -> DataFrame:
 
 def chosen_products(parsed: DataFrame) -> DataFrame:
     """The chosen version per (store_id, gid), with the export it came from."""
-    return latest_by_key(product_roots(parsed), ["store_id", "gid"], PRODUCT_VERSION_ORDER, tie_break=False)
+    return latest_by_key(product_roots(parsed), ["store_id", "gid"], product_version_order(), tie_break=False)
 
 
 def current_products(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchantlake.functions.money import zero_if_null
+from merchantlake.operators.latest import filled_count
+from merchantlake.plans.oracle_sql import CURRENT_CUSTOMERS_CTE
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed
 
@@ -30,15 +32,15 @@ def current_customers(feed: DataFrame, columns=tuple(CUSTOMER_COLUMNS)) -> DataF
     """One row per (store_id, gid) in a single grouped pass.
 
     ``max(struct(...))`` picks the newest version (updated_at, ingested_at,
-    then every value as tie-break) and, separately, the newest consent-carrying
+    then the more complete row, then a hash of the row) and, separately, the newest consent-carrying
     version; both are partial aggregates, so a key with many versions is
     reduced on the map side.
     """
-    version = F.struct(F.col("updated_at"), F.col("ingested_at"), F.xxhash64(*feed.columns).alias("h"),
-                       *[F.col(c) for c in _VALUE_COLUMNS])
+    filled = filled_count(feed.columns).alias("filled")
+    digest = F.xxhash64(*feed.columns).alias("h")
+    version = F.struct(F.col("updated_at"), F.col("ingested_at"), filled, digest, *[F.col(c) for c in _VALUE_COLUMNS])
     consent = F.when(F.col("source") != ORDER_EMBEDDED_SOURCE,
-                     F.struct(F.col("updated_at"), F.col("ingested_at"), F.xxhash64(*feed.columns).alias("h"),
-                              F.col("marketing_state")))
+                     F.struct(F.col("updated_at"), F.col("ingested_at"), filled, digest, F.col("marketing_state")))
     grouped = feed.groupBy("store_id", "gid").agg(F.max(version).alias("v"), F.max(consent).alias("c"))
     v = F.col("v")
     exprs = {
@@ -55,3 +57,12 @@ def current_customers(feed: DataFrame, columns=tuple(CUSTOMER_COLUMNS)) -> DataF
 
 def sync_customers(spark: SparkSession, base: str) -> DataFrame:
     return current_customers(read_feed(spark, base, "customer_feed"))
+
+
+# The current customers table, restated in SQL.
+SYNC_CUSTOMERS_SQL = f"""
+WITH {CURRENT_CUSTOMERS_CTE}
+SELECT store_id, gid, legacy_id, email, phone, first_name, last_name, accepts_marketing, orders_count, total_spent,
+       currency_code, created_at, updated_at
+FROM cur_customers
+"""

@@ -215,13 +215,15 @@ def tag_event_versions(versions: DataFrame) -> DataFrame:
                            F.lit(True).alias("from_event"))
 
 
-VERSION_PRECEDENCE = [F.col("updated_at").desc_nulls_last(), F.col("from_event").desc(),
-                      F.col("arrived_at").desc(), F.col("event_id").desc_nulls_last()]
+def version_precedence() -> list[Column]:
+    """Greatest updated_at; ties prefer the event, then the later arrival, then the greater event id."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("from_event").desc(), F.col("arrived_at").desc(),
+            F.col("event_id").desc_nulls_last()]
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Newest version per order over bulk and event versions: an older payload never wins."""
-    return latest_by_key(versions, ["store_id", "gid"], VERSION_PRECEDENCE)
+    return latest_by_key(versions, ["store_id", "gid"], version_precedence())
 
 
 def apply_order_events(order_feed: DataFrame, event_versions: DataFrame) -> DataFrame:
@@ -247,7 +249,7 @@ def apply_customer_events(customer_feed: DataFrame, event_customers: DataFrame)
     events = event_customers.select("store_id", "gid", "email", "accepts_marketing", "orders_count", "updated_at",
                                     F.lit("event").alias("source"), F.col("received_at").alias("arrived_at"),
                                     "event_id", F.lit(True).alias("from_event"))
-    merged = latest_by_key(feed.unionByName(events), ["store_id", "gid"], VERSION_PRECEDENCE)
+    merged = latest_by_key(feed.unionByName(events), ["store_id", "gid"], version_precedence())
     return merged.select(*APPLIED_CUSTOMER_COLUMNS)
 
 

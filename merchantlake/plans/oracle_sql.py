@@ -5,11 +5,20 @@ DataFrame code; the statements read the raw feeds as views named like the
 feeds and build the current tables with these common table expressions.
 """
 
+from merchantlake.schemas import CUSTOMER_FEED, ORDER_FEED, REFUND_FEED
+
+
+def _filled(schema) -> str:
+    """SQL for the number of non-null columns of a feed row (the first tie-break of versions)."""
+    return " + ".join(f"({f.name} IS NOT NULL)::INT" for f in schema.fields)
+
+
 FINANCIAL_DOMAIN = "('pending','authorized','partially_paid','paid','partially_refunded','refunded','voided','expired')"
 
 CURRENT_ORDERS_CTE = f"""
 order_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY store_id, gid ORDER BY updated_at DESC, ingested_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY store_id, gid
+                              ORDER BY updated_at DESC, ingested_at DESC, {_filled(ORDER_FEED)} DESC) AS rn
   FROM order_feed
 ),
 order_version AS (SELECT * EXCLUDE (rn) FROM order_ranked WHERE rn = 1),
@@ -43,7 +52,7 @@ cur_lines AS (
               THEN TRY_CAST(split_part(u.li.product_gid, '/', -1) AS BIGINT) END AS product_id,
          u.li.price AS price,
          (coalesce(u.li.total_discount, 0)
-          + coalesce(list_sum(list_filter(u.li.discount_allocations, x -> x IS NOT NULL)), 0))::DECIMAL(19,4)
+          + coalesce(list_sum(list_filter(u.li.discount_allocations, lambda x: x IS NOT NULL)), 0))::DECIMAL(19,4)
            AS total_discount,
          CASE WHEN lower(u.li.fulfillment_status) IN ('unfulfilled','partial','fulfilled','not_eligible')
               THEN lower(u.li.fulfillment_status) END AS fulfillment_status,
@@ -54,10 +63,11 @@ cur_lines AS (
        LATERAL (SELECT unnest(o.line_items) AS li, generate_subscripts(o.line_items, 1) AS pos) u
 )"""
 
-CURRENT_REFUNDS_CTE = """
+CURRENT_REFUNDS_CTE = f"""
 refund_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY store_id, gid
-         ORDER BY pulled_at DESC, amount DESC NULLS LAST, currency_code DESC NULLS LAST, note DESC NULLS LAST) AS rn
+         ORDER BY pulled_at DESC, amount DESC NULLS LAST, currency_code DESC NULLS LAST, note DESC NULLS LAST,
+                  {_filled(REFUND_FEED)} DESC) AS rn
   FROM refund_feed WHERE legacy_id IS NOT NULL
 ),
 cur_refunds AS (
@@ -65,3 +75,26 @@ cur_refunds AS (
          coalesce(currency_code, 'USD') AS currency_code, note, created_at
   FROM refund_ranked WHERE rn = 1
 )"""
+
+CURRENT_CUSTOMERS_CTE = f"""
+cust_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, gid
+                              ORDER BY updated_at DESC, ingested_at DESC, {_filled(CUSTOMER_FEED)} DESC) AS rn
+  FROM customer_feed
+),
+consent_ranked AS (
+  SELECT store_id, gid, marketing_state,
+         row_number() OVER (PARTITION BY store_id, gid
+                            ORDER BY updated_at DESC, ingested_at DESC, {_filled(CUSTOMER_FEED)} DESC) AS rn
+  FROM customer_feed WHERE source <> 'order'
+),
+cur_customers AS (
+  SELECT c.store_id, c.gid, c.legacy_id, c.email, c.phone, c.first_name, c.last_name,
+         coalesce(k.marketing_state = 'SUBSCRIBED', false) AS accepts_marketing,
+         coalesce(CASE WHEN regexp_full_match(c.number_of_orders, '[0-9]+') THEN TRY_CAST(c.number_of_orders AS INTEGER) END, 0)
+           AS orders_count,
+         coalesce(c.amount_spent, 0)::DECIMAL(19,4) AS total_spent, c.currency_code, c.created_at, c.updated_at,
+         c.source, c.ingested_at
+  FROM cust_ranked c LEFT JOIN (SELECT * FROM consent_ranked WHERE rn = 1) k USING (store_id, gid)
+  WHERE c.rn = 1
+)"""

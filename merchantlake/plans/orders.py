@@ -20,11 +20,14 @@ from merchantlake.functions.money import zero_if_null
 from merchantlake.functions.status import (financial_status, line_fulfillment_status, order_fulfillment_status,
                                            order_number, source_name)
 from merchantlake.operators.latest import latest_by_key
+from merchantlake.plans.oracle_sql import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
 from merchantlake.schemas import DEFAULT_CURRENCY, GEO, MONEY
 from merchantlake.sources.tables import read_feed
 
 ORDER_KEY = ["store_id", "gid"]
-VERSION_ORDER = [F.col("updated_at").desc(), F.col("ingested_at").desc()]
+def version_order() -> list[Column]:
+    """Newest version first: greatest updated_at, then greatest ingested_at."""
+    return [F.col("updated_at").desc(), F.col("ingested_at").desc()]
 
 # Columns of the current orders table.
 ORDER_COLUMNS = ["store_id", "gid", "legacy_id", "name", "order_number", "email", "customer_gid",
@@ -40,7 +43,7 @@ ADDRESS_COLUMNS = ["store_id", "order_gid", "name", "address1", "city", "provinc
                    "latitude", "longitude"]
 
 
-def _order_fields() -> dict[str, tuple[Column, list[str]]]:
+def order_fields() -> dict[str, tuple[Column, list[str]]]:
     """Output column -> (expression over a raw version, raw columns it reads)."""
     c = F.col
     fields: dict[str, tuple[Column, list[str]]] = {
@@ -60,28 +63,27 @@ def _order_fields() -> dict[str, tuple[Column, list[str]]]:
     return fields
 
 
-ORDER_FIELDS = _order_fields()
 
 
 def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) -> DataFrame:
-    """The chosen (current) raw version of every order, limited to ``raw_columns``."""
+    """The chosen (current) raw version of every order, limited to ``raw_columns`` afterwards.
+
+    The choice itself always looks at whole feed rows, so every report picks
+    the same version of an order whatever columns it needs.
+    """
     wanted = set(raw_columns or feed.columns) | {"store_id", "gid", "updated_at", "ingested_at"}
-    narrowed = feed.select(*[c for c in feed.columns if c in wanted])
-    return latest_by_key(narrowed, ORDER_KEY, VERSION_ORDER)
+    chosen = latest_by_key(feed, ORDER_KEY, version_order())
+    return chosen.select(*[c for c in feed.columns if c in wanted])
 
 
 def typed_orders(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project chosen raw versions to typed order columns."""
-    return versions.select(*[ORDER_FIELDS[name][0].alias(name) for name in columns])
+    return versions.select(*[order_fields()[name][0].alias(name) for name in columns])
 
 
 def current_orders(feed: DataFrame, columns: Sequence[str] = tuple(ORDER_COLUMNS)) -> DataFrame:
-    """Current orders with the requested typed columns (canonical statuses, defaults applied).
-
-    Only the raw columns the requested ones depend on are scanned, ranked and
-    hashed, so a report needing five columns never reads the line arrays.
-    """
-    raw = {dep for name in columns for dep in ORDER_FIELDS[name][1]}
+    """Current orders with the requested typed columns (canonical statuses, defaults applied)."""
+    raw = {dep for name in columns for dep in order_fields()[name][1]}
     return typed_orders(order_versions(feed, raw), columns)
 
 
@@ -171,9 +173,9 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     The order columns come from the same chosen version row as the lines, so
     no join back to the order table is needed.
     """
-    raw = {dep for name in order_columns for dep in ORDER_FIELDS[name][1]}
+    raw = {dep for name in order_columns for dep in order_fields()[name][1]}
     versions = order_versions(feed, raw | {"line_items", "processed_at", "created_at"})
-    extra = [ORDER_FIELDS[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
+    extra = [order_fields()[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
     li = F.col("li")
     exploded = versions.select(
         "store_id", F.col("gid").alias("order_gid"),
@@ -191,3 +193,28 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
 def line_revenue() -> Column:
     """Line revenue net of line discounts: price * quantity - total_discount."""
     return (F.col("price") * F.col("quantity") - F.col("total_discount")).cast(MONEY)
+
+
+# The current orders table, restated in SQL.
+SYNC_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT store_id, gid, legacy_id, name, order_number, email, customer_gid, financial_status, fulfillment_status,
+       currency_code, subtotal_price, total_price, total_tax, total_discounts, total_shipping, source_name,
+       processed_at, created_at, updated_at, cancelled_at, closed_at
+FROM cur_orders
+"""
+
+# The current order lines, restated in SQL.
+SYNC_ORDER_LINES_SQL = f"WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE} SELECT * FROM cur_lines"
+
+# Shipping addresses of the current order versions, restated in SQL.
+SYNC_SHIPPING_ADDRESSES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT store_id, gid AS order_gid,
+       coalesce(nullif(shipping_address.name, ''),
+                nullif(trim(concat_ws(' ', shipping_address.first_name, shipping_address.last_name)), '')) AS name,
+       shipping_address.address1 AS address1, shipping_address.city AS city, shipping_address.province AS province,
+       shipping_address.country_code AS country_code, shipping_address.zip AS zip,
+       shipping_address.latitude::DECIMAL(10,7) AS latitude, shipping_address.longitude::DECIMAL(10,7) AS longitude
+FROM cur_orders WHERE shipping_address IS NOT NULL
+"""

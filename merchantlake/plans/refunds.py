@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from merchantlake.functions.money import zero_if_null
 from merchantlake.operators.latest import latest_by_key
+from merchantlake.plans.oracle_sql import CURRENT_REFUNDS_CTE
 from merchantlake.schemas import DEFAULT_CURRENCY
 from merchantlake.sources.tables import read_feed
 
 REFUND_COLUMNS = ["store_id", "gid", "legacy_id", "order_gid", "amount", "currency_code", "note", "created_at"]
-REFUND_ORDER = [F.col("pulled_at").desc(), F.col("amount").desc_nulls_last(),
-                F.col("currency_code").desc_nulls_last(), F.col("note").desc_nulls_last()]
+def refund_order() -> list[F.Column]:
+    """Latest pull first; ties to the greater amount, currency and note (nulls lowest)."""
+    return [F.col("pulled_at").desc(), F.col("amount").desc_nulls_last(),
+            F.col("currency_code").desc_nulls_last(), F.col("note").desc_nulls_last()]
 
 
 def refund_rejects(feed: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def refund_rejects(feed: DataFrame) -> DataFrame:
 def current_refunds(feed: DataFrame) -> DataFrame:
     """One row per (store_id, gid): the latest pull, defaults for amount and currency."""
     valid = feed.filter(F.col("legacy_id").isNotNull()).select(*REFUND_COLUMNS, "pulled_at")
-    latest = latest_by_key(valid, ["store_id", "gid"], REFUND_ORDER)
+    latest = latest_by_key(valid, ["store_id", "gid"], refund_order())
     return latest.select(
         "store_id", "gid", "legacy_id", "order_gid", zero_if_null(F.col("amount")).alias("amount"),
         F.coalesce(F.col("currency_code"), F.lit(DEFAULT_CURRENCY)).alias("currency_code"), "note", "created_at")
@@ -35,3 +38,7 @@ def current_refunds(feed: DataFrame) -> DataFrame:
 
 def sync_refunds(spark: SparkSession, base: str) -> DataFrame:
     return current_refunds(read_feed(spark, base, "refund_feed"))
+
+
+# The current refunds table, restated in SQL.
+SYNC_REFUNDS_SQL = f"WITH {CURRENT_REFUNDS_CTE} SELECT * FROM cur_refunds"

@@ -231,3 +231,74 @@ rows AS (
   WHERE s.active)
 SELECT *, (SELECT count(DISTINCT currency) FROM rows) > 1 AS mixed_currency FROM rows
 """
+
+_REFUND_WINDOW = _WINDOW.replace("processed_at", "created_at")
+
+# Orders per store and status in the default window, restated in SQL.
+COUNT_BY_STATUS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT store_id, financial_status, count(*) AS order_count FROM cur_orders
+WHERE {_WINDOW} AND financial_status IS NOT NULL GROUP BY 1, 2
+"""
+
+# Refunds per store and currency in the default window, restated in SQL.
+REFUND_TOTAL_SQL = f"""
+WITH {CURRENT_REFUNDS_CTE}
+SELECT store_id, currency_code, count(*) AS refund_count, sum(amount)::DECIMAL(19,4) AS refunds_total
+FROM cur_refunds WHERE {_REFUND_WINDOW} GROUP BY 1, 2
+"""
+
+# Per-currency totals of the comparison, restated in SQL.
+TOTAL_NET_REVENUE_SQL = f"""
+WITH cmp AS ({COMPARE_STORES_SQL})
+SELECT currency, count(*) AS stores, sum(paid_revenue)::DECIMAL(19,4) AS paid_revenue,
+       sum(refunds_total)::DECIMAL(19,4) AS refunds_total, sum(net_revenue)::DECIMAL(19,4) AS net_revenue
+FROM cmp WHERE currency IS NOT NULL GROUP BY currency
+"""
+
+# Orders and paid revenue by local day in March 2026, restated in SQL.
+LOCAL_DAY_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+loc AS (
+  SELECT o.store_id, o.financial_status, o.total_price,
+         CAST(timezone(coalesce(s.timezone, 'UTC'), o.processed_at) AS DATE) AS local_day
+  FROM cur_orders o JOIN shops s USING (store_id)
+)
+SELECT store_id, local_day, count(*) AS orders,
+       coalesce(sum(total_price) FILTER (WHERE financial_status = 'paid'), 0)::DECIMAL(19,4) AS paid_revenue
+FROM loc WHERE local_day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31' GROUP BY 1, 2
+"""
+
+# Orders per relative date phrase against 2026-11-15 12:00 UTC, restated in SQL.
+RELATIVE_WINDOW_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+phrases(phrase, n) AS (VALUES ('7d', 7), ('yesterday', 1), ('last_week', 7), ('last_month', 30),
+                              ('last_quarter', 90), ('last_year', 365)),
+win AS (SELECT phrase, TIMESTAMPTZ '2026-11-15 00:00:00+00' - to_days(n) AS window_start,
+               TIMESTAMPTZ '2026-11-15 12:00:00+00' AS window_end FROM phrases)
+SELECT w.phrase, o.store_id, w.window_start, w.window_end, count(*) AS orders,
+       coalesce(sum(o.total_price) FILTER (WHERE o.financial_status = 'paid'), 0)::DECIMAL(19,4) AS paid_revenue
+FROM win w JOIN cur_orders o ON o.processed_at >= w.window_start AND o.processed_at < w.window_end
+GROUP BY 1, 2, 3, 4
+"""
+
+# Trailing 7- and 30-day order and paid revenue sums, restated in SQL.
+TRAILING_KPI_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+stores AS (SELECT DISTINCT store_id FROM cur_orders),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-12-03', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
+daily AS (SELECT store_id, CAST(processed_at AS DATE) AS date, count(*) AS orders,
+                 coalesce(sum(total_price) FILTER (WHERE financial_status = 'paid'), 0) AS rev
+          FROM cur_orders GROUP BY 1, 2),
+series AS (SELECT s.store_id, d.date, coalesce(x.orders, 0) AS orders, coalesce(x.rev, 0) AS rev
+           FROM stores s CROSS JOIN days d LEFT JOIN daily x ON x.store_id = s.store_id AND x.date = d.date),
+t AS (SELECT store_id, date,
+             sum(orders) OVER (PARTITION BY store_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS orders_7d,
+             sum(rev) OVER (PARTITION BY store_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS revenue_7d,
+             sum(orders) OVER (PARTITION BY store_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS orders_30d,
+             sum(rev) OVER (PARTITION BY store_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS revenue_30d
+      FROM series)
+SELECT store_id, date, orders_7d::BIGINT AS orders_7d, revenue_7d::DECIMAL(19,4) AS revenue_7d,
+       orders_30d::BIGINT AS orders_30d, revenue_30d::DECIMAL(19,4) AS revenue_30d
+FROM t WHERE date >= DATE '2026-01-01'
+"""
