@@ -38,3 +38,16 @@ def audit_redaction(spark: SparkSession, base: str) -> DataFrame:
     calls = read_feed(spark, base, "audit_calls").filter(F.json_object_keys("params").isNotNull())
     params = calls.select("call_id", F.explode(F.from_json("params", "map<string,string>")).alias("key", "value"))
     return params.select("call_id", "key", redact_value(F.col("key"), F.col("value")).alias("value"))
+
+
+# Redacted parameter rows, restated in SQL.
+AUDIT_REDACTION_SQL = """
+WITH p AS (SELECT call_id, params FROM audit_calls
+           WHERE coalesce(CASE WHEN json_valid(params) THEN json_type(params) = 'OBJECT' END, false)),
+kv AS (SELECT call_id, unnest(json_keys(params)) AS key, params FROM p)
+SELECT call_id, key,
+       CASE WHEN lower(key) IN ('password', 'token', 'secret', 'authorization', 'api_key') THEN '[REDACTED]'
+            WHEN json_type(params::JSON -> ('$."' || key || '"')) = 'VARCHAR' THEN params::JSON ->> ('$."' || key || '"')
+            ELSE CAST(params::JSON -> ('$."' || key || '"') AS VARCHAR) END AS value
+FROM kv
+"""

@@ -17,6 +17,7 @@ from merchantlake.functions.ids import gid_kind, gid_numeric_id
 from merchantlake.functions.money import money_text
 from merchantlake.functions.status import product_status
 from merchantlake.operators.latest import latest_by_key
+from merchantlake.plans.oracle_sql import CATALOG_CTE
 from merchantlake.sources.tables import read_feed
 
 VARIANT_KIND = "ProductVariant"
@@ -138,3 +139,14 @@ def catalog_rejects(lines: DataFrame) -> DataFrame:
 
 def catalog_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     return catalog_rejects(read_feed(spark, base, "catalog_lines"))
+
+
+# Current products, restated in SQL.
+SYNC_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT store_id, gid, legacy_id, title, handle, status, vendor, product_type, tags, created_at, updated_at
+FROM cur_products
+"""
+
+# Current variants, restated in SQL.
+SYNC_VARIANTS_SQL = f"WITH {CATALOG_CTE} SELECT * FROM cur_variants"

@@ -201,8 +201,15 @@ APPLIED_ORDER_COLUMNS = ["store_id", "gid", "financial_status", "total_price", "
 
 
 def bulk_order_versions(order_feed: DataFrame) -> DataFrame:
-    """Bulk feed rows in the shape of event order versions."""
-    return order_feed.select(
+    """The current bulk order of every key, in the shape of event order versions.
+
+    The bulk side is reduced to the order sync's own choice first, so the
+    combined state agrees with the current orders table on every key no
+    event touched.
+    """
+    from merchantlake.plans.orders import order_versions
+
+    return order_versions(order_feed).select(
         "store_id", "gid", financial_status(F.col("financial_status")).alias("financial_status"), "total_price",
         F.coalesce(F.col("processed_at"), F.col("created_at")).alias("processed_at"), "updated_at",
         F.col("ingested_at").alias("arrived_at"), F.lit(None).cast("bigint").alias("event_id"),
@@ -264,3 +271,13 @@ def order_day_totals(state: DataFrame) -> DataFrame:
     return state.groupBy("store_id", F.to_date("processed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.count(F.when(paid, F.lit(1))).alias("paid_orders"),
         F.coalesce(F.sum(F.when(paid, F.col("total_price"))), F.lit(0)).cast("decimal(19,4)").alias("paid_revenue"))
+
+
+# Stores with their first accepted uninstall, restated in SQL.
+STORE_DEACTIVATION_SQL = """
+WITH u AS (SELECT store_id, min(received_at) AS deactivated_at FROM hook_events
+           WHERE hmac_valid AND topic = 'app/uninstalled' GROUP BY 1)
+SELECT s.store_id, s.store_key, CASE WHEN u.deactivated_at IS NOT NULL THEN false ELSE s.active END AS active,
+       u.deactivated_at
+FROM shops s LEFT JOIN u USING (store_id)
+"""

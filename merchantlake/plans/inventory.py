@@ -14,6 +14,7 @@ from merchantlake.functions.time import ts_lit, whole_seconds_between
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.ranking import top_n_per_group
 from merchantlake.operators.sizing import sized_broadcast
+from merchantlake.plans.oracle_sql import LOCATIONS_CTE
 from merchantlake.sources.tables import read_feed
 
 LOCATION_COLUMNS = ["store_id", "gid", "legacy_id", "name", "is_active", "fulfills_online_orders", "ships_inventory",
@@ -140,3 +141,38 @@ def operational_locations(spark: SparkSession, base: str, as_of="2026-12-31T00:0
                    .alias("inventory_total"),
                    F.coalesce("fulfillments_90d", F.lit(0)).cast("bigint").alias("fulfillments_90d")))
     return out.withColumn("operational", (F.col("inventory_total") > 0) | (F.col("fulfillments_90d") > 0))
+
+
+# Current locations, restated in SQL.
+SYNC_LOCATIONS_SQL = f"WITH {LOCATIONS_CTE} SELECT * FROM cur_locations"
+
+# Current inventory levels, restated in SQL.
+SYNC_INVENTORY_LEVELS_SQL = f"WITH {LOCATIONS_CTE} SELECT * FROM cur_levels"
+
+# The twenty lowest levels under 10 per store, restated in SQL.
+LOW_STOCK_RANKED_SQL = f"""
+WITH {LOCATIONS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY available, item_gid, location_gid) AS rank
+      FROM cur_levels WHERE available < 10)
+SELECT r.store_id, r.rank::INTEGER AS rank, r.item_gid, r.location_gid, l.name AS location_name, r.sku, r.available
+FROM r LEFT JOIN cur_locations l ON l.store_id = r.store_id AND l.gid = r.location_gid WHERE r.rank <= 20
+"""
+
+# Levels of the sku with the most current levels, restated in SQL.
+CHECK_INVENTORY_SQL = f"""
+WITH {LOCATIONS_CTE},
+top AS (SELECT sku FROM cur_levels WHERE sku IS NOT NULL GROUP BY sku ORDER BY count(*) DESC, sku LIMIT 1)
+SELECT store_id, item_gid, location_gid, sku, available, on_hand, committed, incoming
+FROM cur_levels WHERE sku = (SELECT sku FROM top)
+"""
+
+# Location and level ages at 2027-01-01, restated in SQL.
+LOCATION_FRESHNESS_SQL = f"""
+WITH {LOCATIONS_CTE},
+lv AS (SELECT store_id, location_gid AS gid, max(last_seen_at) AS seen FROM cur_levels GROUP BY 1, 2)
+SELECT l.store_id, l.gid,
+       trunc((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(l.last_seen_at)) / 1000000)::BIGINT
+         AS location_age_s,
+       trunc((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(lv.seen)) / 1000000)::BIGINT AS level_age_s
+FROM cur_locations l LEFT JOIN lv USING (store_id, gid)
+"""

@@ -16,6 +16,7 @@ from merchantlake.functions.money import count_decimal, ratio, sum_money
 from merchantlake.functions.time import in_window
 from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans import defaults as D
+from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, SESSIONS_CTE
 from merchantlake.plans.orders import current_orders, order_units
 from merchantlake.plans.sessions import sessions_from_reports
 from merchantlake.schemas import MONEY, RATE
@@ -95,3 +96,56 @@ def kpi_window_totals(spark: SparkSession, base: str, first_day=D.KPI_FIRST_DAY,
         F.count(F.lit(1)).alias("days"), F.coalesce(F.sum("sessions"), F.lit(0)).cast("bigint").alias("sessions"),
         F.sum("orders").cast("bigint").alias("orders"), F.sum("units").cast("bigint").alias("units"),
         sum_money(F.col("revenue")).alias("revenue"))
+
+
+_KPI_ORDERS = """
+kpi_orders AS (
+  SELECT store_id, CAST(processed_at AS DATE) AS date, count(*) AS orders,
+         coalesce(sum(total_price) FILTER (WHERE financial_status = 'paid'), 0) AS revenue,
+         coalesce(sum((SELECT coalesce(sum(coalesce(li.quantity, 1)), 0) FROM (SELECT unnest(line_items) AS li)))
+                  FILTER (WHERE financial_status = 'paid'), 0) AS units
+  FROM cur_orders GROUP BY 1, 2
+)"""
+
+# Daily KPI over the default window, restated in SQL.
+KPI_DAILY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {SESSIONS_CTE}, {_KPI_ORDERS}
+SELECT s.store_id, s.date, s.sessions, coalesce(o.orders, 0) AS orders, coalesce(o.units, 0)::BIGINT AS units,
+       coalesce(o.revenue, 0)::DECIMAL(19,4) AS revenue,
+       CASE WHEN s.sessions <> 0 THEN round(coalesce(o.orders, 0)::DECIMAL(20,0) / s.sessions::DECIMAL(20,0), 4) END
+         AS conversion_rate,
+       CASE WHEN coalesce(o.orders, 0) <> 0 THEN round(o.revenue / o.orders::DECIMAL(20,0), 4) END AS aov
+FROM cur_sessions s LEFT JOIN kpi_orders o USING (store_id, date)
+WHERE s.date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+"""
+
+# Computed and skipped KPI days per store, restated in SQL.
+KPI_SKIPPED_DAYS_SQL = f"""
+WITH {SESSIONS_CTE},
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
+have AS (SELECT store_id, date FROM cur_sessions WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30')
+SELECT s.store_id, (SELECT count(*) FROM have h WHERE h.store_id = s.store_id)::INTEGER AS computed_days,
+       (181 - (SELECT count(*) FROM have h WHERE h.store_id = s.store_id))::INTEGER AS skipped_days,
+       (SELECT min(d.date) FROM days d WHERE NOT EXISTS
+          (SELECT 1 FROM have h WHERE h.store_id = s.store_id AND h.date = d.date)) AS first_skipped
+FROM shops s
+"""
+
+# KPI from the report's own figures, restated in SQL.
+KPI_FROM_REPORT_SQL = f"""
+WITH {SESSIONS_CTE}
+SELECT store_id, date, sessions, orders, NULL::INTEGER AS units, total_sales AS revenue,
+       CASE WHEN orders <> 0 AND sessions <> 0 THEN round(orders::DECIMAL(20,0) / sessions::DECIMAL(20,0), 4) END
+         AS conversion_rate,
+       CASE WHEN orders <> 0 THEN round(total_sales / orders::DECIMAL(20,0), 4) END AS aov,
+       'report' AS basis
+FROM cur_sessions
+"""
+
+# Window totals of the daily KPI with a grand total row, restated in SQL.
+KPI_WINDOW_TOTALS_SQL = f"""
+WITH k AS ({KPI_DAILY_SQL})
+SELECT store_id, count(*) AS days, coalesce(sum(sessions), 0)::BIGINT AS sessions, sum(orders)::BIGINT AS orders,
+       sum(units)::BIGINT AS units, sum(revenue)::DECIMAL(19,4) AS revenue
+FROM k GROUP BY ROLLUP (store_id)
+"""

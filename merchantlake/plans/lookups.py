@@ -11,6 +11,8 @@ from merchantlake.operators.ranking import keyset_page
 from merchantlake.plans import defaults as D
 from merchantlake.plans.catalog import current_products
 from merchantlake.plans.customers import current_customers
+from merchantlake.plans.oracle_sql import (CATALOG_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE,
+                                          CURRENT_REFUNDS_CTE)
 from merchantlake.plans.orders import current_orders, line_facts
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.sources.tables import read_feed
@@ -145,3 +147,81 @@ def filter_products(spark: SparkSession, base: str, status: str | None = "active
     if tag is not None:
         cond = cond & F.array_contains("tags", tag)
     return products.filter(F.coalesce(cond, F.lit(False))).select("store_id", "gid", "title", "vendor", "tags")
+
+
+# The default order spec, restated in SQL.
+FILTER_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT store_id, gid, name, financial_status, fulfillment_status, total_price, processed_at FROM cur_orders
+WHERE store_id IN (1, 2, 3) AND processed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  AND processed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND financial_status = 'paid'
+  AND fulfillment_status IN ('fulfilled', 'unfulfilled') AND total_price >= 100
+"""
+
+# Orders tagged 'vip', restated in SQL.
+ORDERS_WITH_TAG_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT store_id, gid, len(list_filter(tags, lambda t: t <> ''))::INTEGER AS tag_count, total_price, processed_at
+FROM cur_orders WHERE list_contains(tags, 'vip')
+"""
+
+# Orders with store 1's most frequent sku, restated in SQL.
+ORDERS_WITH_SKU_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE},
+top AS (SELECT sku FROM cur_lines WHERE store_id = 1 AND sku IS NOT NULL GROUP BY sku ORDER BY count(*) DESC, sku LIMIT 1)
+SELECT store_id, order_gid AS gid, (SELECT sku FROM top) AS sku, count(*) AS line_count,
+       sum(quantity) FILTER (WHERE sku = (SELECT sku FROM top))::BIGINT AS sku_units, max(processed_at) AS processed_at
+FROM cur_lines GROUP BY store_id, order_gid
+HAVING bool_or(sku = (SELECT sku FROM top))
+"""
+
+# Orders matching the relay email on the order or its customer, restated in SQL.
+ORDERS_BY_EMAIL_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_CUSTOMERS_CTE}
+SELECT o.store_id, o.gid, o.email,
+       CASE WHEN o.email = 'orders@relay.marketplace.invalid' THEN 'order' ELSE 'customer' END AS matched_on,
+       o.total_price, o.processed_at
+FROM cur_orders o LEFT JOIN cur_customers c ON c.store_id = o.store_id AND c.gid = o.customer_gid
+WHERE o.email = 'orders@relay.marketplace.invalid' OR c.email = 'orders@relay.marketplace.invalid'
+"""
+
+# One keyset page after (2026-06-30, 0), restated in SQL.
+LATEST_ORDERS_PAGE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+q AS (SELECT store_id, gid, legacy_id, processed_at, total_price FROM cur_orders
+      WHERE processed_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
+         OR (processed_at = TIMESTAMPTZ '2026-06-30 00:00:00+00' AND legacy_id < 0)),
+r AS (SELECT *, row_number() OVER (ORDER BY processed_at DESC, legacy_id DESC) AS position FROM q)
+SELECT position::INTEGER AS position, store_id, gid, legacy_id, processed_at, total_price,
+       (SELECT count(*) FROM q) > 50 AS has_more
+FROM r WHERE position <= 50
+"""
+
+# Order history per customer, restated in SQL.
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_CUSTOMERS_CTE}
+SELECT o.store_id, o.customer_gid, count(*) AS orders,
+       coalesce(sum(o.total_price) FILTER (WHERE o.financial_status = 'paid'), 0)::DECIMAL(19,4) AS paid_total,
+       min(o.processed_at) AS first_order_at, max(o.processed_at) AS last_order_at
+FROM cur_orders o JOIN cur_customers c ON c.store_id = o.store_id AND c.gid = o.customer_gid
+GROUP BY 1, 2
+"""
+
+# Refunds per current order with running totals, restated in SQL.
+ORDER_REFUNDS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_REFUNDS_CTE}
+SELECT r.store_id, r.order_gid,
+       row_number() OVER (PARTITION BY r.store_id, r.order_gid ORDER BY r.created_at, r.gid)::INTEGER AS seq,
+       r.gid, r.created_at, r.amount,
+       sum(r.amount) OVER (PARTITION BY r.store_id, r.order_gid ORDER BY r.created_at, r.gid
+                           ROWS UNBOUNDED PRECEDING)::DECIMAL(19,4) AS refunded_to_date,
+       o.financial_status AS order_status, o.total_price AS order_total
+FROM cur_refunds r JOIN cur_orders o ON o.store_id = r.store_id AND o.gid = r.order_gid
+"""
+
+# Active products with 'linen' in the title and the 'gift' tag, restated in SQL.
+FILTER_PRODUCTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT store_id, gid, title, vendor, tags FROM cur_products
+WHERE status = 'active' AND contains(lower(title), 'linen') AND list_contains(tags, 'gift')
+"""

@@ -14,6 +14,8 @@ from merchantlake.plans.catalog import catalog_rejects, current_products, curren
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import classify, first_deliveries, outcomes, parse_payload
 from merchantlake.plans.inventory import unknown_location_pulls
+from merchantlake.plans.oracle_sql import (CATALOG_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE,
+                                          CURRENT_REFUNDS_CTE, FINANCIAL_DOMAIN)
 from merchantlake.plans.orders import current_lines, current_orders
 from merchantlake.plans.refunds import current_refunds, refund_rejects
 from merchantlake.plans.subscriptions import subscription_rejects
@@ -155,3 +157,76 @@ def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     everything = catalog.unionByName(refunds).unionByName(subs).unionByName(stock).unionByName(refused) \
         .unionByName(failed)
     return everything.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Event channel health at 2026-12-01, restated in SQL.
+DRIFT_REPORT_SQL = """
+WITH w AS (SELECT store_id, count(*) AS n FROM hook_events WHERE topic LIKE 'orders/%'
+             AND received_at >= TIMESTAMPTZ '2026-11-30 00:00:00+00' AND received_at < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+           GROUP BY 1),
+b AS (SELECT store_id, count(DISTINCT gid) AS n FROM order_feed
+      WHERE ingested_at >= TIMESTAMPTZ '2026-11-29 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+      GROUP BY 1),
+r AS (SELECT s.store_id, s.store_key, coalesce(w.n, 0) AS webhook_count, coalesce(b.n, 0) AS bulk_count
+      FROM shops s LEFT JOIN w USING (store_id) LEFT JOIN b USING (store_id))
+SELECT *, CASE WHEN webhook_count = 0 AND bulk_count = 0 THEN 'quiet'
+               WHEN webhook_count > 0 AND bulk_count > 4 * webhook_count THEN 'flagged'
+               WHEN webhook_count > 2 * bulk_count THEN 'churn' ELSE 'healthy' END AS status
+FROM r
+"""
+
+# Raw statuses outside the domains, restated in SQL.
+DOMAIN_CHECK_SQL = f"""
+WITH v AS (
+  SELECT store_id, 'financial_status' AS column_name, financial_status AS raw_value,
+         lower(financial_status) IN {FINANCIAL_DOMAIN} AS known FROM order_feed
+  UNION ALL
+  SELECT store_id, 'fulfillment_status', fulfillment_status,
+         fulfillment_status IN ('FULFILLED','PARTIALLY_FULFILLED','IN_PROGRESS','RESTOCKED','UNFULFILLED','ON_HOLD',
+                                'OPEN','PENDING_FULFILLMENT','SCHEDULED') FROM order_feed)
+SELECT store_id, column_name, raw_value, count(*) AS rows FROM v
+WHERE raw_value IS NOT NULL AND raw_value <> '' AND NOT known GROUP BY 1, 2, 3
+"""
+
+# Rows a last-arrival merge would apply wrongly, restated in SQL.
+STALE_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_feed),
+s AS (SELECT a.store_id, a.gid, a.updated_at, a.ingested_at,
+             EXISTS (SELECT 1 FROM d b WHERE b.store_id = a.store_id AND b.gid = a.gid
+                     AND b.updated_at > a.updated_at AND b.ingested_at < a.ingested_at) AS stale
+      FROM d a)
+SELECT store_id, count(*) AS rows, count(*) FILTER (WHERE stale) AS stale_rows,
+       count(DISTINCT gid) FILTER (WHERE stale) AS orders_affected
+FROM s GROUP BY 1
+"""
+
+# Line link coverage per store, restated in SQL.
+LINK_COVERAGE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {CATALOG_CTE},
+v AS (SELECT DISTINCT store_id, legacy_id FROM cur_variants),
+p AS (SELECT DISTINCT store_id, legacy_id FROM cur_products),
+x AS (SELECT l.store_id, v.legacy_id IS NOT NULL AS hv, p.legacy_id IS NOT NULL AS hp FROM cur_lines l
+      LEFT JOIN v ON v.store_id = l.store_id AND v.legacy_id = l.variant_id
+      LEFT JOIN p ON p.store_id = l.store_id AND p.legacy_id = l.product_id)
+SELECT store_id, count(*) AS lines_total, count(*) FILTER (WHERE hv) AS with_variant,
+       count(*) FILTER (WHERE hp) AS with_product, 100.0 * count(*) FILTER (WHERE hv) / count(*) AS variant_pct
+FROM x GROUP BY 1
+"""
+
+# Feed rows against merged rows per store and resource, restated in SQL.
+RECONCILE_COUNTS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_CUSTOMERS_CTE}, {CURRENT_REFUNDS_CTE}, {CATALOG_CTE},
+src AS (
+  SELECT store_id, 'orders' AS resource, count(*) AS source_rows, count(DISTINCT gid) AS distinct_keys FROM order_feed GROUP BY 1
+  UNION ALL SELECT store_id, 'customers', count(*), count(DISTINCT gid) FROM customer_feed GROUP BY 1
+  UNION ALL SELECT store_id, 'refunds', count(*), count(DISTINCT gid) FROM refund_feed GROUP BY 1
+  UNION ALL SELECT store_id, 'products', count(*), count(DISTINCT gid) FROM cat_roots GROUP BY 1),
+mrg AS (
+  SELECT store_id, 'orders' AS resource, count(*) AS merged_rows FROM cur_orders GROUP BY 1
+  UNION ALL SELECT store_id, 'customers', count(*) FROM cur_customers GROUP BY 1
+  UNION ALL SELECT store_id, 'refunds', count(*) FROM cur_refunds GROUP BY 1
+  UNION ALL SELECT store_id, 'products', count(*) FROM cur_products GROUP BY 1)
+SELECT s.store_id, s.resource, s.source_rows, s.distinct_keys, coalesce(m.merged_rows, 0) AS merged_rows,
+       s.distinct_keys - coalesce(m.merged_rows, 0) AS rejected_keys
+FROM src s LEFT JOIN mrg m USING (store_id, resource)
+"""

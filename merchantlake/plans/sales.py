@@ -19,6 +19,7 @@ from merchantlake.operators.ranking import top_n_per_group
 from merchantlake.plans import defaults as D
 from merchantlake.plans.catalog import chosen_products, current_variants, parse_lines
 from merchantlake.plans.inventory import current_levels
+from merchantlake.plans.oracle_sql import CATALOG_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, LOCATIONS_CTE
 from merchantlake.plans.orders import line_facts, line_revenue
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed
@@ -120,3 +121,73 @@ def catalog_detail(spark: SparkSession, base: str, first_day=D.SALES_MONTH_FIRST
         "available_total", F.coalesce("units_30d", F.lit(0)).cast("bigint").alias("units_30d"),
         F.coalesce("revenue_30d", F.lit(0)).cast(MONEY).alias("revenue_30d"),
         F.coalesce("orders_30d", F.lit(0)).cast("bigint").alias("orders_30d"), "last_order_at")
+
+
+_PRODUCT_LINES = "pl AS (SELECT * FROM cur_lines WHERE product_id IS NOT NULL)"
+_AGGS = """sum(quantity)::BIGINT AS units, sum(price * quantity - total_discount)::DECIMAL(19,4) AS revenue,
+       count(DISTINCT order_gid) AS orders"""
+
+# Daily product sales, restated in SQL.
+PRODUCT_DAILY_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES}
+SELECT store_id, product_id, CAST(processed_at AS DATE) AS day, {_AGGS} FROM pl GROUP BY 1, 2, 3
+"""
+
+# The zero-filled June 2026 series per current product, restated in SQL.
+ZERO_FILL_DAILY_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES}, {CATALOG_CTE},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-06-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
+s AS (SELECT store_id, product_id, CAST(processed_at AS DATE) AS day, {_AGGS} FROM pl GROUP BY 1, 2, 3)
+SELECT p.store_id, p.legacy_id AS product_id, d.day, coalesce(s.units, 0)::BIGINT AS units,
+       coalesce(s.revenue, 0)::DECIMAL(19,4) AS revenue, coalesce(s.orders, 0)::BIGINT AS orders
+FROM cur_products p CROSS JOIN days d
+LEFT JOIN s ON s.store_id = p.store_id AND s.product_id = p.legacy_id AND s.day = d.day
+"""
+
+# The 20 most recent orders per product, restated in SQL.
+RECENT_ORDERS_PER_PRODUCT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES},
+d AS (SELECT DISTINCT pl.store_id, pl.product_id, pl.order_gid, o.processed_at, o.legacy_id
+      FROM pl JOIN cur_orders o ON o.store_id = pl.store_id AND o.gid = pl.order_gid)
+SELECT store_id, product_id, rank::INTEGER AS rank, order_gid, processed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY processed_at DESC, legacy_id DESC) AS rank
+  FROM d) WHERE rank <= 20
+"""
+
+# Units and sorted distinct skus per order and product, restated in SQL.
+RECENT_ORDER_SUMMARY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES}
+SELECT store_id, order_gid, product_id, sum(quantity)::BIGINT AS units,
+       coalesce(list_sort(list_distinct(list(sku) FILTER (WHERE sku IS NOT NULL AND sku <> ''))), []) AS skus
+FROM pl GROUP BY 1, 2, 3
+"""
+
+# Top ten products by line revenue per store in the default window, restated in SQL.
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES},
+t AS (SELECT store_id, product_id, {_AGGS} FROM pl
+      WHERE processed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND processed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      GROUP BY 1, 2)
+SELECT store_id, rank::INTEGER AS rank, product_id, revenue, units, orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id) AS rank FROM t)
+WHERE rank <= 10
+"""
+
+# The product detail mart, restated in SQL.
+CATALOG_DETAIL_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {_PRODUCT_LINES}, {CATALOG_CTE}, {LOCATIONS_CTE},
+vc AS (SELECT store_id, product_gid AS gid, count(*) AS variant_count FROM cur_variants GROUP BY 1, 2),
+items AS (SELECT DISTINCT store_id, product_gid AS gid, inventory_item_gid AS item_gid FROM cur_variants),
+stock AS (SELECT i.store_id, i.gid, sum(l.available)::BIGINT AS available_total
+          FROM items i JOIN cur_levels l ON l.store_id = i.store_id AND l.item_gid = i.item_gid GROUP BY 1, 2),
+m AS (SELECT store_id, product_id, {_AGGS} FROM pl
+      WHERE processed_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND processed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      GROUP BY 1, 2),
+lo AS (SELECT store_id, product_id, max(processed_at) AS last_order_at FROM pl GROUP BY 1, 2)
+SELECT p.store_id, p.gid, p.title, p.status, coalesce(vc.variant_count, 0) AS variant_count, stock.available_total,
+       coalesce(m.units, 0)::BIGINT AS units_30d, coalesce(m.revenue, 0)::DECIMAL(19,4) AS revenue_30d,
+       coalesce(m.orders, 0)::BIGINT AS orders_30d, lo.last_order_at
+FROM cur_products p LEFT JOIN vc USING (store_id, gid) LEFT JOIN stock USING (store_id, gid)
+LEFT JOIN m ON m.store_id = p.store_id AND m.product_id = p.legacy_id
+LEFT JOIN lo ON lo.store_id = p.store_id AND lo.product_id = p.legacy_id
+"""

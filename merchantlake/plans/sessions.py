@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlake.operators.latest import latest_by_key
+from merchantlake.plans.oracle_sql import SESSIONS_CTE
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed
 
@@ -75,8 +76,9 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, store_count: int = 5) -
     prev = F.coalesce(F.col("prev_us"), F.col("carry_us"))
     ev = ev.withColumn("is_start", prev.isNull() | (F.col("us") - prev >= gap_us))
     # Start of the session each event belongs to: the latest start at or before it.
+    # A range frame includes events with the same timestamp, whatever their order.
     ev = ev.withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("us")))
-                       .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+                       .over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     starts = ev.groupBy("user_id", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("us"))).alias("last_start"))
     starts = starts.withColumn("carry_start", F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding,
                                                                                            -1)))
@@ -102,3 +104,20 @@ def sessions_daily_from_events(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("int").alias("orders"), F.lit(None).cast(MONEY).alias("total_sales"),
         F.lit(None).cast("int").alias("units_sold"), F.lit(EVENTS_SOURCE).alias("source"),
         F.current_timestamp().alias("pulled_at"))
+
+
+# The sessions_daily rows from the reports, restated in SQL.
+SYNC_SESSIONS_SQL = f"WITH {SESSIONS_CTE} SELECT * FROM cur_sessions"
+
+# Sessions by a thirty-minute gap per store and day, restated in SQL.
+SESSIONIZE_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT user_id, ts, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM ev),
+f AS (SELECT user_id, ts, (prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE)::INT AS is_start FROM g),
+s AS (SELECT user_id, ts, is_start,
+             sum(is_start) OVER (PARTITION BY user_id ORDER BY ts, is_start DESC ROWS UNBOUNDED PRECEDING) AS sid FROM f),
+sess AS (SELECT user_id, sid, min(ts) AS start_ts, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT (user_id % 5)::BIGINT AS store_id, CAST(start_ts AS DATE) AS day, count(*) AS sessions,
+       count(DISTINCT user_id) AS users, sum(n)::BIGINT AS events
+FROM sess GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.ranking import top_n_per_group
 from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans.customers import current_customers
+from merchantlake.plans.oracle_sql import SUBSCRIPTIONS_CTE
 from merchantlake.schemas import INTERVAL_CODES
 from merchantlake.sources.tables import read_feed
 
@@ -76,3 +77,22 @@ def subscription_list(spark: SparkSession, base: str, status: str = "active", pe
 def subscription_status_counts(spark: SparkSession, base: str) -> DataFrame:
     return _subscriptions(spark, base).groupBy("store_id", "status", "frequency_interval").agg(
         F.count(F.lit(1)).alias("subscriptions"), F.count("customer_gid").alias("with_customer"))
+
+
+# Current subscription contracts, restated in SQL.
+SYNC_SUBSCRIPTIONS_SQL = f"WITH {SUBSCRIPTIONS_CTE} SELECT * FROM cur_subscriptions"
+
+# The fifty latest active subscriptions per store, restated in SQL.
+SUBSCRIPTION_LIST_SQL = f"""
+WITH {SUBSCRIPTIONS_CTE}
+SELECT store_id, rank::INTEGER AS rank, public_id, customer_gid, frequency_interval, frequency_count, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY updated_at DESC NULLS LAST, public_id DESC) AS rank
+  FROM cur_subscriptions WHERE status = 'active') WHERE rank <= 50
+"""
+
+# Subscriptions per store, status and interval, restated in SQL.
+SUBSCRIPTION_STATUS_COUNTS_SQL = f"""
+WITH {SUBSCRIPTIONS_CTE}
+SELECT store_id, status, frequency_interval, count(*) AS subscriptions, count(customer_gid) AS with_customer
+FROM cur_subscriptions GROUP BY 1, 2, 3
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchantlake.functions.time import ts_lit, whole_seconds_between
+from merchantlake.plans.oracle_sql import SYNC_STATE_CTE
 from merchantlake.sources.tables import read_feed
 
 ORDERS_RESOURCE = "orders"
@@ -38,3 +39,17 @@ def sync_lag(spark: SparkSession, base: str, as_of="2027-01-01T00:00:00Z", alert
     return state.select(
         "store_id", "resource", "last_completed_at", lag.alias("lag_s"),
         ((F.col("resource") == ORDERS_RESOURCE) & (lag.isNull() | (lag > alert_after_s))).alias("alert"))
+
+
+# The sync state per store and resource, restated in SQL.
+SYNC_STATE_SQL = f"WITH {SYNC_STATE_CTE} SELECT * FROM cur_sync_state"
+
+# Sync lag at 2027-01-01 with the orders alert, restated in SQL.
+SYNC_LAG_SQL = f"""
+WITH {SYNC_STATE_CTE},
+l AS (SELECT store_id, resource, last_completed_at,
+             trunc((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(last_completed_at)) / 1000000)::BIGINT
+               AS lag_s
+      FROM cur_sync_state)
+SELECT *, resource = 'orders' AND (lag_s IS NULL OR lag_s > 1800) AS alert FROM l
+"""
