@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 _RANK = "__rank"
 _FILLED = "__filled"
 _TIE = "__tie"
+_HEAVY = "__heavy"
 
 
 def filled_count(columns) -> Column:
@@ -26,21 +27,29 @@ def filled_count(columns) -> Column:
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  tie_break: bool = True) -> DataFrame:
+                  tie_break: bool = True, heavy: Sequence[str] = ()) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` (descending columns first).
 
     With ``tie_break`` two different rows that tie on ``order`` resolve the
     same way in every run and every input order: the row with more non-null
-    values wins, then the greater hash of all its values.  Identical rows count
-    once.  The tie-break reads every column of ``df``, so pass the whole
-    version row: every report then picks the same version of a key.
+    light values wins, then the greater hash of the light values, then the
+    greater hash of the ``heavy`` columns present.  Identical rows count once.
+
+    Light columns are all columns of ``df`` except ``heavy``.  A caller that
+    always keeps the full light set but only the heavy columns it needs gets
+    the same choice as every other caller on the columns they share: rows
+    equal on the light set produce equal light output, whichever wins.
     """
     ordering = list(order)
     out = df
     if tie_break:
-        out = out.withColumn(_FILLED, filled_count(df.columns)).withColumn(
-            _TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
+        light = [c for c in df.columns if c not in set(heavy)]
+        weighty = [c for c in df.columns if c in set(heavy)]
+        out = out.withColumn(_FILLED, filled_count(light)).withColumn(_TIE, F.xxhash64(*[F.col(c) for c in light]))
         ordering += [F.col(_FILLED).desc(), F.col(_TIE).desc()]
+        if weighty:
+            out = out.withColumn(_HEAVY, F.xxhash64(*[F.col(c) for c in weighty]))
+            ordering.append(F.col(_HEAVY).desc())
     w = Window.partitionBy(*keys).orderBy(*ordering)
     out = out.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-    return out.drop(_FILLED, _TIE) if tie_break else out
+    return out.drop(_FILLED, _TIE, _HEAVY) if tie_break else out

@@ -30,13 +30,14 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
     """
     wanted = ["name", "financial_status", "currency_code", "total_price", "email", "customer_gid",
               "shipping_address", "line_items", "processed_at"]
-    raw = {dep for name in wanted for dep in order_fields()[name][1]}
+    fields = order_fields()
+    raw = {dep for name in wanted for dep in fields[name][1]}
     versions = order_versions(read_feed(spark, base, "order_feed"), raw)
-    processed = order_fields()["processed_at"][0]
+    processed = fields["processed_at"][0]
     headers = versions.filter(in_window(processed, since, until)).select(
         "store_id", F.col("gid").alias("order_gid"), F.col("name").alias("order_name"), processed.alias("processed_at"),
-        order_fields()["financial_status"][0].alias("financial_status"),
-        order_fields()["currency_code"][0].alias("currency_code"), "total_price", F.col("email").alias("order_email"),
+        fields["financial_status"][0].alias("financial_status"),
+        fields["currency_code"][0].alias("currency_code"), "total_price", F.col("email").alias("order_email"),
         "customer_gid", F.col("shipping_address.city").alias("ship_city"),
         F.col("shipping_address.country_code").alias("ship_country_code"),
         F.posexplode_outer("line_items").alias("pos", "li"))
@@ -73,9 +74,10 @@ def order_document(spark: SparkSession, base: str) -> DataFrame:
             "fulfillment_status", "currency_code", "subtotal_price", "total_price", "total_tax", "total_discounts",
             "total_shipping", "source_name", "processed_at", "created_at", "updated_at", "cancelled_at", "closed_at",
             "tags", "shipping_address", "line_items"]
-    raw = {dep for name in cols for dep in order_fields()[name][1]}
+    fields = order_fields()
+    raw = {dep for name in cols for dep in fields[name][1]}
     versions = order_versions(read_feed(spark, base, "order_feed"), raw)
-    typed = versions.select(*[order_fields()[c][0].alias(c) for c in cols])
+    typed = versions.select(*[fields[c][0].alias(c) for c in cols])
     lines = F.transform("line_items", lambda li, i: F.struct(
         (i + 1).cast("int").alias("line_position"), li["gid"].alias("gid"),
         F.coalesce(li["title"], F.lit("")).alias("title"), li["sku"].alias("sku"),

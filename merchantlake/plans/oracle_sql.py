@@ -8,9 +8,12 @@ feeds and build the current tables with these common table expressions.
 from merchantlake.schemas import CUSTOMER_FEED, ORDER_FEED, REFUND_FEED
 
 
-def _filled(schema) -> str:
-    """SQL for the number of non-null columns of a feed row (the first tie-break of versions)."""
-    return " + ".join(f"({f.name} IS NOT NULL)::INT" for f in schema.fields)
+def _filled(schema, heavy=()) -> str:
+    """SQL for the number of non-null light columns of a feed row (the first tie-break of versions)."""
+    return " + ".join(f"({f.name} IS NOT NULL)::INT" for f in schema.fields if f.name not in heavy)
+
+
+_HEAVY_ORDER = ("line_items", "shipping_address", "tags", "note")
 
 
 FINANCIAL_DOMAIN = "('pending','authorized','partially_paid','paid','partially_refunded','refunded','voided','expired')"
@@ -18,7 +21,7 @@ FINANCIAL_DOMAIN = "('pending','authorized','partially_paid','paid','partially_r
 CURRENT_ORDERS_CTE = f"""
 order_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY store_id, gid
-                              ORDER BY updated_at DESC, ingested_at DESC, {_filled(ORDER_FEED)} DESC) AS rn
+                              ORDER BY updated_at DESC, ingested_at DESC, {_filled(ORDER_FEED, _HEAVY_ORDER)} DESC) AS rn
   FROM order_feed
 ),
 order_version AS (SELECT * EXCLUDE (rn) FROM order_ranked WHERE rn = 1),
@@ -291,7 +294,7 @@ cur_orders_ev AS (
   SELECT store_id, gid, CASE WHEN lower(financial_status) IN {FINANCIAL_DOMAIN} THEN lower(financial_status) END
            AS financial_status, total_price, coalesce(processed_at, created_at) AS processed_at, updated_at, ingested_at
   FROM (SELECT *, row_number() OVER (PARTITION BY store_id, gid
-                  ORDER BY updated_at DESC, ingested_at DESC, {_filled(ORDER_FEED)} DESC) AS rn FROM order_feed)
+                  ORDER BY updated_at DESC, ingested_at DESC, {_filled(ORDER_FEED, _HEAVY_ORDER)} DESC) AS rn FROM order_feed)
   WHERE rn = 1
 ),
 applied_orders AS (

@@ -25,6 +25,8 @@ from merchantlake.schemas import DEFAULT_CURRENCY, GEO, MONEY
 from merchantlake.sources.tables import read_feed
 
 ORDER_KEY = ["store_id", "gid"]
+# Nested or long columns: read only by the reports that need them.
+HEAVY_ORDER_COLUMNS = ["line_items", "shipping_address", "tags", "note"]
 def version_order() -> list[Column]:
     """Newest version first: greatest updated_at, then greatest ingested_at."""
     return [F.col("updated_at").desc(), F.col("ingested_at").desc()]
@@ -68,22 +70,27 @@ def order_fields() -> dict[str, tuple[Column, list[str]]]:
 def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) -> DataFrame:
     """The chosen (current) raw version of every order, limited to ``raw_columns`` afterwards.
 
-    The choice itself always looks at whole feed rows, so every report picks
-    the same version of an order whatever columns it needs.
+    The choice always looks at every light column of the feed (scalars) and
+    only at the heavy columns the caller needs, so a report needing five
+    columns never reads the line arrays, yet every report picks versions that
+    agree on the columns they share.
     """
     wanted = set(raw_columns or feed.columns) | {"store_id", "gid", "updated_at", "ingested_at"}
-    chosen = latest_by_key(feed, ORDER_KEY, version_order())
-    return chosen.select(*[c for c in feed.columns if c in wanted])
+    kept = [c for c in feed.columns if c not in HEAVY_ORDER_COLUMNS or c in wanted]
+    chosen = latest_by_key(feed.select(*kept), ORDER_KEY, version_order(), heavy=HEAVY_ORDER_COLUMNS)
+    return chosen.select(*[c for c in kept if c in wanted])
 
 
 def typed_orders(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project chosen raw versions to typed order columns."""
-    return versions.select(*[order_fields()[name][0].alias(name) for name in columns])
+    fields = order_fields()
+    return versions.select(*[fields[name][0].alias(name) for name in columns])
 
 
 def current_orders(feed: DataFrame, columns: Sequence[str] = tuple(ORDER_COLUMNS)) -> DataFrame:
     """Current orders with the requested typed columns (canonical statuses, defaults applied)."""
-    raw = {dep for name in columns for dep in order_fields()[name][1]}
+    fields = order_fields()
+    raw = {dep for name in columns for dep in fields[name][1]}
     return typed_orders(order_versions(feed, raw), columns)
 
 
@@ -173,9 +180,10 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     The order columns come from the same chosen version row as the lines, so
     no join back to the order table is needed.
     """
-    raw = {dep for name in order_columns for dep in order_fields()[name][1]}
+    fields = order_fields()
+    raw = {dep for name in order_columns for dep in fields[name][1]}
     versions = order_versions(feed, raw | {"line_items", "processed_at", "created_at"})
-    extra = [order_fields()[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
+    extra = [fields[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
     li = F.col("li")
     exploded = versions.select(
         "store_id", F.col("gid").alias("order_gid"),
