@@ -176,3 +176,10 @@ SELECT l.store_id, l.gid,
        trunc((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(lv.seen)) / 1000000)::BIGINT AS level_age_s
 FROM cur_locations l LEFT JOIN lv USING (store_id, gid)
 """
+
+
+def levels_for_variants(spark: SparkSession, base: str, variants: DataFrame) -> DataFrame:
+    """All current levels of a set of variants (``store_id``, ``variant_gid``): a semi-join."""
+    levels = current_levels(read_feed(spark, base, "stock_pulls"), read_feed(spark, base, "location_nodes"))
+    return levels.join(variants.select("store_id", "variant_gid").distinct(), ["store_id", "variant_gid"],
+                       "left_semi")

@@ -149,3 +149,16 @@ SELECT store_id, count(*) AS days, coalesce(sum(sessions), 0)::BIGINT AS session
        sum(units)::BIGINT AS units, sum(revenue)::DECIMAL(19,4) AS revenue
 FROM k GROUP BY ROLLUP (store_id)
 """
+
+
+def write_kpi_daily(spark: SparkSession, base: str, lake: str, first_day=D.KPI_FIRST_DAY,
+                    last_day=D.KPI_LAST_DAY) -> DataFrame:
+    """Upsert the day rows of the window into ``<lake>/kpi_daily`` by (store_id, date).
+
+    A rerun over the same days replaces those rows and never duplicates them.
+    """
+    from merchantlake.session import state_root
+    from merchantlake.sources.tables import upsert_table
+
+    rows = kpi_daily(spark, base, first_day, last_day).withColumn("computed_at", F.current_timestamp())
+    return upsert_table(spark, f"{lake}/kpi_daily", rows, ["store_id", "date"], f"{state_root(spark)}/staging")

@@ -225,3 +225,33 @@ WITH {CATALOG_CTE}
 SELECT store_id, gid, title, vendor, tags FROM cur_products
 WHERE status = 'active' AND contains(lower(title), 'linen') AND list_contains(tags, 'gift')
 """
+
+
+def orders_by_keys(spark: SparkSession, base: str, keys: DataFrame) -> DataFrame:
+    """Current orders for a set of keys (``store_id``, ``gid``): a semi-join, not one lookup per key."""
+    return current_orders(read_feed(spark, base, "order_feed")).join(keys.select("store_id", "gid").distinct(),
+                                                                     ["store_id", "gid"], "left_semi")
+
+
+def customer_orders(spark: SparkSession, base: str, customer_gid: str | None = None, email: str | None = None,
+                    limit: int = 200) -> DataFrame:
+    """Most recent current orders of one customer across stores, by customer gid or by email.
+
+    By email, an order matches on its own email or on its customer's email.
+    """
+    if (customer_gid is None) == (email is None):
+        raise ValueError("give exactly one of customer_gid or email")
+    if email is not None:
+        found = orders_by_email(spark, base, email).select("store_id", "gid")
+        picked = orders_by_keys(spark, base, found)
+    else:
+        picked = current_orders(read_feed(spark, base, "order_feed")).filter(F.col("customer_gid") == customer_gid)
+    return picked.orderBy(F.col("processed_at").desc(), F.col("legacy_id").desc()).limit(limit)
+
+
+def merge_top_k(frames: list[DataFrame], sort_cols: list[str], k: int) -> DataFrame:
+    """Merge per-source top-k lists into one top-k, newest (greatest) first."""
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame)
+    return merged.orderBy(*[F.col(c).desc() for c in sort_cols]).limit(k)

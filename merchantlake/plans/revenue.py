@@ -30,18 +30,28 @@ def _is_paid() -> F.Column:
 
 
 def order_rollup(orders: DataFrame) -> DataFrame:
-    """Per store: all-status order count, paid revenue and units, dominant currency, status map."""
-    per_store = orders.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        sum_money(F.when(_is_paid(), F.col("total_price"))).alias("paid_revenue"),
-        F.coalesce(F.sum(F.when(_is_paid(), F.col("units"))), F.lit(0)).cast("bigint").alias("units"),
-        F.mode("currency_code", deterministic=True).alias("currency"))
-    status_counts = (orders.filter(F.col("financial_status").isNotNull())
-                     .groupBy("store_id", "financial_status").agg(F.count(F.lit(1)).alias("n"))
+    """Per store: all-status order count, paid revenue and units, dominant currency, status map.
+
+    Orders are ranked and scanned once: a (store, status, currency) partial
+    rollup of a handful of rows per store feeds every store-level figure.
+    """
+    cells = orders.groupBy("store_id", "financial_status", "currency_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(_is_paid(), F.col("total_price"))).alias("paid"),
+        F.sum(F.when(_is_paid(), F.col("units"))).alias("paid_units"))
+    per_store = cells.groupBy("store_id").agg(
+        F.sum("n").cast("bigint").alias("order_count"), sum_money(F.col("paid")).alias("paid_revenue"),
+        F.coalesce(F.sum("paid_units"), F.lit(0)).cast("bigint").alias("units"))
+    # Most frequent currency; ties to the alphabetically smallest.
+    currency = (cells.groupBy("store_id", "currency_code").agg(F.sum("n").alias("n"))
+                .groupBy("store_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("currency_code")))
+                                         ["currency_code"].alias("currency")))
+    status_counts = (cells.filter(F.col("financial_status").isNotNull())
+                     .groupBy("store_id", "financial_status").agg(F.sum("n").cast("bigint").alias("n"))
                      .groupBy("store_id")
                      .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("financial_status", "n"))))
                           .alias("status_counts")))
-    return per_store.join(status_counts, "store_id", "left")
+    return per_store.join(currency, "store_id").join(status_counts, "store_id", "left")
 
 
 def refund_rollup(refunds: DataFrame, since, until) -> DataFrame:

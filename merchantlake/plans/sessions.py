@@ -121,3 +121,17 @@ SELECT (user_id % 5)::BIGINT AS store_id, CAST(start_ts AS DATE) AS day, count(*
        count(DISTINCT user_id) AS users, sum(n)::BIGINT AS events
 FROM sess GROUP BY 1, 2
 """
+
+
+def write_sessions_daily(spark: SparkSession, base: str, lake: str, rows: DataFrame | None = None) -> DataFrame:
+    """Upsert sessions rows (from the reports unless given) into ``<lake>/sessions_daily``.
+
+    Keyed by (store_id, date, source), so report rows and rows derived from web
+    events live side by side.
+    """
+    from merchantlake.session import state_root
+    from merchantlake.sources.tables import upsert_table
+
+    rows = rows if rows is not None else sync_sessions(spark, base)
+    return upsert_table(spark, f"{lake}/sessions_daily", rows, ["store_id", "date", "source"],
+                        f"{state_root(spark)}/staging")
