@@ -21,18 +21,20 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def keyset_page(df: DataFrame, sort_cols: Sequence[str], after: Sequence, size: int,
-                position_col: str = "position", more_col: str = "has_more") -> DataFrame:
+                position_col: str = "position", more_col: str = "has_more",
+                tie_cols: Sequence[str] = ()) -> DataFrame:
     """One page of rows strictly after ``after`` in descending ``sort_cols`` order.
 
-    Rows qualify when ``struct(sort_cols) < struct(after)``.  The page is a
+    Rows qualify when ``struct(sort_cols) < struct(after)``.  ``tie_cols`` only
+    order rows whose sort key is equal, so positions are stable.  The page is a
     top-k (``size + 1`` rows, planned as TakeOrderedAndProject without a global
     sort); the extra row only sets ``has_more``.
     """
     key = F.struct(*[F.col(c) for c in sort_cols])
     types = dict(df.dtypes)
     bound = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(sort_cols, after)])
-    candidates = df.filter(key < bound).orderBy(*[F.col(c).desc() for c in sort_cols]).limit(size + 1)
-    w = Window.orderBy(*[F.col(c).desc() for c in sort_cols])
-    ranked = candidates.withColumn(position_col, F.row_number().over(w))
+    ordering = [F.col(c).desc() for c in list(sort_cols) + list(tie_cols)]
+    candidates = df.filter(key < bound).orderBy(*ordering).limit(size + 1)
+    ranked = candidates.withColumn(position_col, F.row_number().over(Window.orderBy(*ordering)))
     return (ranked.withColumn(more_col, F.max(F.col(position_col)).over(Window.partitionBy()) > size)
             .filter(F.col(position_col) <= size))

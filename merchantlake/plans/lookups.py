@@ -99,7 +99,8 @@ def latest_orders_page(spark: SparkSession, base: str, after=("2026-06-30T00:00:
     """One keyset page of current orders, newest first by (processed_at, legacy_id), after a key."""
     orders = current_orders(read_feed(spark, base, "order_feed"),
                             ["store_id", "gid", "legacy_id", "processed_at", "total_price"])
-    page = keyset_page(orders, ["processed_at", "legacy_id"], [instant(after[0]), after[1]], size)
+    page = keyset_page(orders, ["processed_at", "legacy_id"], [instant(after[0]), after[1]], size,
+                       tie_cols=["store_id", "gid"])
     return page.select(F.col("position").cast("int").alias("position"), "store_id", "gid", "legacy_id",
                        "processed_at", "total_price", "has_more")
 
@@ -191,7 +192,8 @@ WITH {CURRENT_ORDERS_CTE},
 q AS (SELECT store_id, gid, legacy_id, processed_at, total_price FROM cur_orders
       WHERE processed_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
          OR (processed_at = TIMESTAMPTZ '2026-06-30 00:00:00+00' AND legacy_id < 0)),
-r AS (SELECT *, row_number() OVER (ORDER BY processed_at DESC, legacy_id DESC) AS position FROM q)
+r AS (SELECT *, row_number() OVER (ORDER BY processed_at DESC, legacy_id DESC, store_id DESC, gid DESC) AS position
+      FROM q)
 SELECT position::INTEGER AS position, store_id, gid, legacy_id, processed_at, total_price,
        (SELECT count(*) FROM q) > 50 AS has_more
 FROM r WHERE position <= 50
