@@ -22,8 +22,9 @@ _HEAVY = "__heavy"
 
 
 def filled_count(columns) -> Column:
-    """Number of non-null values among ``columns``."""
-    return sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
+    """Number of non-null values among ``columns`` (one expression, cheap to build)."""
+    terms = [f"CAST(`{c}` IS NOT NULL AS INT)" for c in columns]
+    return F.expr(" + ".join(terms) if terms else "0")
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -41,15 +42,15 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     equal on the light set produce equal light output, whichever wins.
     """
     ordering = list(order)
-    out = df
+    extra = []
     if tie_break:
         light = [c for c in df.columns if c not in set(heavy)]
         weighty = [c for c in df.columns if c in set(heavy)]
-        out = out.withColumn(_FILLED, filled_count(light)).withColumn(_TIE, F.xxhash64(*[F.col(c) for c in light]))
+        extra += [filled_count(light).alias(_FILLED), F.xxhash64(*[F.col(c) for c in light]).alias(_TIE)]
         ordering += [F.col(_FILLED).desc(), F.col(_TIE).desc()]
         if weighty:
-            out = out.withColumn(_HEAVY, F.xxhash64(*[F.col(c) for c in weighty]))
+            extra.append(F.xxhash64(*[F.col(c) for c in weighty]).alias(_HEAVY))
             ordering.append(F.col(_HEAVY).desc())
     w = Window.partitionBy(*keys).orderBy(*ordering)
-    out = out.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-    return out.drop(_FILLED, _TIE, _HEAVY) if tie_break else out
+    ranked = df.select("*", *extra).select("*", F.row_number().over(w).alias(_RANK))
+    return ranked.filter(F.col(_RANK) == 1).select(*df.columns)

@@ -33,11 +33,11 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
     fields = order_fields()
     raw = {dep for name in wanted for dep in fields[name][1]}
     versions = order_versions(read_feed(spark, base, "order_feed"), raw)
-    processed = fields["processed_at"][0]
+    processed = fields["processed_at"][0]()
     headers = versions.filter(in_window(processed, since, until)).select(
         "store_id", F.col("gid").alias("order_gid"), F.col("name").alias("order_name"), processed.alias("processed_at"),
-        fields["financial_status"][0].alias("financial_status"),
-        fields["currency_code"][0].alias("currency_code"), "total_price", F.col("email").alias("order_email"),
+        fields["financial_status"][0]().alias("financial_status"),
+        fields["currency_code"][0]().alias("currency_code"), "total_price", F.col("email").alias("order_email"),
         "customer_gid", F.col("shipping_address.city").alias("ship_city"),
         F.col("shipping_address.country_code").alias("ship_country_code"),
         F.posexplode_outer("line_items").alias("pos", "li"))
@@ -47,7 +47,7 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
     li = F.col("li")
     quantity = F.when(li.isNotNull(), line_quantity(li["quantity"]))
     discount = F.when(li.isNotNull(), (zero_if_null(li["total_discount"])
-                                       + allocations_total(li["discount_allocations"])).cast(MONEY))
+                                       + allocations_total("li.discount_allocations")).cast(MONEY))
     return joined.select(
         "store_id", "order_gid", "order_name", "processed_at", "financial_status", "currency_code", "total_price",
         F.coalesce(F.nullif(F.col("customer_feed_email"), F.lit("")), F.col("order_email")).alias("customer_email"),
@@ -77,13 +77,13 @@ def order_document(spark: SparkSession, base: str) -> DataFrame:
     fields = order_fields()
     raw = {dep for name in cols for dep in fields[name][1]}
     versions = order_versions(read_feed(spark, base, "order_feed"), raw)
-    typed = versions.select(*[fields[c][0].alias(c) for c in cols])
+    typed = versions.select(*[fields[c][0]().alias(c) for c in cols])
     lines = F.transform("line_items", lambda li, i: F.struct(
         (i + 1).cast("int").alias("line_position"), li["gid"].alias("gid"),
         F.coalesce(li["title"], F.lit("")).alias("title"), li["sku"].alias("sku"),
         line_quantity(li["quantity"]).alias("quantity"), gid_numeric_id(li["variant_gid"]).alias("variant_id"),
         gid_numeric_id(li["product_gid"]).alias("product_id"), li["price"].alias("price"),
-        (zero_if_null(li["total_discount"]) + allocations_total(li["discount_allocations"])).cast(MONEY)
+        (zero_if_null(li["total_discount"]) + allocations_total("li.discount_allocations")).cast(MONEY)
         .alias("total_discount")))
     refunds = (current_refunds(read_feed(spark, base, "refund_feed"))
                .groupBy("store_id", F.col("order_gid").alias("gid"))

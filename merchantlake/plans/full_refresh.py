@@ -66,7 +66,7 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     state = read_table(spark, f"{lake}/orders_state")
     orders = state.select("store_id", financial_status(F.col("financial_status")).alias("financial_status"),
                           "total_price", F.coalesce("processed_at", "created_at").alias("processed_at"),
-                          order_units(F.col("line_items")).alias("units"))
+                          order_units("line_items").alias("units"))
     kpi = kpi_rows(sessions, orders, first_day, last_day).withColumn("computed_at", F.current_timestamp())
     save("kpi_daily", kpi, partition_by=["store_id"])
     summary = None

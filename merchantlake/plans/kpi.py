@@ -57,7 +57,7 @@ def kpi_daily(spark: SparkSession, base: str, first_day=D.KPI_FIRST_DAY, last_da
     sessions = sessions_from_reports(read_feed(spark, base, "session_reports"))
     orders = current_orders(read_feed(spark, base, "order_feed"),
                             ["store_id", "financial_status", "total_price", "processed_at", "line_items"])
-    orders = orders.withColumn("units", order_units(F.col("line_items"))).drop("line_items")
+    orders = orders.withColumn("units", order_units("line_items")).drop("line_items")
     return kpi_rows(sessions, orders, first_day, last_day)
 
 

@@ -45,28 +45,29 @@ ADDRESS_COLUMNS = ["store_id", "order_gid", "name", "address1", "city", "provinc
                    "latitude", "longitude"]
 
 
-def order_fields() -> dict[str, tuple[Column, list[str]]]:
-    """Output column -> (expression over a raw version, raw columns it reads)."""
+def order_fields() -> dict[str, tuple]:
+    """Output column -> (builder of its expression over a raw version, raw columns it reads).
+
+    Expressions are built only for the columns a report asks for.
+    """
     c = F.col
-    fields: dict[str, tuple[Column, list[str]]] = {
-        "order_number": (order_number(c("name")), ["name"]),
-        "financial_status": (financial_status(c("financial_status")), ["financial_status"]),
-        "fulfillment_status": (order_fulfillment_status(c("fulfillment_status")), ["fulfillment_status"]),
-        "currency_code": (F.coalesce(c("currency_code"), F.lit(DEFAULT_CURRENCY)), ["currency_code"]),
-        "total_shipping": (zero_if_null(c("total_shipping")), ["total_shipping"]),
-        "source_name": (source_name(c("source_name")), ["source_name"]),
-        "processed_at": (F.coalesce(c("processed_at"), c("created_at")), ["processed_at", "created_at"]),
+    fields: dict[str, tuple] = {
+        "order_number": (lambda: order_number(c("name")), ["name"]),
+        "financial_status": (lambda: financial_status(c("financial_status")), ["financial_status"]),
+        "fulfillment_status": (lambda: order_fulfillment_status(c("fulfillment_status")), ["fulfillment_status"]),
+        "currency_code": (lambda: F.coalesce(c("currency_code"), F.lit(DEFAULT_CURRENCY)), ["currency_code"]),
+        "total_shipping": (lambda: zero_if_null(c("total_shipping")), ["total_shipping"]),
+        "source_name": (lambda: source_name(c("source_name")), ["source_name"]),
+        "processed_at": (lambda: F.coalesce(c("processed_at"), c("created_at")), ["processed_at", "created_at"]),
     }
     for plain in ["store_id", "gid", "legacy_id", "name", "email", "customer_gid", "subtotal_price", "total_price",
                   "total_tax", "total_discounts", "created_at", "updated_at", "cancelled_at", "closed_at",
                   "presentment_currency_code", "presentment_total_price", "tags", "note", "shipping_address",
                   "line_items", "ingested_at"]:
-        fields[plain] = (c(plain), [plain])
+        fields[plain] = ((lambda name=plain: c(name)), [plain])
     return fields
 
 
-
-
 def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) -> DataFrame:
     """The chosen (current) raw version of every order, limited to ``raw_columns`` afterwards.
 
@@ -84,7 +85,7 @@ def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) ->
 def typed_orders(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project chosen raw versions to typed order columns."""
     fields = order_fields()
-    return versions.select(*[fields[name][0].alias(name) for name in columns])
+    return versions.select(*[fields[name][0]().alias(name) for name in columns])
 
 
 def current_orders(feed: DataFrame, columns: Sequence[str] = tuple(ORDER_COLUMNS)) -> DataFrame:
@@ -99,10 +100,13 @@ def sync_orders(spark: SparkSession, base: str) -> DataFrame:
     return current_orders(read_feed(spark, base, "order_feed"))
 
 
-def allocations_total(allocations: Column) -> Column:
-    total = F.aggregate(F.coalesce(allocations, F.array().cast("array<decimal(19,4)>")), F.lit(0).cast(MONEY),
-                        lambda acc, x: (acc + F.coalesce(x, F.lit(0).cast(MONEY))).cast(MONEY))
-    return total
+def allocations_total(allocations: str) -> Column:
+    """Sum of the non-null discount allocations of a line (a missing list sums to 0).
+
+    ``allocations`` is a SQL path such as ``li.discount_allocations``.
+    """
+    return F.expr(f"aggregate(coalesce({allocations}, cast(array() as array<decimal(19,4)>)), "
+                  f"cast(0 as decimal(19,4)), (acc, x) -> cast(acc + coalesce(x, 0) as decimal(19,4)))")
 
 
 def line_quantity(qty: Column) -> Column:
@@ -129,7 +133,7 @@ def lines_of_versions(versions: DataFrame, columns: Sequence[str] = tuple(LINE_C
         "variant_id": gid_numeric_id(li["variant_gid"]),
         "product_id": gid_numeric_id(li["product_gid"]),
         "price": li["price"],
-        "total_discount": (zero_if_null(li["total_discount"]) + allocations_total(li["discount_allocations"]))
+        "total_discount": (zero_if_null(li["total_discount"]) + allocations_total("li.discount_allocations"))
         .cast(MONEY),
         "fulfillment_status": line_fulfillment_status(li["fulfillment_status"]),
         "requires_shipping": F.coalesce(li["requires_shipping"], F.lit(True)),
@@ -168,10 +172,12 @@ def sync_shipping_addresses(spark: SparkSession, base: str) -> DataFrame:
     return current_addresses(read_feed(spark, base, "order_feed"))
 
 
-def order_units(line_items: Column) -> Column:
-    """Total line quantity of an order straight from its nested lines (no explode, no join)."""
-    return F.aggregate(line_items, F.lit(0).cast("bigint"),
-                       lambda acc, li: acc + line_quantity(li["quantity"]).cast("bigint"))
+def order_units(line_items: str = "line_items") -> Column:
+    """Total line quantity of an order straight from its nested lines (no explode, no join).
+
+    A missing quantity counts 1, as on the line table.
+    """
+    return F.expr(f"aggregate({line_items}, 0L, (acc, li) -> acc + cast(coalesce(li.quantity, 1) as bigint))")
 
 
 def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
@@ -183,7 +189,7 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     fields = order_fields()
     raw = {dep for name in order_columns for dep in fields[name][1]}
     versions = order_versions(feed, raw | {"line_items", "processed_at", "created_at"})
-    extra = [fields[name][0].alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
+    extra = [fields[name][0]().alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
     li = F.col("li")
     exploded = versions.select(
         "store_id", F.col("gid").alias("order_gid"),
@@ -192,7 +198,7 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     return exploded.select(
         "*", (F.col("pos") + 1).cast("int").alias("line_position"), li["sku"].alias("sku"),
         line_quantity(li["quantity"]).alias("quantity"), li["price"].alias("price"),
-        (zero_if_null(li["total_discount"]) + allocations_total(li["discount_allocations"])).cast(MONEY)
+        (zero_if_null(li["total_discount"]) + allocations_total("li.discount_allocations")).cast(MONEY)
         .alias("total_discount"),
         gid_numeric_id(li["variant_gid"]).alias("variant_id"), gid_numeric_id(li["product_gid"]).alias("product_id"),
     ).drop("pos", "li")

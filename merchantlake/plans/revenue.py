@@ -91,7 +91,7 @@ def _orders_for_revenue(spark: SparkSession, base: str) -> DataFrame:
     orders = current_orders(read_feed(spark, base, "order_feed"),
                             ["store_id", "financial_status", "currency_code", "total_price", "processed_at",
                              "line_items"])
-    return orders.withColumn("units", order_units(F.col("line_items"))).drop("line_items")
+    return orders.withColumn("units", order_units("line_items")).drop("line_items")
 
 
 def compare_stores(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, until=D.HALF_YEAR_UNTIL) -> DataFrame:
