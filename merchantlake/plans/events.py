@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchantlake.functions.ids import make_gid
 from merchantlake.functions.money import money_text
 from merchantlake.functions.status import financial_status
 from merchantlake.operators.latest import latest_by_key

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from merchantlake.functions.money import count_decimal, ratio, sum_money
 from merchantlake.functions.time import in_window
-from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans import defaults as D
 from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, SESSIONS_CTE
 from merchantlake.plans.orders import current_orders, order_units

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlake.functions.money import sum_money
-from merchantlake.functions.time import check_window, in_window, instant, relative_window, RELATIVE_PHRASE_DAYS, ts_lit
+from merchantlake.functions.time import check_window, in_window, instant, relative_window, RELATIVE_PHRASE_DAYS
 from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans import defaults as D
 from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, CURRENT_REFUNDS_CTE
@@ -159,15 +159,17 @@ def local_day_sales(spark: SparkSession, base: str, first_day="2026-03-01", last
 def relative_window_orders(spark: SparkSession, base: str, as_of="2026-11-15T12:00:00Z") -> DataFrame:
     """Orders and paid revenue per store for each relative date phrase against ``as_of``.
 
-    The phrase windows are a literal table (six rows) joined by range to the
-    orders; each order is tagged with every window holding it, then grouped.
+    The six phrase windows are a literal array on every row; each order keeps
+    the windows that hold it (``filter`` + ``explode``), so there is no join.
     """
-    spark_rows = [(p, *relative_window(p, as_of)) for p in RELATIVE_PHRASE_DAYS]
-    windows = spark.createDataFrame(spark_rows, "phrase string, window_start timestamp, window_end timestamp")
-    earliest = min(r[1] for r in spark_rows)
+    windows = [(p, *relative_window(p, as_of)) for p in RELATIVE_PHRASE_DAYS]
+    earliest = min(w[1] for w in windows)
+    phrases = F.array(*[F.struct(F.lit(p).alias("phrase"), F.lit(lo).cast("timestamp").alias("window_start"),
+                                 F.lit(hi).cast("timestamp").alias("window_end")) for p, lo, hi in windows])
     orders = _order_facts(spark, base).filter(in_window(F.col("processed_at"), earliest, as_of))
-    tagged = orders.join(F.broadcast(windows), (F.col("processed_at") >= F.col("window_start"))
-                         & (F.col("processed_at") < F.col("window_end")))
+    holding = F.filter(phrases, lambda w: (F.col("processed_at") >= w["window_start"])
+                       & (F.col("processed_at") < w["window_end"]))
+    tagged = orders.select("*", F.explode(holding).alias("w")).select("*", "w.*")
     return (tagged.groupBy("phrase", "store_id", "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("orders"),
                  sum_money(F.when(_is_paid(), F.col("total_price"))).alias("paid_revenue"))

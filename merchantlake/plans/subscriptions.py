@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.ranking import top_n_per_group
-from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.oracle_sql import SUBSCRIPTIONS_CTE
 from merchantlake.schemas import INTERVAL_CODES
