@@ -60,8 +60,8 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     save("session_report_rejects", report_rejects(feed("session_reports")))
     save("subscription_contracts", current_subscriptions(feed("subscription_records"), customers))
     save("subscription_rejects", subscription_rejects(feed("subscription_records")))
-    for resource in ["locations", "products", "inventory", "customers", "refunds", "sessions", "subscriptions"]:
-        record_completion(spark, lake, resource, shops)
+    record_completion(spark, lake, ["locations", "products", "inventory", "customers", "refunds", "sessions",
+                                    "subscriptions"], shops)
     save("sync_state", sync_state_of(feed("sync_runs")))
     state = read_table(spark, f"{lake}/orders_state")
     orders = state.select("store_id", financial_status(F.col("financial_status")).alias("financial_status"),

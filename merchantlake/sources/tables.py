@@ -35,12 +35,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     With ``partitionOverwriteMode=dynamic`` (set by the session helpers) an
     overwrite replaces only the partitions present in ``df``, so a job that
     touched two stores rewrites two store folders, not the table.
+
+    Rows are range-partitioned on the partition and sort columns before the
+    write.  The range bounds come from a sample, so one very large partition
+    value (a dominant store) is split over many tasks, while each task still
+    holds a contiguous key range and writes few files.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+    order = list(partition_by or []) + list(sort_within or [])
+    if order:
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
