@@ -12,6 +12,7 @@ from merchantlake.functions.time import in_window, iso_instant_text
 from merchantlake.plans import defaults as D
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import event_fulfillments_batch
+from merchantlake.plans.oracle_sql import CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
 from merchantlake.plans.orders import line_quantity, order_fields, order_versions, allocations_total
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.schemas import MONEY
@@ -168,3 +169,19 @@ def contact_masking(spark: SparkSession, base: str) -> DataFrame:
     orders = masked_orders(spark, base).select(
         F.lit("order").alias("entity"), "store_id", "gid", "email", F.lit(None).cast("string").alias("phone"))
     return customers.unionByName(orders)
+
+
+# The denormalized line export over the default window, restated in SQL.
+ORDER_LINE_EXPORT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_LINES_CTE}, {CURRENT_CUSTOMERS_CTE},
+win AS (SELECT * FROM cur_orders
+        WHERE processed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND processed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT o.store_id, o.gid AS order_gid, o.name AS order_name, o.processed_at, o.financial_status, o.currency_code,
+       o.total_price, coalesce(nullif(c.email, ''), o.email) AS customer_email,
+       o.shipping_address.city AS ship_city, o.shipping_address.country_code AS ship_country_code,
+       l.line_position, l.sku, l.product_id, l.quantity, l.price, l.total_discount,
+       (l.price * l.quantity - l.total_discount)::DECIMAL(19,4) AS line_extended
+FROM win o
+LEFT JOIN cur_lines l ON l.store_id = o.store_id AND l.order_gid = o.gid
+LEFT JOIN cur_customers c ON c.store_id = o.store_id AND c.gid = o.customer_gid
+"""

@@ -14,7 +14,7 @@ from merchantlake.functions.time import ts_lit, whole_seconds_between
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.ranking import top_n_per_group
 from merchantlake.operators.sizing import sized_broadcast
-from merchantlake.plans.oracle_sql import LOCATIONS_CTE
+from merchantlake.plans.oracle_sql import EVENTS_CTE, FULFILLMENTS_CTE, LOCATIONS_CTE
 from merchantlake.sources.tables import read_feed
 
 LOCATION_COLUMNS = ["store_id", "gid", "legacy_id", "name", "is_active", "fulfills_online_orders", "ships_inventory",
@@ -183,3 +183,17 @@ def levels_for_variants(spark: SparkSession, base: str, variants: DataFrame) ->
     levels = current_levels(read_feed(spark, base, "stock_pulls"), read_feed(spark, base, "location_nodes"))
     return levels.join(variants.select("store_id", "variant_gid").distinct(), ["store_id", "variant_gid"],
                        "left_semi")
+
+
+# Operational locations at 2026-12-31, restated in SQL.
+OPERATIONAL_LOCATIONS_SQL = f"""
+WITH {LOCATIONS_CTE}, {EVENTS_CTE}, {FULFILLMENTS_CTE},
+stock AS (SELECT store_id, location_gid AS gid, sum(available)::BIGINT AS total FROM cur_levels GROUP BY 1, 2),
+ship AS (SELECT store_id, location_id AS legacy_id, count(*) AS n FROM cur_fulfillments
+         WHERE created_at >= TIMESTAMPTZ '2026-10-02 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-12-31 00:00:00+00'
+         GROUP BY 1, 2),
+r AS (SELECT l.store_id, l.gid, l.name, coalesce(stock.total, 0) AS inventory_total,
+             coalesce(ship.n, 0) AS fulfillments_90d
+      FROM cur_locations l LEFT JOIN stock USING (store_id, gid) LEFT JOIN ship USING (store_id, legacy_id))
+SELECT *, inventory_total > 0 OR fulfillments_90d > 0 AS operational FROM r
+"""

@@ -309,3 +309,26 @@ applied_orders AS (
           SELECT store_id, gid, financial_status, total_price, processed_at, updated_at, received_at, event_id,
                  'event', true FROM ev_orders)) WHERE rn = 1
 )"""
+
+FULFILLMENTS_CTE = """
+ful_candidates AS (
+  SELECT k.store_id, k.received_at, k.event_id,
+         coalesce(k.j->>'admin_graphql_api_id', 'gid://shop/Order/' || (k.j->>'id')) AS order_gid, f.value AS f
+  FROM (SELECT * FROM ev_parsed WHERE kept AND is_object AND topic LIKE 'orders/%') k,
+       LATERAL (SELECT unnest(from_json(k.j->'fulfillments', '["JSON"]')) AS value) f
+),
+ful_typed AS (
+  SELECT store_id, coalesce(f->>'admin_graphql_api_id', 'gid://shop/Fulfillment/' || (f->>'id')) AS gid, order_gid,
+         TRY_CAST(f->>'location_id' AS BIGINT) AS location_id, f->>'status' AS status,
+         f->>'shipment_status' AS shipment_status, f->>'tracking_number' AS tracking_number,
+         TRY_CAST(f->>'created_at' AS TIMESTAMPTZ) AS created_at,
+         coalesce(TRY_CAST(f->>'updated_at' AS TIMESTAMPTZ), TRY_CAST(f->>'created_at' AS TIMESTAMPTZ)) AS updated_at,
+         received_at, event_id
+  FROM ful_candidates
+),
+cur_fulfillments AS (
+  SELECT store_id, gid, order_gid, location_id, status, shipment_status, tracking_number, created_at, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY store_id, gid
+                  ORDER BY updated_at DESC NULLS LAST, received_at DESC, event_id DESC) AS rn
+        FROM ful_typed WHERE status IS NOT NULL) WHERE rn = 1
+)"""
