@@ -13,7 +13,7 @@ from merchantlake.plans import defaults as D
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import event_fulfillments_batch
 from merchantlake.plans.oracle_sql import CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
-from merchantlake.plans.orders import line_quantity, order_fields, order_versions, allocations_total
+from merchantlake.plans.orders import allocations_total, line_quantity, order_fields, order_versions_at
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed, write_table
@@ -33,7 +33,7 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
               "shipping_address", "line_items", "processed_at"]
     fields = order_fields()
     raw = {dep for name in wanted for dep in fields[name][1]}
-    versions = order_versions(read_feed(spark, base, "order_feed"), raw)
+    versions = order_versions_at(spark, base, raw)
     processed = fields["processed_at"][0]()
     headers = versions.filter(in_window(processed, since, until)).select(
         "store_id", F.col("gid").alias("order_gid"), F.col("name").alias("order_name"), processed.alias("processed_at"),
@@ -77,7 +77,7 @@ def order_document(spark: SparkSession, base: str) -> DataFrame:
             "tags", "shipping_address", "line_items"]
     fields = order_fields()
     raw = {dep for name in cols for dep in fields[name][1]}
-    versions = order_versions(read_feed(spark, base, "order_feed"), raw)
+    versions = order_versions_at(spark, base, raw)
     typed = versions.select(*[fields[c][0]().alias(c) for c in cols])
     lines = F.transform("line_items", lambda li, i: F.struct(
         (i + 1).cast("int").alias("line_position"), li["gid"].alias("gid"),
@@ -156,9 +156,9 @@ def masked_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def masked_orders(spark: SparkSession, base: str) -> DataFrame:
     """Current orders with the order email masked: the published order view."""
-    from merchantlake.plans.orders import current_orders
+    from merchantlake.plans.orders import current_orders_at
 
-    orders = current_orders(read_feed(spark, base, "order_feed"))
+    orders = current_orders_at(spark, base)
     return orders.withColumn("email", mask_email(F.col("email")))
 
 

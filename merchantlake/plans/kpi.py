@@ -16,7 +16,7 @@ from merchantlake.functions.money import count_decimal, ratio, sum_money
 from merchantlake.functions.time import in_window
 from merchantlake.plans import defaults as D
 from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, SESSIONS_CTE
-from merchantlake.plans.orders import current_orders, order_units
+from merchantlake.plans.orders import current_orders_at, order_units
 from merchantlake.plans.sessions import sessions_from_reports
 from merchantlake.schemas import MONEY, RATE
 from merchantlake.sources.tables import read_feed
@@ -54,7 +54,7 @@ def kpi_rows(sessions: DataFrame, orders: DataFrame, first_day: str, last_day: s
 def kpi_daily(spark: SparkSession, base: str, first_day=D.KPI_FIRST_DAY, last_day=D.KPI_LAST_DAY) -> DataFrame:
     """Daily KPI per store for the days (both ends included) that have a sessions row."""
     sessions = sessions_from_reports(read_feed(spark, base, "session_reports"))
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "financial_status", "total_price", "processed_at", "line_items"])
     orders = orders.withColumn("units", order_units("line_items")).drop("line_items")
     return kpi_rows(sessions, orders, first_day, last_day)

@@ -13,7 +13,7 @@ from merchantlake.plans.catalog import current_products
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.oracle_sql import (CATALOG_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE,
                                           CURRENT_REFUNDS_CTE)
-from merchantlake.plans.orders import current_orders, line_facts
+from merchantlake.plans.orders import current_orders_at, line_facts_at
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.sources.tables import read_feed
 
@@ -25,7 +25,7 @@ def filter_orders(spark: SparkSession, base: str, store_ids=(1, 2, 3), since=D.H
 
     Parts left as None are not applied.
     """
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "gid", "name", "financial_status", "fulfillment_status", "total_price",
                              "processed_at"])
     cond = F.lit(True)
@@ -46,7 +46,7 @@ def filter_orders(spark: SparkSession, base: str, store_ids=(1, 2, 3), since=D.H
 
 def orders_with_tag(spark: SparkSession, base: str, tag: str = "vip") -> DataFrame:
     """Current orders whose tags contain ``tag`` exactly."""
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "gid", "tags", "total_price", "processed_at"])
     return orders.filter(F.array_contains("tags", tag)).select(
         "store_id", "gid", F.size(F.filter("tags", lambda t: t != "")).cast("int").alias("tag_count"),
@@ -68,7 +68,7 @@ def orders_with_sku(spark: SparkSession, base: str, sku: str | None = None, sku_
     frequent sku of ``sku_store`` is used, found by Spark and joined as a
     one-row frame.
     """
-    lines = line_facts(read_feed(spark, base, "order_feed"))
+    lines = line_facts_at(spark, base)
     wanted = (spark.createDataFrame([(sku,)], "sku string") if sku is not None
               else most_frequent_sku(lines, sku_store))
     matching = lines.join(F.broadcast(wanted), "sku")
@@ -83,7 +83,7 @@ def orders_with_sku(spark: SparkSession, base: str, sku: str | None = None, sku_
 
 def orders_by_email(spark: SparkSession, base: str, email: str = "orders@relay.marketplace.invalid") -> DataFrame:
     """Current orders whose own email, or whose current customer's email, equals ``email`` exactly."""
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "gid", "email", "customer_gid", "total_price", "processed_at"])
     customers = current_customers(read_feed(spark, base, "customer_feed"), ["store_id", "gid", "email"])
     matching_customers = (customers.filter(F.col("email") == email)
@@ -97,7 +97,7 @@ def orders_by_email(spark: SparkSession, base: str, email: str = "orders@relay.m
 
 def latest_orders_page(spark: SparkSession, base: str, after=("2026-06-30T00:00:00Z", 0), size: int = 50) -> DataFrame:
     """One keyset page of current orders, newest first by (processed_at, legacy_id), after a key."""
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "gid", "legacy_id", "processed_at", "total_price"])
     page = keyset_page(orders, ["processed_at", "legacy_id"], [instant(after[0]), after[1]], size,
                        tie_cols=["store_id", "gid"])
@@ -110,7 +110,7 @@ def customer_order_history(spark: SparkSession, base: str) -> DataFrame:
 
     Orders are aggregated to customer grain before the join with customers.
     """
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "customer_gid", "financial_status", "total_price", "processed_at"])
     per_customer = orders.filter(F.col("customer_gid").isNotNull()).groupBy("store_id", "customer_gid").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -124,7 +124,7 @@ def customer_order_history(spark: SparkSession, base: str) -> DataFrame:
 def order_refunds(spark: SparkSession, base: str) -> DataFrame:
     """Refunds of each current order in refund-time order, with a running refunded total."""
     refunds = current_refunds(read_feed(spark, base, "refund_feed"))
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "gid", "financial_status", "total_price"]).select(
         "store_id", F.col("gid").alias("order_gid"), F.col("financial_status").alias("order_status"),
         F.col("total_price").alias("order_total"))
@@ -231,7 +231,7 @@ WHERE status = 'active' AND contains(lower(title), 'linen') AND list_contains(ta
 
 def orders_by_keys(spark: SparkSession, base: str, keys: DataFrame) -> DataFrame:
     """Current orders for a set of keys (``store_id``, ``gid``): a semi-join, not one lookup per key."""
-    return current_orders(read_feed(spark, base, "order_feed")).join(keys.select("store_id", "gid").distinct(),
+    return current_orders_at(spark, base).join(keys.select("store_id", "gid").distinct(),
                                                                      ["store_id", "gid"], "left_semi")
 
 
@@ -247,7 +247,7 @@ def customer_orders(spark: SparkSession, base: str, customer_gid: str | None = N
         found = orders_by_email(spark, base, email).select("store_id", "gid")
         picked = orders_by_keys(spark, base, found)
     else:
-        picked = current_orders(read_feed(spark, base, "order_feed")).filter(F.col("customer_gid") == customer_gid)
+        picked = current_orders_at(spark, base).filter(F.col("customer_gid") == customer_gid)
     return picked.orderBy(F.col("processed_at").desc(), F.col("legacy_id").desc()).limit(limit)
 
 

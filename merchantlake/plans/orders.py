@@ -21,8 +21,8 @@ from merchantlake.functions.status import (financial_status, line_fulfillment_st
                                            order_number, source_name)
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.plans.oracle_sql import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
-from merchantlake.schemas import DEFAULT_CURRENCY, GEO, MONEY
-from merchantlake.sources.tables import read_feed
+from merchantlake.schemas import DEFAULT_CURRENCY, GEO, MONEY, ORDER_FEED
+from merchantlake.sources.tables import read_feed, read_table
 
 ORDER_KEY = ["store_id", "gid"]
 # Nested or long columns: read only by the reports that need them.
@@ -82,6 +82,34 @@ def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) ->
     return chosen.select(*[c for c in kept if c in wanted])
 
 
+# Session setting naming a stored current-order state (written by the order sync).
+ORDER_STATE_CONF = "merchantlake.orders.state"
+
+
+def order_versions_at(spark: SparkSession, base: str, raw_columns: Iterable[str] | None = None) -> DataFrame:
+    """Current order versions for a report.
+
+    When the session setting ``merchantlake.orders.state`` names the stored
+    state that the order sync writes (one chosen version per order,
+    partitioned by store), reports read it directly: no re-ranking of the
+    feed, and store filters prune partitions.  Otherwise the versions are
+    chosen from the raw feed under ``base``.
+    """
+    state = spark.conf.get(ORDER_STATE_CONF, None)
+    if not state:
+        return order_versions(read_feed(spark, base, "order_feed"), raw_columns)
+    names = [f.name for f in ORDER_FEED.fields]
+    wanted = set(raw_columns or names) | {"store_id", "gid", "updated_at", "ingested_at"}
+    return read_table(spark, state).select(*[c for c in names if c in wanted])
+
+
+def current_orders_at(spark: SparkSession, base: str, columns: Sequence[str] = tuple(ORDER_COLUMNS)) -> DataFrame:
+    """Typed current orders for a report (stored state or raw feed, see :func:`order_versions_at`)."""
+    fields = order_fields()
+    raw = {dep for name in columns for dep in fields[name][1]}
+    return typed_orders(order_versions_at(spark, base, raw), columns)
+
+
 def typed_orders(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project chosen raw versions to typed order columns."""
     fields = order_fields()
@@ -149,6 +177,11 @@ def current_lines(feed: DataFrame, columns: Sequence[str] = tuple(LINE_COLUMNS))
     return lines_of_versions(versions, columns)
 
 
+def current_lines_at(spark: SparkSession, base: str, columns: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:
+    """:func:`current_lines` for a report (stored state or raw feed)."""
+    return lines_of_versions(order_versions_at(spark, base, ["line_items", "processed_at", "created_at"]), columns)
+
+
 def sync_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return current_lines(read_feed(spark, base, "order_feed"))
 
@@ -186,9 +219,18 @@ def line_facts(feed: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     The order columns come from the same chosen version row as the lines, so
     no join back to the order table is needed.
     """
+    return line_facts_of_versions(lambda raw: order_versions(feed, raw), order_columns)
+
+
+def line_facts_at(spark: SparkSession, base: str, order_columns: Sequence[str] = ()) -> DataFrame:
+    """:func:`line_facts` for a report (stored state or raw feed)."""
+    return line_facts_of_versions(lambda raw: order_versions_at(spark, base, raw), order_columns)
+
+
+def line_facts_of_versions(versions_of, order_columns: Sequence[str] = ()) -> DataFrame:
     fields = order_fields()
     raw = {dep for name in order_columns for dep in fields[name][1]}
-    versions = order_versions(feed, raw | {"line_items", "processed_at", "created_at"})
+    versions = versions_of(raw | {"line_items", "processed_at", "created_at"})
     extra = [fields[name][0]().alias(name) for name in order_columns if name not in ("store_id", "processed_at")]
     li = F.col("li")
     exploded = versions.select(

@@ -16,7 +16,7 @@ from merchantlake.plans.events import classify, first_deliveries, outcomes, pars
 from merchantlake.plans.inventory import unknown_location_pulls
 from merchantlake.plans.oracle_sql import (CATALOG_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE,
                                           CURRENT_REFUNDS_CTE, FINANCIAL_DOMAIN)
-from merchantlake.plans.orders import current_lines, current_orders
+from merchantlake.plans.orders import current_lines_at, current_orders
 from merchantlake.plans.refunds import current_refunds, refund_rejects
 from merchantlake.plans.subscriptions import subscription_rejects
 from merchantlake.sources.tables import read_feed
@@ -93,7 +93,7 @@ def stale_versions(spark: SparkSession, base: str) -> DataFrame:
 
 def link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per store: current order lines resolving to a known variant and to a known product."""
-    lines = current_lines(read_feed(spark, base, "order_feed"), ["store_id", "variant_id", "product_id"])
+    lines = current_lines_at(spark, base, ["store_id", "variant_id", "product_id"])
     catalog = read_feed(spark, base, "catalog_lines")
     variants = sized_broadcast(current_variants(catalog).select(
         "store_id", F.col("legacy_id").alias("variant_id"), F.lit(True).alias("known_variant")).distinct())

@@ -17,7 +17,7 @@ from merchantlake.functions.time import check_window, in_window, instant, relati
 from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans import defaults as D
 from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, CURRENT_REFUNDS_CTE
-from merchantlake.plans.orders import current_orders, order_units
+from merchantlake.plans.orders import current_orders_at, order_units
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed
@@ -88,7 +88,7 @@ def compare_orders(stores: DataFrame, orders: DataFrame, refunds: DataFrame, sin
 
 
 def _orders_for_revenue(spark: SparkSession, base: str) -> DataFrame:
-    orders = current_orders(read_feed(spark, base, "order_feed"),
+    orders = current_orders_at(spark, base,
                             ["store_id", "financial_status", "currency_code", "total_price", "processed_at",
                              "line_items"])
     return orders.withColumn("units", order_units("line_items")).drop("line_items")
@@ -118,7 +118,7 @@ def total_net_revenue(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
 
 def count_by_status(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, until=D.HALF_YEAR_UNTIL) -> DataFrame:
     """Current orders per store and financial status in ``[since, until)``; null status left out."""
-    orders = current_orders(read_feed(spark, base, "order_feed"), ["store_id", "financial_status", "processed_at"])
+    orders = current_orders_at(spark, base, ["store_id", "financial_status", "processed_at"])
     return (orders.filter(in_window(F.col("processed_at"), since, until) & F.col("financial_status").isNotNull())
             .groupBy("store_id", "financial_status").agg(F.count(F.lit(1)).alias("order_count")))
 
@@ -132,7 +132,7 @@ def refund_total(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, until=
 
 
 def _order_facts(spark: SparkSession, base: str) -> DataFrame:
-    return current_orders(read_feed(spark, base, "order_feed"),
+    return current_orders_at(spark, base,
                           ["store_id", "financial_status", "total_price", "processed_at"])
 
 

@@ -20,13 +20,13 @@ from merchantlake.plans import defaults as D
 from merchantlake.plans.catalog import chosen_products, current_variants, parse_lines
 from merchantlake.plans.inventory import current_levels
 from merchantlake.plans.oracle_sql import CATALOG_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE, LOCATIONS_CTE
-from merchantlake.plans.orders import line_facts, line_revenue
+from merchantlake.plans.orders import line_facts_at, line_revenue
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed
 
 
 def _product_lines(spark: SparkSession, base: str, order_columns=()) -> DataFrame:
-    lines = line_facts(read_feed(spark, base, "order_feed"), order_columns)
+    lines = line_facts_at(spark, base, order_columns)
     return lines.filter(F.col("product_id").isNotNull())
 
 
