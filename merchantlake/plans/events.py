@@ -22,10 +22,20 @@ _S = T.StringType()
 
 # Fields read from an event payload.  Scalars are read as text and cast here,
 # so one odd value never nulls the whole payload.
+_LINE = T.StructType([T.StructField(n, _S) for n in
+                      ["id", "variant_id", "product_id", "title", "sku", "vendor", "quantity", "price",
+                       "total_discount", "requires_shipping", "taxable", "fulfillment_status"]]
+                     + [T.StructField("discount_allocations",
+                                      T.ArrayType(T.StructType([T.StructField("amount", _S)])))])
+
 PAYLOAD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("id", _S), ("admin_graphql_api_id", _S), ("name", _S), ("email", _S), ("financial_status", _S),
-    ("fulfillment_status", _S), ("currency", _S), ("total_price", _S), ("processed_at", _S),
-    ("created_at", _S), ("updated_at", _S),
+    ("id", _S), ("admin_graphql_api_id", _S), ("name", _S), ("order_number", _S), ("email", _S),
+    ("financial_status", _S), ("fulfillment_status", _S), ("currency", _S), ("subtotal_price", _S),
+    ("total_price", _S), ("total_tax", _S), ("total_discounts", _S),
+    ("total_shipping_price_set", T.StructType([T.StructField("shop_money", T.StructType(
+        [T.StructField("amount", _S), T.StructField("currency_code", _S)]))])),
+    ("source_name", _S), ("processed_at", _S), ("created_at", _S), ("updated_at", _S), ("cancelled_at", _S),
+    ("closed_at", _S), ("note", _S), ("line_items", T.ArrayType(_LINE)),
     ("customer", T.StructType([T.StructField(n, _S) for n in
                                ["id", "email", "first_name", "last_name", "orders_count", "total_spent",
                                 "accepts_marketing"]])),
@@ -280,3 +290,82 @@ SELECT s.store_id, s.store_key, CASE WHEN u.deactivated_at IS NOT NULL THEN fals
        u.deactivated_at
 FROM shops s LEFT JOIN u USING (store_id)
 """
+
+
+# Event fulfillment statuses (lower-case) in the raw text the bulk feed uses.
+EVENT_FULFILLMENT_TO_RAW = {"fulfilled": "FULFILLED", "partial": "PARTIALLY_FULFILLED", "restocked": "RESTOCKED",
+                            "unfulfilled": "UNFULFILLED"}
+
+
+def order_rows_from_events(kept: DataFrame) -> DataFrame:
+    """Order payloads of applicable kept events as rows shaped like the bulk order feed.
+
+    The event shape is snake_case with money as text and numeric ids; it is
+    mapped onto the bulk feed's columns (gids, decimals, instants, nested
+    lines), with the receive time as ingest time, so both shapes go through
+    the same merge and typing rules.
+    """
+    from itertools import chain
+
+    from merchantlake.schemas import LINE_ITEM, MONEY, ORDER_FEED
+
+    p = F.col("p")
+    usable = kept.filter(F.col("topic").isin(ORDER_TOPICS) & F.col("is_object") & _failure().isNull())
+    raw_fulfillment = F.create_map(*[F.lit(x) for x in chain.from_iterable(EVENT_FULFILLMENT_TO_RAW.items())])
+
+    def ts(col):
+        return col.try_cast("timestamp")
+
+    def line(li):
+        return F.struct(
+            F.concat(F.lit("gid://shop/LineItem/"), li["id"]).alias("gid"), li["title"].alias("title"),
+            li["sku"].alias("sku"), li["vendor"].alias("vendor"), li["quantity"].try_cast("int").alias("quantity"),
+            F.concat(F.lit("gid://shop/ProductVariant/"), li["variant_id"]).alias("variant_gid"),
+            F.concat(F.lit("gid://shop/Product/"), li["product_id"]).alias("product_gid"),
+            money_text(li["price"], default_zero=False).alias("price"),
+            money_text(li["total_discount"], default_zero=False).alias("total_discount"),
+            F.transform(li["discount_allocations"], lambda a: money_text(a["amount"], default_zero=False))
+            .alias("discount_allocations"),
+            li["fulfillment_status"].alias("fulfillment_status"),
+            li["requires_shipping"].try_cast("boolean").alias("requires_shipping"),
+            li["taxable"].try_cast("boolean").alias("taxable")).cast(LINE_ITEM)
+
+    name = F.coalesce(F.nullif(p["name"], F.lit("")), F.concat(F.lit("#"), p["order_number"]),
+                      F.concat(F.lit("#"), p["id"]))
+    exprs = {
+        "store_id": F.col("store_id"), "gid": order_gid(p), "legacy_id": p["id"].try_cast("bigint"), "name": name,
+        "email": p["email"], "customer_gid": F.concat(F.lit("gid://shop/Customer/"), p["customer"]["id"]),
+        "financial_status": p["financial_status"],
+        "fulfillment_status": F.try_element_at(raw_fulfillment, F.lower(p["fulfillment_status"])),
+        "currency_code": p["currency"], "presentment_currency_code": F.lit(None).cast("string"),
+        "subtotal_price": money_text(p["subtotal_price"], default_zero=False),
+        "total_price": money_text(p["total_price"], default_zero=False),
+        "total_tax": money_text(p["total_tax"], default_zero=False),
+        "total_discounts": money_text(p["total_discounts"], default_zero=False),
+        "total_shipping": money_text(p["total_shipping_price_set"]["shop_money"]["amount"], default_zero=False),
+        "presentment_total_price": F.lit(None).cast(MONEY), "source_name": p["source_name"],
+        "tags": F.array().cast("array<string>"), "note": p["note"], "processed_at": ts(p["processed_at"]),
+        "created_at": ts(p["created_at"]), "updated_at": ts(p["updated_at"]), "cancelled_at": ts(p["cancelled_at"]),
+        "closed_at": ts(p["closed_at"]), "shipping_address": F.lit(None).cast(ORDER_FEED["shipping_address"].dataType),
+        "line_items": F.transform(F.coalesce(p["line_items"], F.array().cast(T.ArrayType(_LINE))), line),
+        "ingested_at": F.col("received_at"),
+    }
+    return usable.select(*[exprs[f.name].cast(f.dataType).alias(f.name) for f in ORDER_FEED.fields], "event_id")
+
+
+def merged_order_versions(order_feed: DataFrame, event_rows: DataFrame) -> DataFrame:
+    """Chosen full order versions over the bulk feed and event order rows.
+
+    The same precedence as the event apply: greatest updated_at; ties prefer
+    the event, then the later arrival, then the greater event id.  The result
+    has the bulk feed's columns, so the order, line and address typing of the
+    order sync applies unchanged.
+    """
+    from merchantlake.plans.orders import HEAVY_ORDER_COLUMNS, order_versions
+
+    bulk = order_versions(order_feed).select("*", F.lit(None).cast("bigint").alias("event_id"),
+                                             F.lit(False).alias("from_event"))
+    events = event_rows.withColumn("from_event", F.lit(True))
+    both = bulk.unionByName(events).withColumn("arrived_at", F.col("ingested_at"))
+    chosen = latest_by_key(both, ["store_id", "gid"], version_precedence(), heavy=HEAVY_ORDER_COLUMNS)
+    return chosen.select(*order_feed.columns)
