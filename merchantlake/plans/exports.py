@@ -40,11 +40,12 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
         fields["financial_status"][0]().alias("financial_status"),
         fields["currency_code"][0]().alias("currency_code"), "total_price", F.col("email").alias("order_email"),
         "customer_gid", F.col("shipping_address.city").alias("ship_city"),
-        F.col("shipping_address.country_code").alias("ship_country_code"),
-        F.posexplode_outer("line_items").alias("pos", "li"))
+        F.col("shipping_address.country_code").alias("ship_country_code"), "line_items")
     customers = current_customers(read_feed(spark, base, "customer_feed"), ["store_id", "gid", "email"]).select(
         "store_id", F.col("gid").alias("customer_gid"), F.col("email").alias("customer_feed_email"))
-    joined = headers.join(customers, ["store_id", "customer_gid"], "left")
+    # Join at order grain (one customer row per order), then flatten the lines.
+    joined = headers.join(customers, ["store_id", "customer_gid"], "left").select(
+        "*", F.posexplode_outer("line_items").alias("pos", "li")).drop("line_items")
     li = F.col("li")
     quantity = F.when(li.isNotNull(), line_quantity(li["quantity"]))
     discount = F.when(li.isNotNull(), (zero_if_null(li["total_discount"])
