@@ -105,11 +105,12 @@ cur_customers AS (
 CATALOG_CTE = """
 cat_parsed AS (
   SELECT export_id, store_id, line_no, line,
-         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_object
+         coalesce(json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false) AS is_object
   FROM catalog_lines WHERE NOT regexp_full_match(line, '\\s*')
 ),
 cat_obj AS (
-  SELECT export_id, store_id, line_no, line::JSON AS j, line::JSON->>'id' AS id, line::JSON->>'__parentId' AS parent_id
+  SELECT export_id, store_id, line_no, TRY_CAST(line AS JSON) AS j, TRY_CAST(line AS JSON)->>'id' AS id,
+         TRY_CAST(line AS JSON)->>'__parentId' AS parent_id
   FROM cat_parsed WHERE is_object
 ),
 cat_roots AS (

@@ -15,7 +15,7 @@ from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import classify, first_deliveries, outcomes, parse_payload
 from merchantlake.plans.inventory import unknown_location_pulls
 from merchantlake.plans.oracle_sql import (CATALOG_CTE, CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE,
-                                          CURRENT_REFUNDS_CTE, FINANCIAL_DOMAIN)
+                                          CURRENT_REFUNDS_CTE, EVENTS_CTE, FINANCIAL_DOMAIN)
 from merchantlake.plans.orders import current_lines_at, current_orders
 from merchantlake.plans.refunds import current_refunds, refund_rejects
 from merchantlake.plans.subscriptions import subscription_rejects
@@ -230,3 +230,33 @@ SELECT s.store_id, s.resource, s.source_rows, s.distinct_keys, coalesce(m.merged
        s.distinct_keys - coalesce(m.merged_rows, 0) AS rejected_keys
 FROM src s LEFT JOIN mrg m USING (store_id, resource)
 """
+
+
+# Rejected raw rows per source table and reason, restated in SQL.
+FEED_REJECTS_SQL = f"""
+WITH {CATALOG_CTE}, {EVENTS_CTE},
+cat AS (
+  SELECT 'catalog_lines' AS source_table, CASE WHEN NOT is_object THEN 'not_json' ELSE 'no_id' END AS reason
+  FROM cat_parsed WHERE NOT is_object OR TRY_CAST(line AS JSON)->>'id' IS NULL
+  UNION ALL
+  SELECT 'catalog_lines', CASE WHEN parent_known IS NULL THEN 'orphan_child' ELSE 'unknown_child_type' END
+  FROM cat_children WHERE parent_known IS NULL OR coalesce(split_part(id, '/', 4), '') <> 'ProductVariant'
+),
+other AS (
+  SELECT 'refund_feed' AS source_table, 'no_legacy_id' AS reason FROM refund_feed WHERE legacy_id IS NULL
+  UNION ALL
+  SELECT 'subscription_records', 'bad_time' FROM subscription_records
+  WHERE NOT coalesce(regexp_full_match(created, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     AND TRY_CAST(created || '+00' AS TIMESTAMPTZ) IS NOT NULL, false)
+     OR NOT coalesce(regexp_full_match(updated, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     AND TRY_CAST(updated || '+00' AS TIMESTAMPTZ) IS NOT NULL, false)
+  UNION ALL
+  SELECT 'stock_pulls', 'unknown_location' FROM stock_pulls p
+  WHERE NOT EXISTS (SELECT 1 FROM location_nodes l WHERE l.store_id = p.store_id AND l.gid = p.location_gid)
+  UNION ALL
+  SELECT 'hook_events', reason FROM ev_class WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'hook_events', 'bad_payload' FROM ev_out WHERE outcome = 'failed'
+)
+SELECT source_table, reason, count(*) AS rows FROM (SELECT * FROM cat UNION ALL SELECT * FROM other) GROUP BY 1, 2
+"""
