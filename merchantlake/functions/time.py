@@ -42,7 +42,7 @@ def utc_day(col: Column) -> Column:
 
 def iso_instant_text(col: Column) -> Column:
     """ISO-8601 text with an explicit UTC offset, e.g. ``2026-01-02T03:04:05.000000+00:00``."""
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
 
 
 # Relative date phrases and the number of days each reaches back.

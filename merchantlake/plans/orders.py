@@ -128,13 +128,17 @@ def sync_orders(spark: SparkSession, base: str) -> DataFrame:
     return current_orders(read_feed(spark, base, "order_feed"))
 
 
-def allocations_total(allocations: str) -> Column:
+def allocations_total(allocations) -> Column:
     """Sum of the non-null discount allocations of a line (a missing list sums to 0).
 
-    ``allocations`` is a SQL path such as ``li.discount_allocations``.
+    ``allocations`` is a SQL path such as ``li.discount_allocations`` (cheapest
+    to build) or a Column, e.g. a field of a lambda variable inside ``transform``.
     """
-    return F.expr(f"aggregate(coalesce({allocations}, cast(array() as array<decimal(19,4)>)), "
-                  f"cast(0 as decimal(19,4)), (acc, x) -> cast(acc + coalesce(x, 0) as decimal(19,4)))")
+    if isinstance(allocations, str):
+        return F.expr(f"aggregate(coalesce({allocations}, cast(array() as array<decimal(19,4)>)), "
+                      f"cast(0 as decimal(19,4)), (acc, x) -> cast(acc + coalesce(x, 0) as decimal(19,4)))")
+    return F.aggregate(F.coalesce(allocations, F.array().cast("array<decimal(19,4)>")), F.lit(0).cast(MONEY),
+                       lambda acc, x: (acc + F.coalesce(x, F.lit(0).cast(MONEY))).cast(MONEY))
 
 
 def line_quantity(qty: Column) -> Column:
