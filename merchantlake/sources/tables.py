@@ -70,6 +70,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run (never a caller's path)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], staging_root: str,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Replace the rows of ``path`` whose ``keys`` appear in ``rows``, and add the new ones.
@@ -92,4 +99,5 @@ def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     write_table(merged, staging, partition_by=partition_by)
     write_table(read_table(spark, staging, rows.schema), path, partition_by=partition_by)
+    remove_staging(spark, staging)
     return read_table(spark, path, rows.schema)
