@@ -32,26 +32,31 @@ def _is_paid() -> F.Column:
 def order_rollup(orders: DataFrame) -> DataFrame:
     """Per store: all-status order count, paid revenue and units, dominant currency, status map.
 
-    Orders are ranked and scanned once: a (store, status, currency) partial
-    rollup of a handful of rows per store feeds every store-level figure.
+    Orders are reduced once to (store, status, currency) cells; the cells of a
+    store are bounded by the status and currency domains, so they are
+    gathered into one short list per store and every store-level figure is
+    read from that list.  One scan, two small shuffles.
     """
     cells = orders.groupBy("store_id", "financial_status", "currency_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(_is_paid(), F.col("total_price"))).alias("paid"),
         F.sum(F.when(_is_paid(), F.col("units"))).alias("paid_units"))
     per_store = cells.groupBy("store_id").agg(
-        F.sum("n").cast("bigint").alias("order_count"), sum_money(F.col("paid")).alias("paid_revenue"),
-        F.coalesce(F.sum("paid_units"), F.lit(0)).cast("bigint").alias("units"))
+        F.collect_list(F.struct("financial_status", "currency_code", "n", "paid", "paid_units")).alias("c"))
+    total = "aggregate(c, 0L, (a, x) -> a + x.n)"
+    paid = "aggregate(c, cast(0 as decimal(38,4)), (a, x) -> a + coalesce(x.paid, 0))"
+    units = "aggregate(c, 0L, (a, x) -> a + coalesce(x.paid_units, 0))"
     # Most frequent currency; ties to the alphabetically smallest.
-    currency = (cells.groupBy("store_id", "currency_code").agg(F.sum("n").alias("n"))
-                .groupBy("store_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("currency_code")))
-                                         ["currency_code"].alias("currency")))
-    status_counts = (cells.filter(F.col("financial_status").isNotNull())
-                     .groupBy("store_id", "financial_status").agg(F.sum("n").cast("bigint").alias("n"))
-                     .groupBy("store_id")
-                     .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("financial_status", "n"))))
-                          .alias("status_counts")))
-    return per_store.join(currency, "store_id").join(status_counts, "store_id", "left")
+    currency = ("array_min(transform(array_distinct(transform(c, x -> x.currency_code)), "
+                "cur -> named_struct('neg', -aggregate(filter(c, x -> x.currency_code <=> cur), 0L, "
+                "(a, x) -> a + x.n), 'currency', cur))).currency")
+    statuses = "array_sort(array_distinct(filter(transform(c, x -> x.financial_status), s -> s is not null)))"
+    counts = (f"map_from_arrays({statuses}, transform({statuses}, "
+              "s -> aggregate(filter(c, x -> x.financial_status = s), 0L, (a, x) -> a + x.n)))")
+    return per_store.select(
+        "store_id", F.expr(total).alias("order_count"), F.expr(paid).cast(MONEY).alias("paid_revenue"),
+        F.expr(units).cast("bigint").alias("units"), F.expr(currency).alias("currency"),
+        F.expr(counts).alias("status_counts"))
 
 
 def refund_rollup(refunds: DataFrame, since, until) -> DataFrame:
