@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from merchantlake.operators.sizing import estimated_bytes
 from merchantlake.schemas import FEEDS
 from merchantlake.session import apply_runtime_conf
 
 
+# Tables estimated below this size are written by a single task.
+SMALL_TABLE_BYTES = 32 << 20
+
+
 def feed_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -39,11 +44,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Rows are range-partitioned on the partition and sort columns before the
     write.  The range bounds come from a sample, so one very large partition
     value (a dominant store) is split over many tasks, while each task still
-    holds a contiguous key range and writes few files.
+    holds a contiguous key range and writes few files.  A table whose
+    optimizer size estimate is small is written by one task instead.
     """
     out = df
     order = list(partition_by or []) + list(sort_within or [])
-    if order:
+    size = estimated_bytes(df)
+    if size is not None and size <= SMALL_TABLE_BYTES:
+        # Known to be small: one sorted file per partition value, no range sample.
+        out = out.coalesce(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
+    elif order:
         out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if partition_by:
