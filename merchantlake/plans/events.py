@@ -7,6 +7,8 @@ functions to each micro-batch, so both produce the same rows.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,9 @@ from merchantlake.functions.money import money_text
 from merchantlake.functions.status import financial_status
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.sizing import sized_broadcast
-from merchantlake.schemas import FINANCIAL_STATUSES, ORDER_TOPICS, UNINSTALL_TOPIC
+from merchantlake.plans.customers import current_customers
+from merchantlake.plans.orders import HEAVY_ORDER_COLUMNS, order_versions
+from merchantlake.schemas import FINANCIAL_STATUSES, LINE_ITEM, MONEY, ORDER_FEED, ORDER_TOPICS, UNINSTALL_TOPIC
 from merchantlake.sources.tables import read_feed
 
 _S = T.StringType()
@@ -216,8 +220,6 @@ def bulk_order_versions(order_feed: DataFrame) -> DataFrame:
     combined state agrees with the current orders table on every key no
     event touched.
     """
-    from merchantlake.plans.orders import order_versions
-
     return order_versions(order_feed).select(
         "store_id", "gid", financial_status(F.col("financial_status")).alias("financial_status"), "total_price",
         F.coalesce(F.col("processed_at"), F.col("created_at")).alias("processed_at"), "updated_at",
@@ -256,8 +258,6 @@ APPLIED_CUSTOMER_COLUMNS = ["store_id", "gid", "email", "accepts_marketing", "or
 
 def apply_customer_events(customer_feed: DataFrame, event_customers: DataFrame) -> DataFrame:
     """Newest customer per key over the merged feed and event-embedded customers (event wins ties)."""
-    from merchantlake.plans.customers import current_customers
-
     feed = current_customers(customer_feed, ["store_id", "gid", "email", "accepts_marketing", "orders_count",
                                              "updated_at", "source", "ingested_at"])
     feed = feed.select(*APPLIED_CUSTOMER_COLUMNS, F.col("ingested_at").alias("arrived_at"),
@@ -305,10 +305,6 @@ def order_rows_from_events(kept: DataFrame) -> DataFrame:
     lines), with the receive time as ingest time, so both shapes go through
     the same merge and typing rules.
     """
-    from itertools import chain
-
-    from merchantlake.schemas import LINE_ITEM, MONEY, ORDER_FEED
-
     p = F.col("p")
     usable = kept.filter(F.col("topic").isin(ORDER_TOPICS) & F.col("is_object") & _failure().isNull())
     raw_fulfillment = F.create_map(*[F.lit(x) for x in chain.from_iterable(EVENT_FULFILLMENT_TO_RAW.items())])
@@ -361,8 +357,6 @@ def merged_order_versions(order_feed: DataFrame, event_rows: DataFrame) -> DataF
     has the bulk feed's columns, so the order, line and address typing of the
     order sync applies unchanged.
     """
-    from merchantlake.plans.orders import HEAVY_ORDER_COLUMNS, order_versions
-
     bulk = order_versions(order_feed).select("*", F.lit(None).cast("bigint").alias("event_id"),
                                              F.lit(False).alias("from_event"))
     events = event_rows.withColumn("from_event", F.lit(True))

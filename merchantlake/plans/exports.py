@@ -13,7 +13,8 @@ from merchantlake.plans import defaults as D
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import event_fulfillments_batch
 from merchantlake.plans.oracle_sql import CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
-from merchantlake.plans.orders import allocations_total, line_quantity, order_fields, order_versions_at
+from merchantlake.plans.orders import (allocations_total, current_orders_at, line_quantity, order_fields,
+                                       order_versions_at)
 from merchantlake.plans.refunds import current_refunds
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed, write_table
@@ -157,8 +158,6 @@ def masked_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def masked_orders(spark: SparkSession, base: str) -> DataFrame:
     """Current orders with the order email masked: the published order view."""
-    from merchantlake.plans.orders import current_orders_at
-
     orders = current_orders_at(spark, base)
     return orders.withColumn("email", mask_email(F.col("email")))
 

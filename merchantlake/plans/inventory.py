@@ -7,13 +7,16 @@ join against a size-checked broadcast of the location keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchantlake.functions.time import ts_lit, whole_seconds_between
+from merchantlake.functions.time import in_window, instant, ts_lit, whole_seconds_between
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.ranking import top_n_per_group
 from merchantlake.operators.sizing import sized_broadcast
+from merchantlake.plans.events import event_fulfillments_batch
 from merchantlake.plans.oracle_sql import EVENTS_CTE, FULFILLMENTS_CTE, LOCATIONS_CTE
 from merchantlake.sources.tables import read_feed
 
@@ -121,11 +124,6 @@ def location_freshness(spark: SparkSession, base: str, as_of="2027-01-01T00:00:0
 
 def operational_locations(spark: SparkSession, base: str, as_of="2026-12-31T00:00:00Z", days: int = 90) -> DataFrame:
     """A location is operational when it holds stock or shipped fulfillments in the last ``days``."""
-    import datetime as dt
-
-    from merchantlake.functions.time import in_window, instant
-    from merchantlake.plans.events import event_fulfillments_batch
-
     nodes = read_feed(spark, base, "location_nodes")
     locations = current_locations(nodes)
     stock = (current_levels(read_feed(spark, base, "stock_pulls"), nodes)
