@@ -15,7 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -37,8 +36,7 @@ def build_session(app_name: str = "merchantlake", master: str | None = None,
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on for an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.mapKeyDedupPolicy",
-                "spark.sql.sources.partitionOverwriteMode"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.mapKeyDedupPolicy"):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
 

@@ -37,9 +37,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", sort_within: list[str] | None = None) -> None:
     """Write a lake table as Parquet.
 
-    With ``partitionOverwriteMode=dynamic`` (set by the session helpers) an
-    overwrite replaces only the partitions present in ``df``, so a job that
-    touched two stores rewrites two store folders, not the table.
+    Partitioned writes use dynamic partition overwrite: an overwrite replaces
+    only the partitions present in ``df``, so a job that touched two stores
+    rewrites two store folders, not the table.
 
     Rows are range-partitioned on the partition and sort columns before the
     write.  The range bounds come from a sample, so one very large partition
@@ -59,7 +59,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Per write, so the session's own setting is left as the user set it.
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
