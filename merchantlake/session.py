@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,21 +42,23 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and staged tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster configures it.  Only a
-    local-mode session without that setting gets a fresh private folder, so a
-    cluster job never falls back to a machine-local path.
+    Taken from ``spark.checkpoint.dir`` as the cluster configures it (or the
+    checkpoint folder already registered on the context).  Only a local-mode
+    session without either gets a fresh private folder, registered as its
+    checkpoint folder, so a cluster job never falls back to a machine-local
+    path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state and staging")
-    root = tempfile.mkdtemp(prefix="merchantlake-state-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="merchantlake-state-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
