@@ -105,7 +105,7 @@ def check_inventory(spark: SparkSession, base: str, sku: str | None = None) -> D
     else:
         top = (levels.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("sku").asc()).limit(1).select("sku"))
-        picked = levels.join(F.broadcast(top), "sku", "left_semi")
+        picked = levels.join(F.broadcast(top), "sku", "left_semi")  # one row by construction
     return picked.select("store_id", "item_gid", "location_gid", "sku", *BUCKETS)
 
 

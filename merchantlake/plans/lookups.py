@@ -71,7 +71,7 @@ def orders_with_sku(spark: SparkSession, base: str, sku: str | None = None, sku_
     lines = line_facts_at(spark, base)
     wanted = (spark.createDataFrame([(sku,)], "sku string") if sku is not None
               else most_frequent_sku(lines, sku_store))
-    matching = lines.join(F.broadcast(wanted), "sku")
+    matching = lines.join(F.broadcast(wanted), "sku")  # one row by construction
     per_order = matching.groupBy("store_id", "order_gid", "sku").agg(F.sum("quantity").cast("bigint")
                                                                     .alias("sku_units"))
     counts = (lines.join(per_order.select("store_id", "order_gid"), ["store_id", "order_gid"], "left_semi")

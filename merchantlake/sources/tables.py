@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merchantlake.operators.sizing import estimated_bytes
+from merchantlake.operators.sizing import estimated_bytes, sized_broadcast
 from merchantlake.schemas import FEEDS
 from merchantlake.session import apply_runtime_conf
 
@@ -107,7 +107,7 @@ def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str
     merged = rows
     if path_exists(spark, path):
         touched = rows.select(*partition_by).distinct()
-        current = read_table(spark, path, rows.schema).join(F.broadcast(touched), partition_by, "left_semi")
+        current = read_table(spark, path, rows.schema).join(sized_broadcast(touched), partition_by, "left_semi")
         merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
     write_table(merged, staging, partition_by=partition_by)
