@@ -95,3 +95,17 @@ WITH {SUBSCRIPTIONS_CTE}
 SELECT store_id, status, frequency_interval, count(*) AS subscriptions, count(customer_gid) AS with_customer
 FROM cur_subscriptions GROUP BY 1, 2, 3
 """
+
+
+def filter_subscriptions(spark: SparkSession, base: str, store_ids=None, customer_gid: str | None = None,
+                         status: str | None = None) -> DataFrame:
+    """Current subscriptions matching every given part of a spec (parts left as None are not applied)."""
+    subs = _subscriptions(spark, base)
+    cond = F.lit(True)
+    if store_ids is not None:
+        cond = cond & F.col("store_id").isin(list(store_ids))
+    if customer_gid is not None:
+        cond = cond & (F.col("customer_gid") == customer_gid)
+    if status is not None:
+        cond = cond & (F.col("status") == status)
+    return subs.filter(F.coalesce(cond, F.lit(False)))

@@ -54,3 +54,16 @@ def test_zero_fill_has_a_row_per_product_and_day(spark, sf):
     sold = sales.product_daily_sales(spark, sf).filter(F.col("day").between("2026-06-01", "2026-06-30"))
     known = catalog.sync_products(spark, sf).select("store_id", F.col("legacy_id").alias("product_id"))
     assert filled.filter("orders > 0").count() == sold.join(known, ["store_id", "product_id"], "left_semi").count()
+
+
+def test_subscription_filter_parts_combine(spark, sf):
+    from merchantlake.plans import subscriptions
+
+    everything = subscriptions.sync_subscriptions(spark, sf)
+    some = everything.filter(F.col("customer_gid").isNotNull()).first()
+    got = subscriptions.filter_subscriptions(spark, sf, store_ids=[some["store_id"]], customer_gid=some["customer_gid"],
+                                             status=some["status"])
+    want = everything.filter((F.col("store_id") == some["store_id"]) & (F.col("customer_gid") == some["customer_gid"])
+                             & (F.col("status") == some["status"]))
+    assert _rows(got) == _rows(want) and len(_rows(got)) >= 1
+    assert subscriptions.filter_subscriptions(spark, sf).count() == everything.count()
