@@ -109,13 +109,15 @@ def orders_from_export(lines: DataFrame, ingested_at: Column | None = None) -> D
         r["displayFinancialStatus"].alias("financial_status"),
         r["displayFulfillmentStatus"].alias("fulfillment_status"), r["currencyCode"].alias("currency_code"),
         r["presentmentCurrencyCode"].alias("presentment_currency_code"),
-        shop_amount(r["subtotalPriceSet"]).alias("subtotal_price"), shop_amount(r["totalPriceSet"]).alias("total_price"),
+        shop_amount(r["subtotalPriceSet"]).alias("subtotal_price"),
+        shop_amount(r["totalPriceSet"]).alias("total_price"),
         shop_amount(r["totalTaxSet"]).alias("total_tax"), shop_amount(r["totalDiscountsSet"]).alias("total_discounts"),
         shop_amount(r["totalShippingPriceSet"], default_zero=False).alias("total_shipping"),
         presentment_amount(r["totalPriceSet"]).alias("presentment_total_price"),
         r["sourceName"].alias("source_name"), F.coalesce(r["tags"], F.array().cast("array<string>")).alias("tags"),
         r["note"].alias("note"), r["processedAt"].try_cast("timestamp").alias("processed_at"),
-        r["createdAt"].try_cast("timestamp").alias("created_at"), r["updatedAt"].try_cast("timestamp").alias("updated_at"),
+        r["createdAt"].try_cast("timestamp").alias("created_at"),
+        r["updatedAt"].try_cast("timestamp").alias("updated_at"),
         r["cancelledAt"].try_cast("timestamp").alias("cancelled_at"),
         r["closedAt"].try_cast("timestamp").alias("closed_at"), shipping.alias("shipping_address"),
         ingested_at.alias("ingested_at"))

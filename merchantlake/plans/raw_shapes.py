@@ -109,5 +109,6 @@ def customer_feed_from_export(lines: DataFrame, source: str = "bulk") -> DataFra
         money_text(c["amountSpent"]["amount"], default_zero=False).alias("amount_spent"),
         c["amountSpent"]["currencyCode"].alias("currency_code"),
         c["emailMarketingConsent"]["marketingState"].alias("marketing_state"), F.lit(source).alias("source"),
-        c["createdAt"].try_cast("timestamp").alias("created_at"), c["updatedAt"].try_cast("timestamp").alias("updated_at"),
+        c["createdAt"].try_cast("timestamp").alias("created_at"),
+        c["updatedAt"].try_cast("timestamp").alias("updated_at"),
         "ingested_at"), CUSTOMER_FEED)
