@@ -63,3 +63,15 @@ def test_redaction_hides_sensitive_values(spark, sf):
     sensitive = rows.filter(F.lower("key").isin("password", "token", "secret", "authorization", "api_key"))
     assert sensitive.count() > 0
     assert sensitive.filter(F.col("value") != "[REDACTED]").count() == 0
+
+
+def test_export_writers_partition_by_store(spark, sf, tmp_path):
+    lines_dir, json_dir = str(tmp_path / "lines"), str(tmp_path / "json")
+    exports.write_order_line_export(spark, sf, lines_dir)
+    written = spark.read.parquet(lines_dir)
+    assert written.count() == exports.order_line_export(spark, sf).count()
+    assert "store_id" in written.columns
+    exports.write_order_json(spark, sf, json_dir)
+    docs = spark.read.text(json_dir)
+    assert docs.count() == orders.sync_orders(spark, sf).count()
+    assert docs.filter(F.col("value").startswith("{")).count() == docs.count()
