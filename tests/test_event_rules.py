@@ -56,3 +56,27 @@ def test_outcomes(spark, tmp_path):
     stores = {r["store_id"]: (r["active"], r["deactivated_at"]) for r in E.store_deactivation(spark, base).collect()}
     assert stores == {1: (False, ts("2026-05-01T10:00:00").replace(tzinfo=None))}
     assert read_feed(spark, base, "hook_events").count() == 10
+
+
+def test_gzip_bodies_go_through_the_same_rules(spark):
+    import gzip
+
+    from pyspark.sql import types as T
+
+    from merchantlake.schemas import HOOK_EVENTS
+    from merchantlake.sources.pages import decode_payloads
+
+    # Bodies made up for the test: one gzip order, one plain order, one broken gzip.
+    body = json.dumps(ORDER).encode()
+    raw = [(1, bytearray(gzip.compress(body)), "d1"), (2, bytearray(body), "d2"), (3, bytearray(b"\x1f\x8b??"), "d3")]
+    fields = [T.StructField("payload", T.BinaryType()) if f.name == "payload" else f for f in HOOK_EVENTS.fields]
+    rows = [(eid, 1, "orders/create", d, ts(f"2026-05-01T10:0{eid}:00"), True, p, len(p), "received", None, None)
+            for eid, p, d in raw]
+    events = decode_payloads(spark.createDataFrame(rows, T.StructType(fields)))
+    shops = spark.createDataFrame([(1, "s", "S", True, "UTC", "USD", ts("2024-01-01T00:00:00"))],
+                                  "store_id long, store_key string, display_name string, active boolean, "
+                                  "timezone string, currency_code string, installed_at timestamp")
+    classified = E.parse_payload(E.classify(events, shops))
+    kept = E.first_deliveries(classified.filter(F.col("accepted")))
+    got = {r["event_id"]: r["outcome"] for r in E.outcomes(classified, kept).collect()}
+    assert got == {1: "processed", 2: "processed", 3: "failed"}
