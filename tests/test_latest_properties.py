@@ -46,3 +46,25 @@ def test_top_n_matches_sorting_each_group(spark, rows, n):
         xs = sorted((r[1] for r in rows if r[0] == g), reverse=True)[:n]
         want += [(g, i + 1, x) for i, x in enumerate(xs)]
     assert got == sorted(want)
+
+
+def test_sized_broadcast_hints_only_under_a_known_bound(spark, tmp_path):
+    from merchantlake.operators.sizing import sized_broadcast
+
+    path = str(tmp_path / "small")
+    spark.createDataFrame([(1, "a")], "k long, v string").write.parquet(path)
+    small = spark.read.parquet(path)
+    unknown = spark.createDataFrame([(1, "a")], "k long, v string")
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+
+    def plan(df):
+        return big.join(df, "k")._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(sized_broadcast(small))
+        assert "BroadcastHashJoin" not in plan(sized_broadcast(small, max_bytes=0))
+        # A frame without a size estimate is never hinted.
+        assert "BroadcastHashJoin" not in plan(sized_broadcast(unknown))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
