@@ -16,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchantlake.llm.components import connected_components
@@ -146,3 +146,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, wo
         "set_digest", F.coalesce("component", "node").alias("component_id"))
     return signed.drop("keys").join(named, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Rows of ``docs`` that are the first of their group by doc_id; repeated rows stay once.
+
+    Rows that share a doc_id but not a text stay if the doc_id is the first of
+    any of their groups.  Texts without words, and null texts, all stay.
+    """
+    groups = near_duplicate_groups(docs, percent)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_first")).distinct()
+    kept = docs.select(F.struct("*").alias("_doc"), "doc_id", F.xxhash64("text").alias("_text")).join(
+        first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    again = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("doc_id"))
+    return kept.withColumn("_again", again).where("_again = 1").select("_doc.*")

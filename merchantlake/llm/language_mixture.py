@@ -80,7 +80,8 @@ class LanguageModel:
         ``mixture`` lists the chosen languages with their shares, largest
         first; ``lang_pred`` is the first.  The score is its share times its
         probability against the other languages.  Null texts and texts without
-        letters are ``und`` with score 0 and an empty mixture.
+        letters are ``und`` with score 0 and an empty mixture.  Columns of
+        ``docs`` with the new names give way.
         """
         names, likelihood = self.languages, docs.sparkSession.sparkContext.broadcast(self.likelihood)
 
@@ -103,8 +104,8 @@ class LanguageModel:
                                  [{"lang": names[k], "share": float(p)} for k, p in zip(chosen, parts)]))
                 yield pd.DataFrame(rows, columns=["lang_pred", "score", "mixture"])
 
-        result = docs.withColumn("_language", predicted("text"))
-        return result.select(*docs.columns, "_language.*")
+        kept = [c for c in docs.columns if c not in ("lang_pred", "score", "mixture")]
+        return docs.withColumn("_language", predicted("text")).select(*kept, "_language.*")
 
 
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:

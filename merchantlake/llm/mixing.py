@@ -102,13 +102,15 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[
     each; ``tokens`` is the expression for a row's length.  A leaf's last epoch
     ends with the document that reaches its allotment.  Null level values form
     leaves of their own.  Rows equal in all their columns count one by one but
-    are taken or left together.  Without rows the result is empty.
+    are taken or left together.  Without rows the result is empty.  A column of
+    ``docs`` named ``epoch`` gives way.
     """
     names = [f"_level_{k}" for k in range(len(levels))]
     renamed = {given: name for given, name in zip(levels, names)}
-    placed = docs.withColumns({renamed[k]: F.expr(v) for k, v in levels.items()}).withColumn(
-        "_row", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    narrow = staged(placed.select(*names, "_row", F.expr(tokens).cast("long").alias("tokens")), "mixing-lengths")
+    placed = docs.select(F.struct("*").alias("_doc"), *(F.expr(v).alias(renamed[k]) for k, v in levels.items()),
+                         F.xxhash64(F.lit(seed), "doc_id", "text").alias("_row"), F.expr(tokens).alias("tokens"))
+    narrow = staged(placed.select(*names, "_row", F.col("tokens").cast("long")), "mixing-lengths")
+    placed = placed.drop("tokens")
     leaves = narrow.groupBy(*names).agg(F.sum("tokens").alias("supply"), F.count("*").alias("rows"))
     leaves = allotments(leaves, names, {renamed[k]: v for k, v in (weights or {}).items()}, budget, max_epochs)
     # Tolerates rounding, so that a leaf which is to be used up is.
@@ -142,4 +144,5 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[
         (F.col("_part") == F.col("last_part")) & (F.col("_order") <= F.col("last_order")))
     times = F.col("epochs") + F.coalesce(extra, F.lit(False)).cast("int")
     return chosen.withColumn("_times", times).where("_times > 0").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns, "epoch")
+        "epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(
+        *(F.col(f"_doc.`{c}`") for c in docs.columns if c != "epoch"), "epoch")

@@ -1,77 +1,100 @@
 """Remove passages that repeat earlier text, by hashing normalised units of lines.
 
-Lines are split after punctuation into units, so that a passage is recognised
-wherever it stands in a line.  The digests of all units are grouped over the
-whole corpus; the first occurrence, in doc_id order, stays.  Later ones go when
-they follow each other for a number of words: a short phrase that happens to
-recur is left alone.
+Lines are cut into units of a few words at places that depend only on the words
+there, so that a passage is recognised wherever it stands in a line.  The
+digests of all units are grouped over the whole corpus; the first occurrence,
+in doc_id order, stays.  Later ones go when they follow each other for a number
+of words: a short phrase that happens to recur is left alone.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, word_hashes
 from merchantlake.llm.staging import staged
 
-# A removed stretch has at least this many words.
-MIN_WORDS = 30
-_UNIT_END = re.compile(r"[.,;:!?]\s+|\n\s*")
-_LAST = (1 << 63) - 1
-SPANS = "array<struct<start: long, length: long>>"
+# A removed stretch has at least this many words in whole units.
+MIN_WORDS = 25
+# A unit ends at one pair of words in this many, at every line break, and when it gets too long.
+UNIT_WORDS, LONGEST_UNIT = 6, 48
 
+SPANS = "array<struct<start: long, length: long>>"
+_LAST = (1 << 63) - 1
+# Letters and digits make words, and so do all bytes of other scripts' letters.
+_NO_WORD = SPACES | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def units(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of words and digest of the units of UTF-8 text, whatever its case and punctuation."""
+    letters = np.frombuffer(data, dtype=np.uint8)
+    starts, hashes = word_hashes(letters, _NO_WORD)
+    if not len(starts):
+        return starts, starts, np.empty(0, dtype=np.int64)
+    line = np.cumsum(letters == 10)[starts]
+    anchor = mixed(hashes[1:] + hashes[:-1] * np.uint64(3)) % np.uint64(UNIT_WORDS) == 0
+    ends = np.concatenate((anchor | (line[1:] != line[:-1]), [True]))
+    first = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
+    since = np.arange(len(starts)) - np.repeat(first, np.diff(np.concatenate((first, [len(starts)]))))
+    first = np.flatnonzero(since % LONGEST_UNIT == 0)
+    words = np.diff(np.concatenate((first, [len(starts)])))
+    place = np.arange(len(starts)) - np.repeat(first, words)
+    digests = np.add.reduceat(mixed(hashes + mixed(place.astype(np.uint64) + np.uint64(1))), first)
+    return starts[first], words, digests.astype(np.int64)
+
+
+def repeated_spans(data: bytes, repeated: dict[int, int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of the stretches to remove; ``repeated`` maps unit numbers to digests seen earlier."""
+    starts, words, digests = units(data)
+    marked = np.zeros(len(starts) + 2, dtype=np.int8)
+    for number, digest in repeated.items():
+        if number < len(starts) and digests[number] == digest:
+            marked[number + 1] = 1
+    turns = np.flatnonzero(np.diff(marked))
+    ends = np.concatenate((starts, [len(data)]))
+    return [(int(ends[a]), int(ends[b])) for a, b in zip(turns[::2], turns[1::2]) if words[a:b].sum() >= min_words]
+
+
+def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(ranks: list[int], texts: list[bytes]) -> pd.DataFrame:
+        starts, _, digests = units(b"\n".join(texts))
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+        text = np.searchsorted(begins, starts, side="right") - 1
+        number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
+        return pd.DataFrame({"digest": digests, "_rank": np.array(ranks, dtype=np.int64)[text],
+                             "unit": number.astype(np.int32)})
 
-def units(text: str) -> tuple[list[int], list[str]]:
-    """Ends of the units of ``text`` (the last is its length), and their normalised forms."""
-    ends = [m.end() for m in _UNIT_END.finditer(text)]
-    if not ends or ends[-1] < len(text):
-        ends.append(len(text))
-    lower, start, forms = text.lower(), 0, []
-    if len(lower) != len(text):  # a few capitals have longer small forms
-        lower = text
-    for end in ends:
-        forms.append(" ".join(lower[start:end].split()))
-        start = end
-    return ends, forms
-
-
-def _digest(form: str) -> int:
-    return int.from_bytes(blake2b(form.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-
-
-def repeated_spans(text: str, repeated: dict[int, int], min_words: int) -> list[tuple[int, int]]:
-    """Start and length of the stretches to remove; ``repeated`` maps unit numbers to digests seen earlier."""
-    ends, forms = units(text)
-    spans, start, run, words = [], 0, None, 0
-    for number, (end, form) in enumerate(zip([*ends, None], [*forms, None])):
-        if form is not None and (not form or repeated.get(number) == _digest(form)):
-            run = start if run is None else run
-            words += form.count(" ") + 1 if form else 0
-        else:
-            if words >= min_words:
-                spans.append((run, start - run))
-            run, words = None, 0
-        start = end
-    return spans
+    for batch in batches:
+        ranks, texts, size = [], [], 0
+        for rank, text in zip(batch["_rank"].tolist(), batch["text"]):
+            if text:
+                ranks.append(rank)
+                texts.append(text.encode("utf-8", "surrogatepass"))
+                size += len(texts[-1])
+            if size >= CHUNK_BYTES:
+                yield rows(ranks, texts)
+                ranks, texts, size = [], [], 0
+        if texts:
+            yield rows(ranks, texts)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs(doc_id, text, ...)`` with repeats cut out of ``text``.
 
-    Adds ``removed``: start and length, in the original text, of each stretch
-    cut out.  Null and empty texts stay as they are.  Rows without a doc_id
-    rank last.  Rows equal in doc_id and text are one document, so each keeps
-    what the document keeps.  A text that repeats earlier text from start to
-    end becomes empty.
+    Adds ``removed``: start and length, in characters of the original text, of
+    each stretch cut out.  Null and empty texts stay as they are.  Rows without
+    a doc_id rank last.  Rows equal in doc_id and text are one document, so
+    each keeps what the document keeps.  A text that repeats earlier text from
+    start to end becomes empty.  A column of ``docs`` named ``removed`` gives way.
     """
-    ranked = docs.withColumn("_rank", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)))
-    found = staged(ranked.select("_rank", "text").mapInPandas(_unit_digests, "digest long, _rank long, unit int"),
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+    ranked = docs.select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
+    found = staged(ranked.select("_rank", "text").mapInPandas(_unit_rows, "digest long, _rank long, unit int"),
                    "unit-digests")
     first = found.groupBy("digest").agg(F.min(F.struct("_rank", "unit")).alias("first"), F.count("*").alias("count"))
     later = found.join(first.where("count > 1").select("digest", "first"), "digest").where(
@@ -85,30 +108,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             if text is None or marked is None:
                 rows.append((None, None))
                 continue
-            spans = repeated_spans(text, {m["unit"]: m["digest"] for m in marked}, min_words)
-            starts = [0, *(start + length for start, length in spans)]
-            ends = [*(start for start, _ in spans), len(text)]
-            rows.append(("".join(text[a:b] for a, b in zip(starts, ends)),
-                         [{"start": start, "length": length} for start, length in spans]))
+            data, kept, removed, end, at = text.encode("utf-8", "surrogatepass"), [], [], 0, 0
+            for a, b in repeated_spans(data, {m["unit"]: m["digest"] for m in marked}, min_words):
+                kept.append(data[end:a].decode("utf-8", "surrogatepass"))
+                length = len(data[a:b].decode("utf-8", "surrogatepass"))
+                removed.append({"start": at + len(kept[-1]), "length": length})
+                end, at = b, at + len(kept[-1]) + length
+            rows.append(("".join(kept) + data[end:].decode("utf-8", "surrogatepass"), removed))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    marked = ranked.join(marks, "_rank", "left")
     # Texts without marks don't travel to Python.
-    result = marked.withColumn("_cut", cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), "_repeated"))
-    others = [F.col(c) for c in docs.columns if c != "text"]
-    result = result.select(*others, F.coalesce("_cut.text", "text").alias("text"),
-                           F.coalesce("_cut.removed", F.array().cast(SPANS)).alias("removed"))
-    return result.select(*docs.columns, "removed")
-
-
-def _unit_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ranks, numbers, digests = [], [], []
-        for rank, text in zip(batch["_rank"].tolist(), batch["text"]):
-            for number, form in enumerate(units(text)[1] if text else []):
-                if form:
-                    ranks.append(rank)
-                    numbers.append(number)
-                    digests.append(_digest(form))
-        yield pd.DataFrame({"digest": np.array(digests, dtype=np.int64), "_rank": np.array(ranks, dtype=np.int64),
-                            "unit": np.array(numbers, dtype=np.int32)})
+    result = ranked.join(marks, "_rank", "left").withColumn(
+        "_cut", cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), "_repeated"))
+    cleaned = {"text": F.coalesce("_cut.text", "text")}
+    return result.select(*(cleaned.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns if c != "removed"),
+                         F.coalesce("_cut.removed", F.array().cast(SPANS)).alias("removed"))

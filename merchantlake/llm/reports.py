@@ -20,11 +20,16 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def labelled_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """``docs`` with their label ``toxic``, without the fold that is held out."""
+    labels = _table(spark, base, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(4) != 2)
+
+
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of three folds in four."""
     docs = _table(spark, base, "documents")
-    labels = _table(spark, base, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.train(docs.join(labels, "doc_id").where(_fold(4) != 2))
+    model = toxicity.train(labelled_documents(spark, docs, base))
     scored = model.score(docs.select("doc_id", "text"), "score")
     return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

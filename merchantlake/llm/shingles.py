@@ -23,10 +23,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of ``data``; A-Z count as a-z, the bytes 9 to 13 and 32 separate words."""
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def word_hashes(data: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of ``data``; A-Z count as a-z, and the marked bytes separate words."""
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = ~separators[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     hashes = np.zeros(len(starts), dtype=np.uint64)
@@ -65,7 +68,7 @@ def shingle_sets(texts: Iterable[str | None], words: int = SHINGLE_WORDS) -> Ite
 def _chunk_sets(chunk: list[bytes], words: int) -> Iterable[np.ndarray]:
     if not chunk:
         return
-    starts, hashes = _word_hashes(np.frombuffer(b" ".join(chunk) + b" ", dtype=np.uint8))
+    starts, hashes = word_hashes(np.frombuffer(b" ".join(chunk) + b" ", dtype=np.uint8))
     begins = np.concatenate(([0], np.cumsum([len(data) + 1 for data in chunk])))
     first = np.searchsorted(starts, begins)
     places = _PLACES[:words] if words <= len(_PLACES) else mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
