@@ -86,11 +86,12 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[at] == a).sum())
 
 
-def linking_pairs(sets: list[np.ndarray], components: list[int], percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets with a Jaccard similarity of ``percent`` or more that join all components that any pair joins.
+def linked_sets(sets: list[np.ndarray], components: list[int], percent: int) -> list[list[int]]:
+    """Numbers of sets that pairs with a Jaccard similarity of ``percent`` or more connect, group by group.
 
     ``components`` tells which sets are known to be connected; sets that are,
-    or become so, are not compared again.  Sets are sorted, distinct and not empty.
+    or become so, are not compared again, and a group names one set or more of
+    each component that it joins.  Sets are sorted, distinct and not empty.
     """
     tree = CountTree(sets)
     order = tree.order
@@ -111,16 +112,16 @@ def linking_pairs(sets: list[np.ndarray], components: list[int], percent: int) -
             whole[level] = np.where(low == high, low, -1)
         return whole[level]
 
-    pairs = []
+    joins: dict[int, list[int]] = {}
     for left, right in tree.candidate_pairs(percent, joined):
         for a, b in zip(left.tolist(), right.tolist()):
             if label[a] == label[b]:
                 continue
             one, two = sets[order[a]], sets[order[b]]
             if (100 + percent) * _shared(one, two) >= percent * (len(one) + len(two)):
-                pairs.append((int(order[a]), int(order[b])))
                 small, large = sorted((int(label[a]), int(label[b])), key=lambda k: len(members[k]))
+                joins.setdefault(large, []).extend([*joins.pop(small, []), int(order[a]), int(order[b])])
                 label[members[small]] = large
                 members[large] += members.pop(small)
                 whole[:] = [None] * len(whole)
-    return pairs
+    return list(joins.values())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchantlake.llm.components import connected_components
-from merchantlake.llm.count_tree import linking_pairs
+from merchantlake.llm.count_tree import linked_sets
 from merchantlake.llm.shingles import SHINGLE_WORDS, mixed, shingle_sets
 from merchantlake.llm.staging import staged
 
@@ -99,9 +99,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect what is similar among the ``members(key, node, component)`` of each key."""
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for nodes, components, shingles in _groups(batches):
-            pairs = linking_pairs(shingles, components, percent)
-            if pairs:
-                yield pd.DataFrame([(nodes[a], nodes[b]) for a, b in pairs], columns=["a", "b"])
+            for group in linked_sets(shingles, components, percent):
+                linked = {nodes[k] for k in group}
+                yield pd.DataFrame({"a": sorted(linked), "b": min(linked)})
 
     apart = members.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
