@@ -32,13 +32,14 @@ COUNT_DECIMAL = "decimal(20,0)"
 
 
 def ratio(numerator: Column, denominator: Column, scale: int, dtype) -> Column:
-    """Decimal quotient rounded half-up once; null when the denominator is 0 or null.
+    """Decimal quotient rounded half-up once; null when the denominator is 0 or null or the
+    result does not fit ``dtype``.
 
     Operands must already be decimals of small precision (counts as
     ``decimal(20,0)``, money as ``decimal(19,4)``) so that Spark keeps at least
     18 fractional digits in the quotient before the single rounding step.
     """
-    return F.when(denominator != 0, F.round(F.try_divide(numerator, denominator), scale).cast(dtype))
+    return F.when(denominator != 0, F.round(F.try_divide(numerator, denominator), scale).try_cast(dtype))
 
 
 def count_decimal(col: Column) -> Column:

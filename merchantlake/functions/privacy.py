@@ -9,10 +9,11 @@ from merchantlake.schemas import REDACTED, SENSITIVE_PARAM_KEYS
 
 
 def mask_email(email: Column) -> Column:
-    """Keep the first character of the local part and the domain: ``j***@example.com``."""
+    """Keep the first character of a longer local part and the domain: ``j***@example.com``."""
     at = F.instr(email, "@")
     return F.when(email.isNull(), None).when(
-        at > 1, F.concat(F.substring(email, 1, 1), F.lit("***@"), F.substring_index(email, "@", -1))
+        at == 2, F.concat(F.lit("***@"), F.substring_index(email, "@", -1))).when(
+        at > 2, F.concat(F.substring(email, 1, 1), F.lit("***@"), F.substring_index(email, "@", -1))
     ).otherwise(F.lit("***"))
 
 

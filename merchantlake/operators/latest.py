@@ -27,6 +27,12 @@ def filled_count(columns) -> Column:
     return F.expr(" + ".join(terms) if terms else "0")
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """Hash of the values that also tells which of them are null (Spark's own hash skips nulls)."""
+    flags = F.expr("concat(" + ", ".join(f"if(`{c}` IS NULL, '0', '1')" for c in columns) + ")")
+    return F.xxhash64(flags, *[F.col(c) for c in columns])
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   tie_break: bool = True, heavy: Sequence[str] = ()) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` (descending columns first).
@@ -46,10 +52,10 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     if tie_break:
         light = [c for c in df.columns if c not in set(heavy)]
         weighty = [c for c in df.columns if c in set(heavy)]
-        extra += [filled_count(light).alias(_FILLED), F.xxhash64(*[F.col(c) for c in light]).alias(_TIE)]
+        extra += [filled_count(light).alias(_FILLED), row_hash(light).alias(_TIE)]
         ordering += [F.col(_FILLED).desc(), F.col(_TIE).desc()]
         if weighty:
-            extra.append(F.xxhash64(*[F.col(c) for c in weighty]).alias(_HEAVY))
+            extra.append(row_hash(weighty).alias(_HEAVY))
             ordering.append(F.col(_HEAVY).desc())
     w = Window.partitionBy(*keys).orderBy(*ordering)
     ranked = df.select("*", *extra).select("*", F.row_number().over(w).alias(_RANK))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchantlake.functions.json_text import is_json_object
 from merchantlake.functions.privacy import redact_value
 from merchantlake.sources.tables import read_feed
 
@@ -35,9 +36,9 @@ def audit_redaction(spark: SparkSession, base: str) -> DataFrame:
     Redaction happens in the same projection as the parse, so no unredacted
     value reaches any output.
     """
-    calls = read_feed(spark, base, "audit_calls").filter(F.json_object_keys("params").isNotNull())
+    calls = read_feed(spark, base, "audit_calls").filter(is_json_object(F.col("params")))
     params = calls.select("call_id", F.explode(F.from_json("params", "map<string,string>")).alias("key", "value"))
-    return params.select("call_id", "key", redact_value(F.col("key"), F.col("value")).alias("value"))
+    return params.select("call_id", "key", redact_value(F.col("key"), F.coalesce("value", F.lit("null"))).alias("value"))
 
 
 # Redacted parameter rows, restated in SQL.

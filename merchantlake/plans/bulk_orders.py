@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchantlake.functions.ids import gid_kind
+from merchantlake.functions.json_text import is_json_object
 from merchantlake.functions.money import money_text
 from merchantlake.schemas import LINE_ITEM, ORDER_FEED
 
@@ -62,7 +63,7 @@ def presentment_amount(bag: Column) -> Column:
 
 def _parse(lines: DataFrame) -> DataFrame:
     non_blank = lines.filter(~F.col("line").rlike(r"^\s*$"))
-    return non_blank.select("*", F.json_object_keys("line").isNotNull().alias("is_object"),
+    return non_blank.select("*", is_json_object(F.col("line")).alias("is_object"),
                             F.from_json("line", EXPORT_LINE_SCHEMA).alias("j"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchantlake.functions.ids import gid_kind, gid_numeric_id
+from merchantlake.functions.json_text import is_json_object
 from merchantlake.functions.money import money_text
 from merchantlake.functions.status import product_status
 from merchantlake.operators.latest import latest_by_key
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     non_blank = lines.filter(~F.col("line").rlike(r"^\s*$"))
     return non_blank.select(
         "export_id", "store_id", "line_no", "line",
-        F.json_object_keys("line").isNotNull().alias("is_object"),
+        is_json_object(F.col("line")).alias("is_object"),
         F.from_json("line", LINE_SCHEMA).alias("j"))
 
 

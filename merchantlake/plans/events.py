@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from merchantlake.functions.json_text import is_json_object
 from merchantlake.functions.money import money_text
 from merchantlake.functions.status import financial_status
 from merchantlake.operators.latest import latest_by_key
@@ -83,7 +84,7 @@ def first_deliveries(accepted: DataFrame) -> DataFrame:
 
 def parse_payload(events: DataFrame) -> DataFrame:
     """Add ``is_object`` (payload is a JSON object) and the parsed payload ``p``."""
-    return events.withColumn("is_object", F.coalesce(F.json_object_keys("payload").isNotNull(), F.lit(False))) \
+    return events.withColumn("is_object", is_json_object(F.col("payload"))) \
         .withColumn("p", F.from_json("payload", PAYLOAD_SCHEMA))
 
 

@@ -16,16 +16,18 @@ from merchantlake.functions.status import financial_status
 from merchantlake.plans import defaults as D
 from merchantlake.plans.catalog import catalog_rejects, current_products, current_variants
 from merchantlake.plans.customers import current_customers
+from merchantlake.plans.events import store_deactivation
 from merchantlake.plans.inventory import current_levels, current_locations, inventory_items, unknown_location_pulls
 from merchantlake.plans.kpi import kpi_rows
-from merchantlake.plans.orders import order_units
+from merchantlake.plans.orders import (ORDER_COLUMNS, addresses_of_versions, lines_of_versions, order_units,
+                                       typed_orders)
 from merchantlake.plans.refunds import current_refunds, refund_rejects
 from merchantlake.plans.sessions import report_rejects, sessions_from_reports
 from merchantlake.plans.subscriptions import current_subscriptions, subscription_rejects
 from merchantlake.plans.sync_jobs import record_completion, run_order_sync
 from merchantlake.plans.sync_runs import sync_state_of
 from merchantlake.session import new_run_dir
-from merchantlake.sources.tables import read_feed, read_table, write_table
+from merchantlake.sources.tables import read_feed, read_table, upsert_table, write_table
 
 BY_STORE = ["store_id"]
 
@@ -39,11 +41,13 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     written: list = []
 
     def save(name: str, df: DataFrame, partition_by=BY_STORE) -> DataFrame:
-        write_table(df, f"{lake}/{name}", partition_by=partition_by)
+        write_table(df, f"{lake}/{name}", partition_by=partition_by, whole=True)
         written.append((name, df.schema))
         return read_table(spark, f"{lake}/{name}", df.schema)
 
-    shops = save("stores", feed("shops"))
+    # An uninstalled store stays inactive, whatever the shop feed says.
+    uninstalls = store_deactivation(spark, base).select("store_id", "active", "deactivated_at")
+    shops = save("stores", feed("shops").drop("active").join(uninstalls, "store_id"))
     save("locations", current_locations(feed("location_nodes")))
     save("products", current_products(feed("catalog_lines")))
     save("variants", current_variants(feed("catalog_lines")))
@@ -53,7 +57,10 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     save("inventory_rejects", unknown_location_pulls(feed("stock_pulls"), feed("location_nodes")))
     customers = save("customers", current_customers(feed("customer_feed")))
     run_order_sync(spark, base, lake)
-    written.extend((name, None) for name in ["orders_state", "orders", "order_lines", "order_shipping_addresses"])
+    state = read_table(spark, f"{lake}/orders_state", feed("order_feed").schema)
+    lines = lines_of_versions(state).withColumn("processed_month", F.trunc("processed_at", "month"))
+    written.extend([("orders_state", state.schema), ("orders", typed_orders(state, ORDER_COLUMNS).schema),
+                    ("order_lines", lines.schema), ("order_shipping_addresses", addresses_of_versions(state).schema)])
     save("refunds", current_refunds(feed("refund_feed")))
     save("refund_rejects", refund_rejects(feed("refund_feed")))
     sessions = save("sessions_daily", sessions_from_reports(feed("session_reports")))
@@ -63,12 +70,13 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     record_completion(spark, lake, ["locations", "products", "inventory", "customers", "refunds", "sessions",
                                     "subscriptions"], shops)
     save("sync_state", sync_state_of(feed("sync_runs")))
-    state = read_table(spark, f"{lake}/orders_state")
     orders = state.select("store_id", financial_status(F.col("financial_status")).alias("financial_status"),
                           "total_price", F.coalesce("processed_at", "created_at").alias("processed_at"),
                           order_units("line_items").alias("units"))
     kpi = kpi_rows(sessions, orders, first_day, last_day).withColumn("computed_at", F.current_timestamp())
-    save("kpi_daily", kpi, partition_by=["store_id"])
+    # Days outside the window keep their rows.
+    upsert_table(spark, f"{lake}/kpi_daily", kpi, ["store_id", "date"], f"{lake}/_staging")
+    written.append(("kpi_daily", kpi.schema))
     summary = None
     for name, schema in written:
         part = read_table(spark, f"{lake}/{name}", schema).groupBy().agg(F.count(F.lit(1)).alias("rows")) \

@@ -236,10 +236,11 @@ def orders_by_keys(spark: SparkSession, base: str, keys: DataFrame) -> DataFrame
 
 
 def customer_orders(spark: SparkSession, base: str, customer_gid: str | None = None, email: str | None = None,
-                    limit: int = 200) -> DataFrame:
-    """Most recent current orders of one customer across stores, by customer gid or by email.
+                    limit: int | None = None) -> DataFrame:
+    """Current orders of one customer across stores, newest first, by customer gid or by email.
 
     By email, an order matches on its own email or on its customer's email.
+    ``limit`` keeps only so many; without it all are returned.
     """
     if (customer_gid is None) == (email is None):
         raise ValueError("give exactly one of customer_gid or email")
@@ -248,7 +249,8 @@ def customer_orders(spark: SparkSession, base: str, customer_gid: str | None = N
         picked = orders_by_keys(spark, base, found)
     else:
         picked = current_orders_at(spark, base).filter(F.col("customer_gid") == customer_gid)
-    return picked.orderBy(F.col("processed_at").desc(), F.col("legacy_id").desc()).limit(limit)
+    newest_first = picked.orderBy(F.col("processed_at").desc(), F.col("legacy_id").desc())
+    return newest_first if limit is None else newest_first.limit(limit)
 
 
 def merge_top_k(frames: list[DataFrame], sort_cols: list[str], k: int) -> DataFrame:

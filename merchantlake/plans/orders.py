@@ -71,13 +71,14 @@ def order_fields() -> dict[str, tuple]:
 def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) -> DataFrame:
     """The chosen (current) raw version of every order, limited to ``raw_columns`` afterwards.
 
-    The choice always looks at every light column of the feed (scalars) and
-    only at the heavy columns the caller needs, so a report needing five
-    columns never reads the line arrays, yet every report picks versions that
-    agree on the columns they share.
+    The choice always looks at every light column of the feed (scalars), and at
+    all heavy ones as soon as the caller needs any, so a report needing five
+    scalars never reads the line arrays, yet header, lines and address always
+    come from the same version.  Heavy columns the caller doesn't need end in
+    a hash before rows are shuffled.
     """
     wanted = set(raw_columns or feed.columns) | {"store_id", "gid", "updated_at", "ingested_at"}
-    kept = [c for c in feed.columns if c not in HEAVY_ORDER_COLUMNS or c in wanted]
+    kept = [c for c in feed.columns if c not in HEAVY_ORDER_COLUMNS or wanted & set(HEAVY_ORDER_COLUMNS)]
     chosen = latest_by_key(feed.select(*kept), ORDER_KEY, version_order(), heavy=HEAVY_ORDER_COLUMNS)
     return chosen.select(*[c for c in kept if c in wanted])
 
@@ -198,7 +199,7 @@ def addresses_of_versions(versions: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(a["name"], F.lit("")), joined_name).alias("name"),
         a["address1"].alias("address1"), a["city"].alias("city"), a["province"].alias("province"),
         a["country_code"].alias("country_code"), a["zip"].alias("zip"),
-        a["latitude"].cast(GEO).alias("latitude"), a["longitude"].cast(GEO).alias("longitude"))
+        a["latitude"].try_cast(GEO).alias("latitude"), a["longitude"].try_cast(GEO).alias("longitude"))
 
 
 def current_addresses(feed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from merchantlake.functions.status import financial_status, order_fulfillment_status
 from merchantlake.functions.time import in_window, instant
 from merchantlake.operators.sizing import sized_broadcast
+from merchantlake.operators.latest import row_hash
 from merchantlake.plans.catalog import catalog_rejects, current_products, current_variants, parse_lines
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import classify, first_deliveries, outcomes, parse_payload
@@ -72,7 +73,7 @@ def stale_versions(spark: SparkSession, base: str) -> DataFrame:
     versions is still spread over tasks.
     """
     feed = read_feed(spark, base, "order_feed")
-    fp = F.struct(F.xxhash64(*feed.columns).alias("a"), F.hash(*feed.columns).alias("b"))
+    fp = F.struct(row_hash(feed.columns).alias("a"), F.hash(*feed.columns).alias("b"))
     rows = feed.select("store_id", "gid", F.unix_micros("updated_at").alias("upd"),
                        F.unix_micros("ingested_at").alias("ing"), fp.alias("fp")).distinct()
     rows = rows.withColumn("bucket", F.floor(F.col("ing") / F.lit(86_400_000_000)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from merchantlake.functions.json_text import is_json_object
 from merchantlake.functions.money import money_text
 from merchantlake.schemas import CUSTOMER_FEED, LOCATION_NODES, REFUND_FEED, STOCK_PULLS
 
@@ -99,7 +100,7 @@ def refund_feed_from_responses(responses: DataFrame) -> DataFrame:
 
 def customer_feed_from_export(lines: DataFrame, source: str = "bulk") -> DataFrame:
     """Bulk customer export lines -> customer feed rows tagged with ``source``."""
-    parsed = lines.filter(F.json_object_keys("line").isNotNull()).select(
+    parsed = lines.filter(is_json_object(F.col("line"))).select(
         "store_id", "ingested_at", F.from_json("line", CUSTOMER).alias("c")).filter(F.col("c.id").isNotNull())
     c = F.col("c")
     return _conform(parsed.select(

@@ -49,9 +49,9 @@ def current_subscriptions(records: DataFrame, customers: DataFrame) -> DataFrame
         F.try_element_at(intervals, F.col("every_period")).alias("frequency_interval"),
         F.col("every").alias("frequency_count"), "currency_code",
         naive_utc(F.col("created")).alias("created_at"), naive_utc(F.col("updated")).alias("updated_at"))
-    # A legacy id is unique per store among current customers.
-    links = customers.select("store_id", F.col("legacy_id").alias("customer_legacy_id"),
-                             F.col("gid").alias("customer_gid"))
+    # Should customers of a store share a legacy id, the first by gid is linked.
+    links = customers.groupBy("store_id", F.col("legacy_id").alias("customer_legacy_id")).agg(
+        F.min("gid").alias("customer_gid"))
     return typed.join(links, ["store_id", "customer_legacy_id"], "left").select(*SUBSCRIPTION_COLUMNS)
 
 

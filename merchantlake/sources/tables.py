@@ -9,16 +9,13 @@ plain scans; callers select and filter afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from merchantlake.operators.sizing import estimated_bytes, sized_broadcast
+from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.schemas import FEEDS
 from merchantlake.session import apply_runtime_conf
 
 
-# Tables estimated below this size are written by a single task.
-SMALL_TABLE_BYTES = 32 << 20
-
-
 def feed_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -34,33 +31,25 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", sort_within: list[str] | None = None) -> None:
+                mode: str = "overwrite", sort_within: list[str] | None = None, whole: bool = False) -> None:
     """Write a lake table as Parquet.
 
-    Partitioned writes use dynamic partition overwrite: an overwrite replaces
-    only the partitions present in ``df``, so a job that touched two stores
-    rewrites two store folders, not the table.
+    An overwrite replaces only the partitions present in ``df``, so a job that
+    touched two stores rewrites two store folders, not the table.  With
+    ``whole`` the rows are the whole table: partitions they leave empty go too.
 
-    Rows are range-partitioned on the partition and sort columns before the
-    write.  The range bounds come from a sample, so one very large partition
-    value (a dominant store) is split over many tasks, while each task still
-    holds a contiguous key range and writes few files.  A table whose
-    optimizer size estimate is small is written by one task instead.
+    Rows are gathered by their partition and sort columns before the write.
+    Adaptive execution splits what is too large for one task, such as a
+    dominant store, and joins what is small, whatever the table's size.
     """
-    out = df
     order = list(partition_by or []) + list(sort_within or [])
-    size = estimated_bytes(df)
-    if size is not None and size <= SMALL_TABLE_BYTES:
-        # Known to be small: one sorted file per partition value, no range sample.
-        out = out.coalesce(1)
-        if order:
-            out = out.sortWithinPartitions(*order)
-    elif order:
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    out = df
+    if order:
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by or order]).sortWithinPartitions(*order)
     writer = out.write.mode(mode)
     if partition_by:
         # Per write, so the session's own setting is left as the user set it.
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -101,8 +90,6 @@ def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str
     """
     import uuid
 
-    from pyspark.sql import functions as F
-
     partition_by = partition_by or ["store_id"]
     merged = rows
     if path_exists(spark, path):
