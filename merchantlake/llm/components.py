@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchantlake.llm.staging import staged
+from merchantlake.llm.staging import Keep, staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = staged) -> DataFrame:
     """``node, component`` for every node of ``edges(a, b)``; the component is its smallest node.
 
     Alternates two steps until only stars are left: every node links its larger
     neighbours, then its smaller ones, to the smallest node it knows.  Both
     keep the components and never add edges, and long chains halve each time.
-    Edges with a null end are ignored; no edges give no rows.
+    Edges with a null end are ignored; no edges give no rows.  ``keep`` stores
+    the edges between steps.
     """
-    edges = staged(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "edges")
+    edges = keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                 .distinct(), "edges")
     while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = _to_smallest(large.where("a <> b"))
         linked = small.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             small.select("a", F.col("low").alias("b")))
-        edges = staged(linked.where("a <> b").distinct(), "edges")
+        edges = keep(linked.where("a <> b").distinct(), "edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

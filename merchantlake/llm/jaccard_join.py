@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from merchantlake.llm.components import connected_components
 from merchantlake.llm.count_tree import linked_sets
 from merchantlake.llm.shingles import SHINGLE_WORDS, mixed, shingle_sets
-from merchantlake.llm.staging import staged
+from merchantlake.llm.staging import Keep, scratch, staged
 
 SIMILARITY_PERCENT = 75
 # Each key joins this many minimum hashes; 40 keys of 3 miss a pair at 75 % with a chance of (1 - 0.75^3)^40.
@@ -126,21 +126,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, wo
     no shingles and link with nothing.  Rows without a doc_id get the component
     of equal texts, or null.  Repeated rows appear as often as they came.
     """
-    signed = staged(signatures(docs, words), "shingle-signatures")
+    with scratch(docs.sparkSession) as keep:
+        return staged(_grouped(docs, percent, words, keep), "near-duplicate-groups")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int, keep: Keep) -> DataFrame:
+    signed = keep(signatures(docs, words), "signatures")
     distinct = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    distinct = staged(distinct, "shingle-sets")
+    distinct = keep(distinct, "distinct")
     keyed = distinct.select("node", "n_shingles", F.posexplode("keys").alias("number", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("count")).where("count > 1").select("key")
-    members = staged(keyed.join(shared, "key"), "shingle-groups")
-    sets = staged(_sets_of(docs, members.select("node").distinct(), words), "shingles-compared")
+    members = keep(keyed.join(shared, "key"), "members")
+    sets = keep(_sets_of(docs, members.select("node").distinct(), words), "sets")
 
     first = members.where(F.col("number") < FIRST_KEYS).withColumn("component", F.col("node"))
-    edges = staged(_links(first, sets, percent), "links")
-    found = connected_components(edges)
+    edges = keep(_links(first, sets, percent), "links")
+    found = connected_components(edges, keep)
     rest = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = _links(rest, sets, percent)
-    components = connected_components(edges.unionByName(more))
+    components = connected_components(edges.unionByName(more), keep)
 
     named = distinct.join(components, "node", "left").select(
         "set_digest", F.coalesce("component", "node").alias("component_id"))

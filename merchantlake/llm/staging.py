@@ -1,10 +1,21 @@
-"""Write an intermediate result to the shared state folder and read it back."""
+"""Write intermediate results to the shared state folder and read them back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from merchantlake.session import new_run_dir
+from merchantlake.sources.tables import remove_staging
+
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -13,6 +24,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files instead of repeating the work, and a lost
     executor costs only the tasks it was running.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_run_dir(df.sparkSession, name))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like :func:`staged` whose files go when the block ends."""
+    root, count = new_run_dir(spark, "scratch"), 0
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        nonlocal count
+        count += 1
+        return _written(df, f"{root}/{count}-{name}")
+
+    try:
+        yield keep
+    finally:
+        remove_staging(spark, root)
