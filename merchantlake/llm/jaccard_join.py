@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from merchantlake.llm.components import connected_components
 from merchantlake.llm.count_tree import linked_sets
 from merchantlake.llm.shingles import SHINGLE_WORDS, mixed, shingle_sets
-from merchantlake.llm.staging import Keep, scratch, staged
+from merchantlake.llm.staging import Keep, in_small_batches, scratch, staged
 
 SIMILARITY_PERCENT = 75
 # Each key joins this many minimum hashes; 40 keys of 3 miss a pair at 75 % with a chance of (1 - 0.75^3)^40.
@@ -64,7 +64,7 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                                 "set_digest": [blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                                 "keys": [group_keys(s) for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(sign, SIGNATURE_SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(sign, SIGNATURE_SCHEMA)
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchantlake.llm.staging import in_small_batches
+
 # Training uses at most this many labelled rows, chosen by a hash of doc_id.
 MAX_TRAINING_ROWS = 20_000
 TRIGRAM_BITS = 16
@@ -114,7 +116,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageMod
     At most ``max_rows`` rows take part; rows without a text or lang are left
     out.  Only one count per language and trigram reaches the driver.
     """
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    usable = in_small_batches(labelled).where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlake.llm.labelled_pages import PAGES
+from merchantlake.llm.staging import in_small_batches
 
 # Elements whose content is no text of the page.
 _HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|svg|object"
@@ -164,4 +165,4 @@ def extract_main_text(pages: DataFrame, tree=None) -> DataFrame:
             yield pd.Series([main_text(page, tree) for page in html], dtype=object)
 
     others = [c for c in pages.columns if c not in ("html", "text")]
-    return pages.select(*others, extracted("html").alias("text"))
+    return in_small_batches(pages).select(*others, extracted("html").alias("text"))

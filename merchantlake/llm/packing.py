@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from merchantlake.llm.staging import staged
+from merchantlake.llm.staging import in_small_batches, staged
 
 MAX_TOKENS = 4096
 # Pieces of one length that are ranked together in one task.
 RANKED_TOGETHER = 20_000
 # Distinct words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 450_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long"
 PLACE_SCHEMA = "length long, first_rank long, packs long, first_sequence long, offset long"
@@ -103,7 +103,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 2, max_
             out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
 
 
 def plan_packs(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[tuple[int, int, int, int, int]]:

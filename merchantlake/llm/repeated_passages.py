@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, word_hashes
+from merchantlake.llm.staging import in_small_batches
 
 # A removed stretch has at least this many words in whole units.
 MIN_WORDS = 25
@@ -92,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     start to end becomes empty.  A column of ``docs`` named ``removed`` gives way.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
-    ranked = docs.select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
+    ranked = in_small_batches(docs).select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
     found = ranked.select("_rank", "text").mapInPandas(_unit_rows, "digest long, _rank long, unit int")
     first = found.groupBy("digest").agg(F.min(F.struct("_rank", "unit")).alias("first"), F.count("*").alias("count"))
     later = found.join(first.where("count > 1").select("digest", "first"), "digest").where(

@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from merchantlake.session import new_run_dir
 from merchantlake.sources.tables import remove_staging
 
+# Rows that a Python worker holds at once; texts may be long.
+BATCH_ROWS = 1_000
+
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after making its session hand rows to Python workers a few at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,9 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from merchantlake.llm.staging import in_small_batches
+
 # How texts are split before byte pairs are merged; goes with the rank files of byte-level vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_CACHED_PARTS = 600_000
+_CACHED_PARTS = 400_000
 RULES = ("first", "largest")
 
 
@@ -108,5 +110,5 @@ def tokens_by_section(docs: DataFrame, rank_file: bytes, rule: str = "first") ->
                     "start": np.concatenate([np.cumsum(c) - c for c in lengths]),
                     "length": np.concatenate(lengths), "tokens": np.concatenate(tokens)})
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         count, "doc_id long, section int, start long, length long, tokens long")

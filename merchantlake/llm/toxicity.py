@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchantlake.llm.staging import in_small_batches
+
 # Terms that name groups of people; each may stand for any other.
 IDENTITY_TERMS = ("african", "american", "arab", "asian", "atheist", "bisexual", "black", "blind", "buddhist",
                   "catholic", "chinese", "christian", "deaf", "disabled", "elderly", "european", "female", "gay",
@@ -32,7 +34,7 @@ MIN_TEXTS = 5
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 def features(word: str) -> list[str]:
@@ -81,7 +83,7 @@ class ToxicityModel:
                 sums = [sum(weights[k] for k in sorted(featurizer(words_of(text)))) for text in texts]
                 yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float) + bias, -30, 30))))
 
-        return docs.withColumn(column, scored("text"))
+        return in_small_batches(docs).withColumn(column, scored("text"))
 
 
 def _chosen_features(sample: DataFrame) -> list[str]:
@@ -113,7 +115,7 @@ def train(labelled: DataFrame, swap_penalty: float = 5.0, identity_terms: tuple[
     features reach the driver.  Without rows of both kinds the model gives
     every text the share of toxic ones.
     """
-    usable = labelled.where("toxic IN (0, 1) AND text IS NOT NULL").select(
+    usable = in_small_batches(labelled).where("toxic IN (0, 1) AND text IS NOT NULL").select(
         "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "toxic").persist()
