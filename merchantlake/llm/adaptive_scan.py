@@ -25,7 +25,7 @@ TARGET_RECALL = 0.98
 COLUMN_BLOCK = 16
 # Larger keeps more candidates: allowed standard deviations of a partial distance.
 CAUTION = 2.5
-ROWS_AT_ONCE = 2_048
+ROWS_AT_ONCE = 1_024
 
 
 @dataclass
@@ -106,7 +106,10 @@ def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
             slack = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < width else 1 + 1e-9
             alive &= partial * (width / seen) <= (reach * slack + 1e-9)[:, None]
         q, r = np.nonzero(alive)
-        exact = np.einsum("ij,ij->i", queries[q], vectors[start + r])
+        if len(q) > 0.02 * alive.size:  # picking the pairs' vectors would take far more memory
+            exact = (queries @ vectors[some].T)[q, r]
+        else:
+            exact = np.einsum("ij,ij->i", queries[q], vectors[start + r])
         for number in np.unique(q):
             own = slice(*np.searchsorted(q, [number, number + 1]))
             score = np.concatenate([best_score[number], exact[own]])
