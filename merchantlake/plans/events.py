@@ -51,6 +51,7 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 ]])
 
 INGEST_COLUMNS = ["event_id", "store_id", "topic", "delivery_id", "received_at", "accepted", "reason"]
+REJECT_COLUMNS = ["event_id", "store_id", "topic", "received_at", "reason"]
 DEDUPE_COLUMNS = ["event_id", "store_id", "delivery_id", "topic", "received_at"]
 ORDER_VERSION_COLUMNS = ["store_id", "gid", "financial_status", "total_price", "processed_at", "updated_at",
                          "received_at", "event_id"]
@@ -82,6 +83,13 @@ def first_deliveries(accepted: DataFrame) -> DataFrame:
     return ranked.unionByName(accepted.filter(F.col("delivery_id").isNull()))
 
 
+def superseded_deliveries(new: DataFrame, recent: DataFrame) -> DataFrame:
+    """Event ids of both frames that are not the first delivery of their key over the two."""
+    keys = ["store_id", "delivery_id"]
+    both = new.filter(F.col("delivery_id").isNotNull()).unionByName(recent.join(new.select(*keys), keys, "left_semi"))
+    return both.select("event_id").join(first_deliveries(both).select("event_id"), "event_id", "left_anti")
+
+
 def parse_payload(events: DataFrame) -> DataFrame:
     """Add ``is_object`` (payload is a JSON object) and the parsed payload ``p``."""
     return events.withColumn("is_object", is_json_object(F.col("payload"))) \
@@ -117,6 +125,12 @@ def outcomes(classified: DataFrame, kept: DataFrame) -> DataFrame:
                           error.alias("error"))
 
 
+def payload_rejects(kept: DataFrame) -> DataFrame:
+    """Kept deliveries of supported topics whose payload cannot be applied, with the reason."""
+    failed = kept.filter(F.col("topic").isin(SUPPORTED_TOPICS)).withColumn("reason", _failure())
+    return failed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
 def order_gid(p: Column) -> Column:
     return F.coalesce(p["admin_graphql_api_id"], F.concat(F.lit("gid://shop/Order/"), p["id"]))
 
@@ -161,6 +175,13 @@ def fulfillment_candidates(kept: DataFrame) -> DataFrame:
         F.coalesce(f["updated_at"].try_cast("timestamp"), created).alias("updated_at"), "received_at", "event_id")
 
 
+def fulfillment_rejects(kept: DataFrame) -> DataFrame:
+    """One row per fulfillment element without a status."""
+    usable = kept.filter(F.col("topic").isin(ORDER_TOPICS) & F.col("is_object"))
+    elements = usable.withColumn("f", F.explode(F.col("p.fulfillments"))).filter(F.col("f.status").isNull())
+    return elements.withColumn("reason", F.lit("fulfillment without status")).select(*REJECT_COLUMNS)
+
+
 FULFILLMENT_COLUMNS = ["store_id", "gid", "order_gid", "location_id", "status", "shipment_status",
                        "tracking_number", "created_at", "updated_at"]
 
