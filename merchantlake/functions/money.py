@@ -10,8 +10,8 @@ from merchantlake.schemas import MONEY
 
 def money_text(text: Column, default_zero: bool = True) -> Column:
     """Decimal text to ``decimal(19,4)``: null or empty gives 0 (or null), bad text gives null."""
-    value = F.nullif(text, F.lit("")).try_cast(MONEY)
-    return F.coalesce(value, F.lit(0).cast(MONEY)) if default_zero else value
+    filled = F.nullif(text, F.lit(""))
+    return (F.coalesce(filled, F.lit("0")) if default_zero else filled).try_cast(MONEY)
 
 
 def zero_if_null(col: Column) -> Column:

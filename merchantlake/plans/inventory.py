@@ -92,6 +92,18 @@ def low_stock_ranked(spark: SparkSession, base: str, threshold: int = 10, per_st
                     "location_name", "sku", "available"))
 
 
+def filter_levels(spark: SparkSession, base: str, store_ids=None, location_gid: str | None = None,
+                  sku: str | None = None) -> DataFrame:
+    """Current levels of some stores, a location or a sku; parts left as None are not applied."""
+    levels = current_levels(read_feed(spark, base, "stock_pulls"), read_feed(spark, base, "location_nodes"))
+    if store_ids is not None:
+        levels = levels.filter(F.col("store_id").isin(list(store_ids)))
+    for name, value in (("location_gid", location_gid), ("sku", sku)):
+        if value is not None:
+            levels = levels.filter(F.col(name) == value)
+    return levels
+
+
 def check_inventory(spark: SparkSession, base: str, sku: str | None = None) -> DataFrame:
     """All current levels of one sku across stores and locations.
 

@@ -20,14 +20,15 @@ from merchantlake.sources.tables import read_feed
 
 def filter_orders(spark: SparkSession, base: str, store_ids=(1, 2, 3), since=D.HALF_YEAR_SINCE,
                   until=D.HALF_YEAR_UNTIL, financial_status="paid", fulfillment_statuses=("fulfilled", "unfulfilled"),
-                  min_total=100) -> DataFrame:
+                  min_total=100, customer_gid=None, email=None, tag=None, sku=None) -> DataFrame:
     """Current orders matching every part of an order spec; a null value fails its part.
 
-    Parts left as None are not applied.
+    Parts left as None are not applied.  ``email`` is the order's own, and
+    ``sku`` that of any of its lines.
     """
-    orders = current_orders_at(spark, base,
-                            ["store_id", "gid", "name", "financial_status", "fulfillment_status", "total_price",
-                             "processed_at"])
+    shown = ["store_id", "gid", "name", "financial_status", "fulfillment_status", "total_price", "processed_at"]
+    exact = {name: value for name, value in (("customer_gid", customer_gid), ("email", email)) if value is not None}
+    orders = current_orders_at(spark, base, [*shown, *exact, *(["tags"] if tag is not None else [])])
     cond = F.lit(True)
     if store_ids is not None:
         cond = cond & F.col("store_id").isin(list(store_ids))
@@ -41,7 +42,15 @@ def filter_orders(spark: SparkSession, base: str, store_ids=(1, 2, 3), since=D.H
         cond = cond & F.col("fulfillment_status").isin(list(fulfillment_statuses))
     if min_total is not None:
         cond = cond & (F.col("total_price") >= F.lit(min_total))
-    return orders.filter(F.coalesce(cond, F.lit(False)))
+    for name, value in exact.items():
+        cond = cond & (F.col(name) == value)
+    if tag is not None:
+        cond = cond & F.array_contains("tags", tag)
+    found = orders.filter(F.coalesce(cond, F.lit(False))).select(*shown)
+    if sku is None:
+        return found
+    lines = line_facts_at(spark, base).filter(F.col("sku") == sku).select("store_id", F.col("order_gid").alias("gid"))
+    return found.join(lines, ["store_id", "gid"], "left_semi").select(*shown)
 
 
 def orders_with_tag(spark: SparkSession, base: str, tag: str = "vip") -> DataFrame:
@@ -137,8 +146,9 @@ def order_refunds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_products(spark: SparkSession, base: str, status: str | None = "active", title_contains: str | None = "linen",
-                    tag: str | None = "gift") -> DataFrame:
-    """Current products by status, case-insensitive literal title substring and exact tag."""
+                    tag: str | None = "gift", store_ids=None, handle: str | None = None, vendor: str | None = None,
+                    product_type: str | None = None) -> DataFrame:
+    """Current products by status, case-insensitive literal title substring, exact tag and exact other parts."""
     products = current_products(read_feed(spark, base, "catalog_lines"))
     cond = F.lit(True)
     if status is not None:
@@ -147,6 +157,11 @@ def filter_products(spark: SparkSession, base: str, status: str | None = "active
         cond = cond & F.lower(F.col("title")).contains(title_contains.lower())
     if tag is not None:
         cond = cond & F.array_contains("tags", tag)
+    if store_ids is not None:
+        cond = cond & F.col("store_id").isin(list(store_ids))
+    for name, value in (("handle", handle), ("vendor", vendor), ("product_type", product_type)):
+        if value is not None:
+            cond = cond & (F.col(name) == value)
     return products.filter(F.coalesce(cond, F.lit(False))).select("store_id", "gid", "title", "vendor", "tags")
 
 

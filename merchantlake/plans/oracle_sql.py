@@ -143,7 +143,7 @@ cur_variants AS (
                 THEN TRY_CAST(split_part(c.id, '/', -1) AS BIGINT) END AS legacy_id,
            coalesce(c.j->>'title', '') AS title, c.j->>'sku' AS sku, c.j->>'barcode' AS barcode,
            TRY_CAST(c.j->>'position' AS INTEGER) AS position,
-           coalesce(TRY_CAST(nullif(c.j->>'price', '') AS DECIMAL(19,4)), 0) AS price,
+           TRY_CAST(coalesce(nullif(c.j->>'price', ''), '0') AS DECIMAL(19,4)) AS price,
            TRY_CAST(nullif(c.j->>'compareAtPrice', '') AS DECIMAL(19,4)) AS compare_at_price,
            c.j->'inventoryItem'->>'id' AS inventory_item_gid,
            row_number() OVER (PARTITION BY c.store_id, c.id ORDER BY c.line_no DESC, c.export_id DESC) AS rn

@@ -324,12 +324,13 @@ FROM t WHERE date >= DATE '2026-01-01'
 def channel_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Orders and paid revenue per store, UTC month and sales channel (canonical source name).
 
+    Amounts of different currencies stay apart.
     Orders without a source name are reported under a null channel.
     """
-    orders = current_orders_at(spark, base, ["store_id", "source_name", "financial_status", "total_price",
-                                             "processed_at"])
+    orders = current_orders_at(spark, base, ["store_id", "source_name", "currency_code", "financial_status",
+                                             "total_price", "processed_at"])
     return (orders.groupBy("store_id", F.trunc("processed_at", "month").alias("month"),
-                           F.col("source_name").alias("channel"))
+                           F.col("source_name").alias("channel"), "currency_code")
             .agg(F.count(F.lit(1)).alias("orders"),
                  sum_money(F.when(_is_paid(), F.col("total_price"))).alias("paid_revenue")))
 
@@ -337,7 +338,8 @@ def channel_revenue(spark: SparkSession, base: str) -> DataFrame:
 # Orders and paid revenue per store, month and channel, restated in SQL.
 CHANNEL_REVENUE_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}
-SELECT store_id, CAST(date_trunc('month', processed_at) AS DATE) AS month, source_name AS channel, count(*) AS orders,
+SELECT store_id, CAST(date_trunc('month', processed_at) AS DATE) AS month, source_name AS channel,
+       currency_code, count(*) AS orders,
        coalesce(sum(total_price) FILTER (WHERE financial_status = 'paid'), 0)::DECIMAL(19,4) AS paid_revenue
-FROM cur_orders GROUP BY 1, 2, 3
+FROM cur_orders GROUP BY 1, 2, 3, 4
 """

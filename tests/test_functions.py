@@ -46,7 +46,7 @@ def test_money_and_rounding(spark):
     assert _one(spark, money_text, "") == Decimal("0.0000")
     assert _one(spark, lambda c: money_text(c, default_zero=False), "") is None
     assert _one(spark, money_text, "12.3456") == Decimal("12.3456")
-    assert _one(spark, money_text, "abc") == Decimal("0.0000")
+    assert _one(spark, money_text, "abc") is None
     row = spark.createDataFrame([(1, 3), (4, 1000), (1, 8), (0, 0)], "a long, b long").select(
         ratio(count_decimal(F.col("a")), count_decimal(F.col("b")), 4, RATE).alias("r")).collect()
     assert [r["r"] for r in row] == [Decimal("0.3333"), Decimal("0.0040"), Decimal("0.1250"), None]

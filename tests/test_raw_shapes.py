@@ -39,16 +39,17 @@ def test_inventory_and_location_pages(spark):
 
 
 def test_refund_responses(spark):
-    response = {"order": {"id": "gid://shop/Order/5", "refunds": [
-        {"id": "gid://shop/Refund/1", "legacyResourceId": "1", "createdAt": "2026-05-01T10:00:00-04:00",
-         "totalRefundedSet": {"shopMoney": {"amount": "12.50", "currencyCode": "CAD"}}},
-        {"id": "gid://shop/Refund/2", "createdAt": "2026-05-02T10:00:00Z", "totalRefundedSet": None}]}}
+    # Made up for the test: a refund just before midnight in its own zone, and one without a numeric id.
+    response = {"order": {"id": "gid://shop/Order/77", "refunds": [
+        {"id": "gid://shop/Refund/31", "createdAt": "2026-08-09T00:00:00Z", "totalRefundedSet": None},
+        {"id": "gid://shop/Refund/30", "legacyResourceId": "30", "createdAt": "2026-08-08T23:45:00+09:00",
+         "totalRefundedSet": {"shopMoney": {"amount": "0.075", "currencyCode": "JPY"}}}]}}
     feed = refund_feed_from_responses(_pages(spark, [response], col="response"))
     got = {r["gid"]: r for r in current_refunds(feed).collect()}
-    assert set(got) == {"gid://shop/Refund/1"}
-    r = got["gid://shop/Refund/1"]
+    assert set(got) == {"gid://shop/Refund/30"}
+    r = got["gid://shop/Refund/30"]
     assert (str(r["amount"]), r["currency_code"], r["order_gid"], r["created_at"]) == (
-        "12.5000", "CAD", "gid://shop/Order/5", dt.datetime(2026, 5, 1, 14, 0))
+        "0.0750", "JPY", "gid://shop/Order/77", dt.datetime(2026, 8, 8, 14, 45))
 
 
 def test_customer_export_lines(spark):

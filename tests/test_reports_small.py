@@ -67,14 +67,14 @@ def test_latest_version_wins_not_last_arrival(spark, tmp_path):
 
 def test_line_rules(spark, tmp_path):
     base = write_feeds(spark, str(tmp_path), {"order_feed": [order(1, 1, lines=[
-        line(quantity=None, discount=0, allocations=[98.97]),
-        line(quantity=0, discount=5, allocations=[10, 2.5, None]),
-        line(quantity=2, discount=7.5, allocations=None, variant=None, product=None, title=None),
+        line(quantity=6, discount=None, allocations=[0.25, 0.25, 0.25]),
+        line(quantity=None, discount=3, allocations=[]),
+        line(quantity=0, discount=1.1, allocations=[None, 0.9], variant=None, title=None),
     ])]})
     got = rows(orders.sync_order_lines(spark, base), "line_position", "quantity", "total_discount", "variant_id",
                "title", "requires_shipping")
-    assert got == [(1, 1, Decimal("98.9700"), 11, "Item", True), (2, 0, Decimal("17.5000"), 11, "Item", True),
-                   (3, 2, Decimal("7.5000"), None, "", True)]
+    assert got == [(1, 6, Decimal("0.7500"), 11, "Item", True), (2, 1, Decimal("3.0000"), 11, "Item", True),
+                   (3, 0, Decimal("2.0000"), None, "", True)]
 
 
 def test_source_name_and_status_mapping(spark, tmp_path):
@@ -86,42 +86,67 @@ def test_source_name_and_status_mapping(spark, tmp_path):
     assert got == [(1, "paid", "partial", "WEB"), (2, None, None, None), (3, None, "unfulfilled", None)]
 
 
-def test_kpi_rounding_and_nulls(spark, tmp_path):
-    def report(day, sessions):
-        return {"report_id": f"r-{day}", "store_id": 1, "pulled_at": ts("2026-03-01T00:00:00"),
-                "columns": ["day", "sessions", "orders"], "cells": [[day, sessions, "9"]]}
+def test_kpi_counts_current_orders_on_days_with_sessions(spark, tmp_path):
+    cells = [["2026-02-27", "16", "0"], ["2026-02-28", None, "0"], ["2026-03-02", "7", "0"], ["2026-07-01", "5", "0"]]
     base = write_feeds(spark, str(tmp_path), {
-        "session_reports": [report("2026-01-05", "1000"), report("2026-01-06", "3"), report("2026-01-07", "0"),
-                            report("2026-01-08", "500")],
-        "order_feed": [order(1, 1, "paid", 100, "2026-01-05T01:00:00", lines=[line(1)]),
-                       order(1, 2, "paid", 50, "2026-01-05T02:00:00", lines=[line(1)]),
-                       order(1, 3, "paid", 200, "2026-01-05T03:00:00", lines=[line(3)]),
-                       order(1, 4, "paid", 150, "2026-01-05T04:00:00", lines=[line(2)]),
-                       order(1, 5, "pending", 10, "2026-01-06T04:00:00"),
-                       order(1, 6, "paid", 100, "2026-01-07T04:00:00")]})
-    got = {r["date"].isoformat(): r for r in kpi.kpi_daily(spark, base).collect()}
-    d5 = got["2026-01-05"]
-    assert (d5["orders"], d5["units"], d5["revenue"], d5["conversion_rate"], d5["aov"]) == (
-        4, 7, Decimal("500.0000"), Decimal("0.0040"), Decimal("125.0000"))
-    assert got["2026-01-06"]["conversion_rate"] == Decimal("0.3333")
-    assert got["2026-01-06"]["aov"] == Decimal("0.0000")
-    assert got["2026-01-07"]["conversion_rate"] is None
-    assert got["2026-01-08"]["orders"] == 0 and got["2026-01-08"]["aov"] is None
-
-
-def test_low_stock_is_strict_and_skips_null(spark, tmp_path):
-    loc = {"store_id": 1, "gid": "gid://shop/Location/1", "legacy_id": 1, "name": "Main",
-           "pulled_at": ts("2026-01-01T00:00:00")}
-
-    def pull(item, available):
-        return {"store_id": 1, "pulled_at": ts("2026-01-02T00:00:00"), "item_gid": f"gid://shop/InventoryItem/{item}",
-                "item_legacy_id": item, "sku": f"S{item}", "tracked": True, "location_gid": "gid://shop/Location/1",
-                "quantities": [{"name": "available", "quantity": available}]}
-    base = write_feeds(spark, str(tmp_path), {"location_nodes": [loc], "stock_pulls": [
-        pull(1, 2), pull(2, 15), pull(3, 0), pull(4, None), pull(5, 4), pull(6, 10)]})
-    got = rows(inventory.low_stock_ranked(spark, base), "rank", "item_gid", "available", "location_name")
-    assert got == [(1, "gid://shop/InventoryItem/3", 0, "Main"), (2, "gid://shop/InventoryItem/1", 2, "Main"),
-                   (3, "gid://shop/InventoryItem/5", 4, "Main")]
+        "session_reports": [{"report_id": "r", "store_id": 4, "pulled_at": ts("2026-07-02T00:00:00"),
+                             "columns": ["day", "sessions", "orders"], "cells": cells}],
+        "order_feed": [
+            # The first order was paid, then refunded: it counts, without revenue or units.
+            order(4, 1, "paid", 80, "2026-02-27T23:59:59", updated="2026-02-28T01:00:00", lines=[line(9)]),
+            order(4, 1, "refunded", 80, "2026-02-27T23:59:59", updated="2026-03-05T00:00:00", lines=[line(9)]),
+            order(4, 2, "paid", 10.01, "2026-02-27T00:00:00", lines=[line(2), line(0)]),
+            order(4, 3, "paid", 0, "2026-02-27T05:00:00"),
+            order(4, 4, "paid", 31, "2026-02-28T00:00:00", lines=[line(1)]),
+            order(4, 5, "paid", 12, "2026-03-01T12:00:00")]})
+    got = rows(kpi.kpi_daily(spark, base), "date", "sessions", "orders", "units", "revenue", "conversion_rate", "aov")
+    assert [(d.isoformat(), *rest) for d, *rest in got] == [
+        ("2026-02-27", 16, 3, 2, money(10.01), money(0.1875), money(3.3367)),
+        ("2026-02-28", None, 1, 1, money(31), None, money(31)),
+        ("2026-03-02", 7, 0, 0, money(0), money(0), None)]
+
+
+def _stock(store, item, location, available, day=2):
+    return {"store_id": store, "pulled_at": ts(f"2026-04-0{day}T00:00:00"), "item_gid": f"gid://shop/InventoryItem/{item}",
+            "item_legacy_id": item, "sku": f"S{item}", "tracked": True,
+            "location_gid": f"gid://shop/Location/{location}", "quantities": [{"name": "available", "quantity": available}]}
+
+
+def _stock_feeds(spark, root, pulls):
+    places = [{"store_id": store, "gid": f"gid://shop/Location/{n}", "legacy_id": n, "name": f"Depot {store}-{n}",
+               "pulled_at": ts("2026-04-01T00:00:00")} for store in (1, 2) for n in (1, 2)]
+    return write_feeds(spark, root, {"location_nodes": places, "stock_pulls": pulls})
+
+
+def test_low_stock_ranks_the_latest_levels_of_each_store(spark, tmp_path):
+    base = _stock_feeds(spark, str(tmp_path), [
+        _stock(1, 7, 1, -3, day=1), _stock(1, 7, 1, 9, day=3),  # restocked since
+        _stock(1, 8, 2, -1), _stock(1, 8, 1, -1),  # a tie goes by location
+        _stock(1, 6, 1, 10), _stock(1, 5, 1, None), _stock(1, 4, 3, 0),  # at the threshold, unknown, unknown location
+        _stock(2, 7, 2, 8)])
+    got = rows(inventory.low_stock_ranked(spark, base), "store_id", "rank", "sku", "available", "location_name")
+    assert got == [(1, 1, "S8", -1, "Depot 1-1"), (1, 2, "S8", -1, "Depot 1-2"), (1, 3, "S7", 9, "Depot 1-1"),
+                   (2, 1, "S7", 8, "Depot 2-2")]
+
+
+def test_levels_by_store_location_and_sku(spark, tmp_path):
+    base = _stock_feeds(spark, str(tmp_path), [_stock(1, 1, 1, 5), _stock(1, 2, 2, 6), _stock(2, 1, 1, 7)])
+    assert rows(inventory.filter_levels(spark, base, store_ids=[1]), "available") == [(5,), (6,)]
+    assert rows(inventory.filter_levels(spark, base, location_gid="gid://shop/Location/1", sku="S1"), "available") == [
+        (5,), (7,)]
+
+
+def test_order_spec_by_customer_email_tag_and_sku(spark, tmp_path):
+    base = write_feeds(spark, str(tmp_path), {"order_feed": [
+        order(1, 1, customer_gid="c1", email="a@x.test", tags=["gift"], lines=[line(sku="K"), line(sku="K")]),
+        order(1, 2, customer_gid="c1", email="b@x.test", lines=[line(sku="L")]),
+        order(1, 3, email=None, lines=[line(sku="K")])]})
+
+    def found(**parts):
+        out = lookups.filter_orders(spark, base, fulfillment_statuses=None, **parts)
+        return [r["name"] for r in out.orderBy("name").collect()]
+    assert found(customer_gid="c1") == ["#1", "#2"] and found(sku="K") == ["#1", "#3"]
+    assert found(customer_gid="c1", sku="L", email="b@x.test") == ["#2"] and found(tag="gift") == ["#1"]
 
 
 def test_keyset_pages_do_not_overlap(spark, tmp_path):
