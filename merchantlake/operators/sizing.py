@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound for an explicitly broadcast dimension (stores, locations).
-DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+# Upper bound for an explicitly broadcast dimension (stores, locations), in compressed
+# files; rows in memory take several times more.
+DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
