@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, word_hashes
-from merchantlake.llm.staging import in_small_batches
+from merchantlake.llm.staging import in_small_batches, staged
 
 # A removed stretch has at least this many words in whole units.
 MIN_WORDS = 25
@@ -25,7 +25,8 @@ MIN_WORDS = 25
 UNIT_WORDS, LONGEST_UNIT = 6, 48
 
 SPANS = "array<struct<start: long, length: long>>"
-_LAST = (1 << 63) - 1
+# Texts without a doc_id rank from here on, in an order by their hash.
+_UNNAMED = 1 << 62
 # Letters and digits make words, and so do all bytes of other scripts' letters.
 _NO_WORD = SPACES | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -88,15 +89,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Adds ``removed``: start and length, in characters of the original text, of
     each stretch cut out.  Null and empty texts stay as they are.  Rows without
-    a doc_id rank last.  Rows equal in doc_id and text are one document, so
+    a doc_id rank last, each text as a document of its own.  Rows equal in doc_id and text are one document, so
     each keeps what the document keeps.  A text that repeats earlier text from
     start to end becomes empty.  A column of ``docs`` named ``removed`` gives way.
     """
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+    unnamed = F.lit(_UNNAMED) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    rank = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     ranked = in_small_batches(docs).select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
     found = ranked.select("_rank", "text").mapInPandas(_unit_rows, "digest long, _rank long, unit int")
     first = found.groupBy("digest").agg(F.min(F.struct("_rank", "unit")).alias("first"), F.count("*").alias("count"))
-    later = found.join(first.where("count > 1").select("digest", "first"), "digest").where(
+    # Stored, so that both sides of the join are plain shuffles: Spark then splits a digest that very many texts have.
+    first = staged(first.where("count > 1").select("digest", "first"), "repeated-units")
+    later = found.join(first, "digest").where(
         F.struct("_rank", "unit") > F.col("first"))
     marks = later.groupBy("_rank").agg(F.collect_set(F.struct("unit", "digest")).alias("_repeated"))
 

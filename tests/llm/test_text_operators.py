@@ -58,6 +58,16 @@ def test_a_repeated_passage_stays_only_where_it_came_first(spark):
     assert kept == found[7]["text"]
 
 
+def test_texts_without_an_id_lose_passages_to_each_other_and_to_named_ones(spark):
+    passage, other = prose(11, 80), prose(12, 80)
+    texts = [prose(k, 30) + "\n" + (passage if k % 2 else other) for k in range(20, 26)]
+    docs = [(3, prose(3, 20) + "\n" + passage)] + [(None, text) for text in texts]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    kept = [r["text"] for r in rows]
+    assert sum(passage in text for text in kept) == 1 and sum(other in text for text in kept) == 1
+    assert next(r["text"] for r in rows if r["doc_id"] == 3) == docs[0][1]
+
+
 def test_sections_add_up_to_the_tokens_of_the_whole_text(spark):
     ranks = token_counts.read_ranks()
     spans = token_counts.TokenSpans(ranks)
