@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlake.functions.ids import gid_numeric_id
@@ -19,6 +19,8 @@ from merchantlake.plans.refunds import current_refunds
 from merchantlake.schemas import MONEY
 from merchantlake.sources.tables import read_feed, write_table
 
+# Orders on one page of the export.
+PAGE_ORDERS = 200
 EXPORT_COLUMNS = ["store_id", "order_gid", "order_name", "processed_at", "financial_status", "currency_code",
                   "total_price", "customer_email", "ship_city", "ship_country_code", "line_position", "sku",
                   "product_id", "quantity", "price", "total_discount", "line_extended"]
@@ -60,6 +62,31 @@ def order_line_export(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, u
         (li["price"] * quantity - discount).cast(MONEY).alias("line_extended"))
 
 
+def order_export_pages(spark: SparkSession, base: str, since=D.HALF_YEAR_SINCE, until=D.HALF_YEAR_UNTIL,
+                       page_orders: int = PAGE_ORDERS) -> DataFrame:
+    """Pages of whole orders of the line export, newest first, with the key that continues after each.
+
+    Orders are numbered within their hour and hours by the orders after them,
+    so only the short list of hours is ever ordered as a whole.
+    """
+    processed = order_fields()["processed_at"][0]()
+    orders = order_versions_at(spark, base, ["legacy_id", "line_items", "processed_at", "created_at"]).select(
+        F.struct(processed.alias("processed_at"), "legacy_id", "store_id", "gid").alias("key"),
+        F.greatest(F.coalesce(F.size("line_items"), F.lit(0)), F.lit(1)).alias("rows"),
+        F.date_trunc("hour", processed).alias("hour")).where(in_window(F.col("key.processed_at"), since, until))
+    everything = Window.partitionBy()
+    hours = orders.groupBy("hour").agg(F.count("*").alias("in_hour"))
+    hours = hours.select("hour", F.sum("in_hour").over(everything).alias("all_orders"), (F.sum("in_hour").over(
+        everything.orderBy(F.desc("hour"))) - F.col("in_hour")).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("key")))
+    pages = orders.join(hours, "hour").withColumn("page", F.ceil(place / page_orders)).groupBy("page").agg(
+        F.count("*").alias("orders_in_page"), F.sum("rows").alias("rows_in_page"), F.min("key").alias("key"),
+        F.max("all_orders").alias("all_orders"))
+    more = F.col("page") * page_orders < F.col("all_orders")
+    return pages.select("page", "orders_in_page", "rows_in_page", *(
+        F.when(more, F.col(f"key.{c}")).alias(f"next_{c}") for c in ["processed_at", "legacy_id", "store_id", "gid"]))
+
+
 def write_order_line_export(spark: SparkSession, base: str, out_dir: str, **window) -> None:
     """Write the export as Parquet files partitioned by store."""
     write_table(order_line_export(spark, base, **window), out_dir, partition_by=["store_id"],
@@ -185,3 +212,18 @@ FROM win o
 LEFT JOIN cur_lines l ON l.store_id = o.store_id AND l.order_gid = o.gid
 LEFT JOIN cur_customers c ON c.store_id = o.store_id AND c.gid = o.customer_gid
 """
+
+# Pages of the order line export, restated in SQL.
+ORDER_EXPORT_PAGES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+r AS (SELECT *, row_number() OVER (ORDER BY processed_at DESC, legacy_id DESC, store_id DESC, gid DESC) AS n,
+             count(*) OVER () AS total
+      FROM cur_orders
+      WHERE processed_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND processed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+p AS (SELECT (n - 1) // 200 + 1 AS page, count(*) AS orders_in_page,
+             sum(greatest(coalesce(len(line_items), 0), 1))::BIGINT AS rows_in_page, max(n) AS last, any_value(total) AS total
+      FROM r GROUP BY 1)
+SELECT page, orders_in_page, rows_in_page, r.processed_at AS next_processed_at, r.legacy_id AS next_legacy_id,
+       r.store_id AS next_store_id, r.gid AS next_gid
+FROM p LEFT JOIN r ON r.n = p.last AND p.last < p.total
+"""

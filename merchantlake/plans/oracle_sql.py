@@ -14,6 +14,8 @@ def _filled(schema, heavy=()) -> str:
 
 
 _HEAVY_ORDER = ("line_items", "shipping_address", "tags", "note")
+# Number of non-null light columns of an order version.
+ORDER_LIGHT_FILLED = _filled(ORDER_FEED, _HEAVY_ORDER)
 
 
 FINANCIAL_DOMAIN = "('pending','authorized','partially_paid','paid','partially_refunded','refunded','voided','expired')"

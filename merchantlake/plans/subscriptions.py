@@ -24,7 +24,8 @@ def naive_utc(text: F.Column) -> F.Column:
     return F.when(text.rlike(NAIVE_TS), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
-def _latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest pull of every subscription, as delivered."""
     return latest_by_key(records, ["store_id", "public_id"], [F.col("pulled_at").desc(), F.col("updated").desc()])
 
 
@@ -36,7 +37,7 @@ def subscription_rejects(records: DataFrame) -> DataFrame:
 
 def current_subscriptions(records: DataFrame, customers: DataFrame) -> DataFrame:
     """One contract per (store_id, public_id) with mapped status, interval and customer link."""
-    latest = _latest_records(records)
+    latest = latest_records(records)
     intervals = F.create_map(*[F.lit(x) for x in chain.from_iterable(INTERVAL_CODES.items())])
     status = (F.when(F.coalesce(F.col("cancelled"), F.lit("")) != "", F.lit("cancelled"))
               .when(F.col("live") == F.lit(False), F.lit("paused")).otherwise(F.lit("active")))

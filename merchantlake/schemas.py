@@ -70,6 +70,10 @@ CUSTOMER_FEED = _struct(("store_id", _L), ("gid", _S), ("legacy_id", _L), ("emai
 REFUND_FEED = _struct(("store_id", _L), ("gid", _S), ("legacy_id", _L), ("order_gid", _S), ("note", _S),
                       ("amount", MONEY), ("currency_code", _S), ("created_at", _TS), ("pulled_at", _TS))
 
+REFUND_LINES = _struct(("store_id", _L), ("gid", _S), ("legacy_id", _L), ("refund_gid", _S), ("line_gid", _S),
+                       ("variant_gid", _S), ("product_gid", _S), ("quantity", _I), ("subtotal", MONEY),
+                       ("restock_type", _S), ("pulled_at", _TS))
+
 HOOK_EVENTS = _struct(("event_id", _L), ("store_id", _L), ("topic", _S), ("delivery_id", _S),
                       ("received_at", _TS), ("hmac_valid", _B), ("payload", _S), ("payload_size", _I),
                       ("status", _S), ("processed_at", _TS), ("error", _S))
@@ -96,6 +100,7 @@ FEEDS = {
     "order_feed": ORDER_FEED,
     "customer_feed": CUSTOMER_FEED,
     "refund_feed": REFUND_FEED,
+    "refund_lines": REFUND_LINES,
     "hook_events": HOOK_EVENTS,
     "subscription_records": SUBSCRIPTION_RECORDS,
     "audit_calls": AUDIT_CALLS,
