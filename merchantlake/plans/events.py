@@ -19,7 +19,8 @@ from merchantlake.functions.status import financial_status
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.plans.customers import current_customers
-from merchantlake.plans.orders import HEAVY_ORDER_COLUMNS, order_versions
+from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, EVENTS_CTE
+from merchantlake.plans.orders import HEAVY_ORDER_COLUMNS, current_orders_at, order_versions
 from merchantlake.schemas import FINANCIAL_STATUSES, LINE_ITEM, MONEY, ORDER_FEED, ORDER_TOPICS, UNINSTALL_TOPIC
 from merchantlake.sources.tables import read_feed
 
@@ -232,6 +233,23 @@ def store_deactivation(spark: SparkSession, base: str) -> DataFrame:
         .otherwise(F.col("active")).alias("active"), "deactivated_at")
 
 
+def store_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """When each store was first and last heard from, and whether data came after it uninstalled.
+
+    A store is heard from through its orders, its customers and its accepted
+    events other than the uninstall itself.
+    """
+    events = classified_log(spark, base).filter(F.col("accepted") & (F.col("topic") != UNINSTALL_TOPIC))
+    signs = events.select("store_id", F.col("received_at").alias("at"))
+    for feed in ("order_feed", "customer_feed"):
+        signs = signs.unionByName(read_feed(spark, base, feed).select("store_id", F.col("ingested_at").alias("at")))
+    seen = signs.groupBy("store_id").agg(F.min("at").alias("first_seen_at"), F.max("at").alias("last_seen_at"))
+    late = F.coalesce(F.col("last_seen_at") > F.col("deactivated_at"), F.lit(False))
+    return store_deactivation(spark, base).join(seen, "store_id", "left").select(
+        "store_id", "store_key", "active", "first_seen_at", "last_seen_at", "deactivated_at",
+        late.alias("seen_after_uninstall"))
+
+
 APPLIED_ORDER_COLUMNS = ["store_id", "gid", "financial_status", "total_price", "processed_at", "updated_at", "source"]
 
 
@@ -275,6 +293,28 @@ def event_order_apply_batch(spark: SparkSession, base: str) -> DataFrame:
     return apply_order_events(read_feed(spark, base, "order_feed"), order_versions_from_events(kept_log(spark, base)))
 
 
+def order_channel_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Orders on which events and the bulk feed disagree in presence, status or total."""
+    key = ["store_id", "gid"]
+    events = newest_versions(tag_event_versions(order_versions_from_events(kept_log(spark, base)))).select(
+        *key, F.struct("financial_status", "total_price", "updated_at").alias("e"))
+    bulk = current_orders_at(spark, base, [*key, "financial_status", "total_price", "updated_at"]).select(
+        *key, F.struct("financial_status", "total_price", "updated_at").alias("b"))
+    e, b = F.col("e"), F.col("b")
+    same = (e["financial_status"].eqNullSafe(b["financial_status"]) & e["total_price"].eqNullSafe(b["total_price"])
+            & e.isNotNull() & b.isNotNull())
+    issue = F.when(e.isNull(), F.lit("no_event")).when(b.isNull(), F.lit("no_bulk")).otherwise(F.lit("differs"))
+    # A side without a time counts as the older one.
+    newer = (F.when(e.isNull(), F.lit("bulk")).when(b.isNull(), F.lit("event"))
+             .when(e["updated_at"].eqNullSafe(b["updated_at"]), F.lit("same"))
+             .when(b["updated_at"].isNull() | (e["updated_at"] > b["updated_at"]), F.lit("event"))
+             .otherwise(F.lit("bulk")))
+    return events.join(bulk, key, "full").filter(~same).select(
+        *key, issue.alias("issue"), newer.alias("newer"), b["financial_status"].alias("bulk_status"),
+        e["financial_status"].alias("event_status"), b["total_price"].alias("bulk_total"),
+        e["total_price"].alias("event_total"))
+
+
 APPLIED_CUSTOMER_COLUMNS = ["store_id", "gid", "email", "accepts_marketing", "orders_count", "updated_at", "source"]
 
 
@@ -314,6 +354,35 @@ FROM shops s LEFT JOIN u USING (store_id)
 """
 
 
+# Signs of life of every store, restated in SQL.
+STORE_LIFECYCLE_SQL = """
+WITH u AS (SELECT store_id, min(received_at) AS deactivated_at FROM hook_events
+           WHERE hmac_valid AND topic = 'app/uninstalled' GROUP BY 1),
+signs AS (SELECT store_id, ingested_at AS seen_at FROM order_feed UNION ALL SELECT store_id, ingested_at FROM customer_feed
+          UNION ALL SELECT store_id, received_at FROM hook_events WHERE hmac_valid AND topic <> 'app/uninstalled'),
+seen AS (SELECT store_id, min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at FROM signs GROUP BY 1)
+SELECT s.store_id, s.store_key, CASE WHEN u.deactivated_at IS NOT NULL THEN false ELSE s.active END AS active,
+       first_seen_at, last_seen_at, deactivated_at,
+       coalesce(last_seen_at > deactivated_at, false) AS seen_after_uninstall
+FROM shops s LEFT JOIN u USING (store_id) LEFT JOIN seen USING (store_id)
+"""
+
+# Orders on which events and the bulk feed disagree, restated in SQL.
+ORDER_CHANNEL_DIFF_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {EVENTS_CTE},
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_id, gid ORDER BY updated_at DESC NULLS LAST,
+                                                 received_at DESC, event_id DESC) AS rn FROM ev_orders) WHERE rn = 1)
+SELECT store_id, gid,
+       CASE WHEN e.rn IS NULL THEN 'no_event' WHEN b.updated_at IS NULL THEN 'no_bulk' ELSE 'differs' END AS issue,
+       CASE WHEN e.rn IS NULL THEN 'bulk' WHEN b.updated_at IS NULL THEN 'event' WHEN e.updated_at = b.updated_at THEN 'same'
+            WHEN e.updated_at > b.updated_at THEN 'event' ELSE 'bulk' END AS newer,
+       b.financial_status AS bulk_status, e.financial_status AS event_status, b.total_price AS bulk_total,
+       e.total_price AS event_total
+FROM e FULL JOIN cur_orders b USING (store_id, gid)
+WHERE e.rn IS NULL OR b.updated_at IS NULL OR e.financial_status IS DISTINCT FROM b.financial_status
+   OR e.total_price IS DISTINCT FROM b.total_price
+"""
+
 # Event fulfillment statuses (lower-case) in the raw text the bulk feed uses.
 EVENT_FULFILLMENT_TO_RAW = {"fulfilled": "FULFILLED", "partial": "PARTIALLY_FULFILLED", "restocked": "RESTOCKED",
                             "unfulfilled": "UNFULFILLED"}
@@ -340,7 +409,7 @@ def order_rows_from_events(kept: DataFrame) -> DataFrame:
             li["sku"].alias("sku"), li["vendor"].alias("vendor"), li["quantity"].try_cast("int").alias("quantity"),
             F.concat(F.lit("gid://shop/ProductVariant/"), li["variant_id"]).alias("variant_gid"),
             F.concat(F.lit("gid://shop/Product/"), li["product_id"]).alias("product_gid"),
-            money_text(li["price"], default_zero=False).alias("price"),
+            money_text(li["price"]).alias("price"),
             money_text(li["total_discount"], default_zero=False).alias("total_discount"),
             F.transform(li["discount_allocations"], lambda a: money_text(a["amount"], default_zero=False))
             .alias("discount_allocations"),
@@ -377,11 +446,12 @@ def merged_order_versions(order_feed: DataFrame, event_rows: DataFrame) -> DataF
     The same precedence as the event apply: greatest updated_at; ties prefer
     the event, then the later arrival, then the greater event id.  The result
     has the bulk feed's columns, so the order, line and address typing of the
-    order sync applies unchanged.
+    order sync applies unchanged, and ``source``: ``event`` or ``bulk``.
     """
     bulk = order_versions(order_feed).select("*", F.lit(None).cast("bigint").alias("event_id"),
                                              F.lit(False).alias("from_event"))
     events = event_rows.withColumn("from_event", F.lit(True))
     both = bulk.unionByName(events).withColumn("arrived_at", F.col("ingested_at"))
     chosen = latest_by_key(both, ["store_id", "gid"], version_precedence(), heavy=HEAVY_ORDER_COLUMNS)
-    return chosen.select(*order_feed.columns)
+    return chosen.select(*order_feed.columns,
+                         F.when(F.col("from_event"), F.lit("event")).otherwise(F.lit("bulk")).alias("source"))

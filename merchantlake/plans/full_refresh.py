@@ -16,7 +16,7 @@ from merchantlake.functions.status import financial_status
 from merchantlake.plans import defaults as D
 from merchantlake.plans.catalog import catalog_rejects, current_products, current_variants
 from merchantlake.plans.customers import current_customers
-from merchantlake.plans.events import store_deactivation
+from merchantlake.plans.events import store_lifecycle
 from merchantlake.plans.inventory import current_levels, current_locations, inventory_items, unknown_location_pulls
 from merchantlake.plans.kpi import kpi_rows
 from merchantlake.plans.orders import (ORDER_COLUMNS, addresses_of_versions, lines_of_versions, order_units,
@@ -46,8 +46,8 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
         return read_table(spark, f"{lake}/{name}", df.schema)
 
     # An uninstalled store stays inactive, whatever the shop feed says.
-    uninstalls = store_deactivation(spark, base).select("store_id", "active", "deactivated_at")
-    shops = save("stores", feed("shops").drop("active").join(uninstalls, "store_id"))
+    lifecycle = store_lifecycle(spark, base).drop("store_key")
+    shops = save("stores", feed("shops").drop("active").join(lifecycle, "store_id"))
     save("locations", current_locations(feed("location_nodes")))
     save("products", current_products(feed("catalog_lines")))
     save("variants", current_variants(feed("catalog_lines")))

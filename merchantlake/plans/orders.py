@@ -147,11 +147,15 @@ def line_quantity(qty: Column) -> Column:
     return F.coalesce(qty, F.lit(1))
 
 
-def lines_of_versions(versions: DataFrame, columns: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:
-    """Flatten ``line_items`` of chosen versions into typed line rows (1-based position)."""
+def lines_of_versions(versions: DataFrame, columns: Sequence[str] = tuple(LINE_COLUMNS),
+                      carried: Sequence[str] = ()) -> DataFrame:
+    """Flatten ``line_items`` of chosen versions into typed line rows (1-based position).
+
+    Columns named in ``carried`` come along from the version as they are.
+    """
     exploded = versions.select(
         "store_id", F.col("gid").alias("order_gid"),
-        F.coalesce(F.col("processed_at"), F.col("created_at")).alias("processed_at"),
+        F.coalesce(F.col("processed_at"), F.col("created_at")).alias("processed_at"), *carried,
         F.posexplode("line_items").alias("pos", "li"))
     li = F.col("li")
     exprs = {
@@ -173,7 +177,7 @@ def lines_of_versions(versions: DataFrame, columns: Sequence[str] = tuple(LINE_C
         "taxable": F.coalesce(li["taxable"], F.lit(True)),
         "processed_at": F.col("processed_at"),
     }
-    return exploded.select(*[exprs[c].alias(c) for c in columns])
+    return exploded.select(*[exprs[c].alias(c) for c in columns], *carried)
 
 
 def current_lines(feed: DataFrame, columns: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:
