@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document's tokens in the training sequences."""
+    """Every document's token ids and their place in the training sequences."""
     return packing.packed_documents(docs, packing.read_tokenizer())
 
 

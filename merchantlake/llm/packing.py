@@ -134,27 +134,28 @@ def plan_packs(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> list[
     return runs
 
 
-def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS, number: str | None = None) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` needs a ``length`` from 1 to ``max_tokens``; all other columns
     are carried along and break ties between pieces of one length, so equal
-    rows may swap places but none is lost.  The input is read twice and should
-    be a stored table.  No pieces give no sequences.
+    rows may swap places but none is lost.  The column ``number``, if named,
+    only tells otherwise equal pieces apart.  The input is read twice and
+    should be a stored table.  No pieces give no sequences.
     """
     spark = pieces.sparkSession
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # max_tokens rows at most
     runs = plan_packs(histogram, max_tokens)
     groups = spark.createDataFrame([(n, -(-c // RANKED_TOGETHER)) for n, c in histogram.items()],
                                    "length long, _groups long")
-    order = [c for c in pieces.columns if c != "length"]
+    order = [c for c in pieces.columns if c not in ("length", number)]
     grouped = pieces.join(F.broadcast(groups), "length").withColumn(
         "_group", F.pmod(F.xxhash64(*order), F.col("_groups"))).drop("_groups")
     sizes = grouped.groupBy("length", "_group").count()
     before = sizes.select("length", "_group", (F.sum("count").over(
         Window.partitionBy("length").orderBy("_group")) - F.col("count")).alias("_before"))
     ranked = grouped.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_group").orderBy(*order)) - 1).join(before, ["length", "_group"])
+        Window.partitionBy("length", "_group").orderBy(*order, *([number] if number else []))) - 1).join(before, ["length", "_group"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
     places = spark.createDataFrame(runs, PLACE_SCHEMA)
     inside = (F.col("_rank") >= F.col("first_rank")) & (F.col("_rank") < F.col("first_rank") + F.col("packs"))
@@ -164,7 +165,15 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 2, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Place of every piece of every document, with a checksum of its ids instead of the ids themselves."""
-    pieces = tokenized_pieces(docs, tokenizer_json, end_id, max_tokens)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(staged(checked, "token-pieces"), max_tokens)
+    """Every piece of every document with its ``ids`` and its place in the training sequences.
+
+    Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
+    The ids of a sequence are those of its pieces in the order of ``offset``.
+    """
+    pieces = tokenized_pieces(docs, tokenizer_json, end_id, max_tokens).withColumn(
+        "_checksum", F.crc32("ids")).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = staged(pieces, "token-pieces")
+    # Ranked without the ids, which are only moved once, to their places.
+    places = pack(pieces.select("doc_id", "start", "length", "_checksum", "doc_tokens", "_piece"), max_tokens, "_piece")
+    return places.join(pieces.select("_piece", "ids"), "_piece").select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")

@@ -52,8 +52,10 @@ def section_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Place of every document's tokens in training sequences."""
-    return packing.packed_documents(_table(spark, base, "documents"), packing.read_tokenizer())
+    """Place of every document's tokens in training sequences, with a checksum of the ids."""
+    packed = packing.packed_documents(_table(spark, base, "documents"), packing.read_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

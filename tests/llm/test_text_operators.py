@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from merchantlake.llm import language_mixture, main_text, mixing, packing, repeated_passages, token_counts, toxicity
+from merchantlake.llm import (language_mixture, main_text, mixing, packing, repeated_passages, reports, token_counts,
+                              toxicity)
 
 DOCS = "doc_id long, text string"
 ODD = [(1, None), (2, ""), (None, "a b"), (3, "word " * 9000), (4, "Same. text"), (4, "Same. text")]
@@ -30,15 +31,24 @@ def test_tokens_are_packed_once_each_without_gaps(spark):
         ids = plain.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids + [2]
         piece = ids[row["start"]:row["start"] + row["length"]]
         assert row["doc_tokens"] == len(ids) and len(piece) == row["length"]
-        assert zlib.crc32(np.array(piece, dtype="<u4").tobytes()) == row["ids_crc32"]
+        assert np.frombuffer(row["ids"], dtype="<u4").tolist() == piece
     ends = {}
     for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert row["offset"] == ends.get(row["sequence_id"], 0)
         ends[row["sequence_id"]] = row["offset"] + row["length"]
     assert max(ends.values()) <= 4096 and sum(ends.values()) > 0.9 * 4096 * (len(ends) - 1)
+    assert len(rows) == sum(-(-len(plain.encode(text or "", add_special_tokens=False).ids + [2]) // 4096) for _, text in docs)
     assert packing.packed_documents(spark.createDataFrame([], DOCS), definition).count() == 0
 
 
+def test_packed_report_has_checksums_of_the_packed_ids(spark, tmp_path):
+    docs = spark.createDataFrame(ODD, DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packing.packed_documents(docs, packing.read_tokenizer()).collect()
+    reported = reports.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(zlib.crc32(r["ids"]) for r in packed) == sorted(r["ids_crc32"] for r in reported)
+
+
 def test_a_repeated_passage_stays_only_where_it_came_first(spark):
     passage = prose(1, 80)
     docs = [(5, prose(5, 30) + " " + passage + " " + prose(6, 30)), (7, prose(7, 50) + "\n" + passage.upper()),
