@@ -1,15 +1,16 @@
-"""Remove passages that repeat earlier text, by hashing normalised units of lines.
-
-Lines are cut into units of a few words at places that depend only on the words
-there, so that a passage is recognised wherever it stands in a line.  The
-digests of all units are grouped over the whole corpus; the first occurrence,
-in doc_id order, stays.  Later ones go when they follow each other for a number
-of words: a short phrase that happens to recur is left alone.
+"""Remove passages that repeat earlier text, wherever they begin and end.
+
+A passage repeats when some earlier text has the same words for a minimum
+length; a short phrase that happens to recur is left alone.  Comparing every
+stretch of that length would take many times the text itself.  So each stretch
+names one shorter run of words in it, chosen by the words alone: equal
+stretches name equal runs.  Only stretches whose run occurs again are compared
+over the whole corpus.  The first occurrence, in doc_id order, stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,69 +20,78 @@ from pyspark.sql import functions as F
 from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, word_hashes
 from merchantlake.llm.staging import in_small_batches, staged
 
-# A removed stretch has at least this many words in whole units.
+# A repeated passage has at least this many words.
 MIN_WORDS = 25
-# A unit ends at one pair of words in this many, at every line break, and when it gets too long.
-UNIT_WORDS, LONGEST_UNIT = 6, 48
 
 SPANS = "array<struct<start: long, length: long>>"
 # Texts without a doc_id rank from here on, in an order by their hash.
 _UNNAMED = 1 << 62
+_LOWER = (1 << 32) - 1
 # Letters and digits make words, and so do all bytes of other scripts' letters.
 _NO_WORD = SPACES | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def units(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of words and digest of the units of UTF-8 text, whatever its case and punctuation."""
-    letters = np.frombuffer(data, dtype=np.uint8)
-    starts, hashes = word_hashes(letters, _NO_WORD)
-    if not len(starts):
-        return starts, starts, np.empty(0, dtype=np.int64)
-    line = np.cumsum(letters == 10)[starts]
-    anchor = mixed(hashes[1:] + hashes[:-1] * np.uint64(3)) % np.uint64(UNIT_WORDS) == 0
-    ends = np.concatenate((anchor | (line[1:] != line[:-1]), [True]))
-    first = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
-    since = np.arange(len(starts)) - np.repeat(first, np.diff(np.concatenate((first, [len(starts)]))))
-    first = np.flatnonzero(since % LONGEST_UNIT == 0)
-    words = np.diff(np.concatenate((first, [len(starts)])))
-    place = np.arange(len(starts)) - np.repeat(first, words)
-    digests = np.add.reduceat(mixed(hashes + mixed(place.astype(np.uint64) + np.uint64(1))), first)
-    return starts[first], words, digests.astype(np.int64)
-
-
-def repeated_spans(data: bytes, repeated: dict[int, int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Start and end, in bytes, of the stretches to remove; ``repeated`` maps unit numbers to digests seen earlier."""
-    starts, words, digests = units(data)
-    marked = np.zeros(len(starts) + 2, dtype=np.int8)
-    for number, digest in repeated.items():
-        if number < len(starts) and digests[number] == digest:
-            marked[number + 1] = 1
-    turns = np.flatnonzero(np.diff(marked))
+def _run_digests(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Digest of every run of ``words`` words."""
+    count = max(0, len(hashes) - words + 1)
+    digests = np.zeros(count, dtype=np.uint64)
+    for place, factor in enumerate(mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)):
+        digests += hashes[place:place + count] * factor
+    return mixed(digests)
+
+
+def _named_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every stretch of ``min_words`` words, the place and digest of the run that it names: the smallest in it."""
+    size = (min_words + 1) // 2
+    runs = _run_digests(hashes, size)
+    count = max(0, len(hashes) - min_words + 1)
+    least, place = runs[:count].copy(), np.arange(count)
+    for step in range(1, min_words - size + 1):
+        smaller = np.flatnonzero(runs[step:step + count] < least)
+        least[smaller] = runs[smaller + step]
+        place[smaller] = smaller + step
+    return place, least.view(np.int64)
+
+
+def repeated_spans(data: bytes, marks: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Start and end, in bytes, of the parts to remove.
+
+    A mark holds the number of a stretch's first word in its lower half and the
+    upper half of the stretch's digest in its own; marks of other texts are ignored.
+    """
+    starts, hashes = word_hashes(np.frombuffer(data, dtype=np.uint8), _NO_WORD)
+    digests = _run_digests(hashes, min_words).view(np.int64)
+    first = marks & _LOWER
+    own = first < len(digests)
+    first = first[own][digests[first[own]] >> 32 == marks[own] >> 32]
+    turns = np.bincount(first, minlength=len(starts) + 1) - np.bincount(first + min_words, minlength=len(starts) + 1)
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(turns) > 0)).astype(np.int8)))
     ends = np.concatenate((starts, [len(data)]))
-    return [(int(ends[a]), int(ends[b])) for a, b in zip(turns[::2], turns[1::2]) if words[a:b].sum() >= min_words]
+    return [(int(ends[a]), int(ends[b])) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def rows(ranks: list[int], texts: list[bytes]) -> pd.DataFrame:
-        starts, _, digests = units(b"\n".join(texts))
+def _in_chunks(batches: Iterator[pd.DataFrame], rows: Callable[..., pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``rows`` of many texts at once: of their ranks, other columns, and each word's hash, text and number there."""
+    def chunk(some: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
+        starts, hashes = word_hashes(np.frombuffer(b"\n".join(texts), dtype=np.uint8), _NO_WORD)
         begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
         text = np.searchsorted(begins, starts, side="right") - 1
-        number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
-        return pd.DataFrame({"digest": digests, "_rank": np.array(ranks, dtype=np.int64)[text],
-                             "unit": number.astype(np.int32)})
+        return rows(some, hashes, text, np.arange(len(starts)) - np.searchsorted(starts, begins)[text])
 
     for batch in batches:
-        ranks, texts, size = [], [], 0
-        for rank, text in zip(batch["_rank"].tolist(), batch["text"]):
-            if text:
-                ranks.append(rank)
-                texts.append(text.encode("utf-8", "surrogatepass"))
-                size += len(texts[-1])
-            if size >= CHUNK_BYTES:
-                yield rows(ranks, texts)
-                ranks, texts, size = [], [], 0
-        if texts:
-            yield rows(ranks, texts)
+        batch = batch[batch["text"].map(bool)]
+        texts, size = [], 0
+        for number, text in enumerate(batch["text"], 1):
+            texts.append(text.encode("utf-8", "surrogatepass"))
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES or number == len(batch):
+                yield chunk(batch.iloc[number - len(texts):number], texts)
+                texts, size = [], 0
+
+
+def _within_texts(text: np.ndarray, min_words: int) -> np.ndarray:
+    """Numbers of the stretches that lie in one text."""
+    return np.flatnonzero(text[:max(0, len(text) - min_words + 1)] == text[min_words - 1:])
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -96,13 +106,34 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     unnamed = F.lit(_UNNAMED) + F.shiftrightunsigned(F.xxhash64("text"), 2)
     rank = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     ranked = in_small_batches(docs).select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
-    found = ranked.select("_rank", "text").mapInPandas(_unit_rows, "digest long, _rank long, unit int")
-    first = found.groupBy("digest").agg(F.min(F.struct("_rank", "unit")).alias("first"), F.count("*").alias("count"))
-    # Stored, so that both sides of the join are plain shuffles: Spark then splits a digest that very many texts have.
-    first = staged(first.where("count > 1").select("digest", "first"), "repeated-units")
-    later = found.join(first, "digest").where(
-        F.struct("_rank", "unit") > F.col("first"))
-    marks = later.groupBy("_rank").agg(F.collect_set(F.struct("unit", "digest")).alias("_repeated"))
+    texts = ranked.select("_rank", "text")
+
+    def named(some: pd.DataFrame, hashes: np.ndarray, text: np.ndarray, number: np.ndarray) -> pd.DataFrame:
+        own = _within_texts(text, min_words)
+        place, run = (a[own] for a in _named_runs(hashes, min_words))
+        new = np.flatnonzero(np.diff(place, prepend=-1))
+        return pd.DataFrame({"run": run[new], "_rank": some["_rank"].to_numpy()[text[own[new]]]})
+
+    def compared(some: pd.DataFrame, hashes: np.ndarray, text: np.ndarray, number: np.ndarray) -> pd.DataFrame:
+        own = _within_texts(text, min_words)
+        own = own[np.isin(_named_runs(hashes, min_words)[1][own], np.concatenate(some["_runs"].to_list()))]
+        return pd.DataFrame({"digest": _run_digests(hashes, min_words).view(np.int64)[own],
+                             "_rank": some["_rank"].to_numpy()[text[own]], "word": number[own].astype(np.int32)})
+
+    # What repeats is stored before each join, so that both sides are plain shuffles: Spark then splits a digest that
+    # very many texts have.
+    runs = texts.mapInPandas(lambda batches: _in_chunks(batches, named), "run long, _rank long")
+    again = staged(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
+    asked = runs.join(again, "run").groupBy("_rank").agg(F.collect_set("run").alias("_runs"))
+    found = staged(texts.join(asked, "_rank").mapInPandas(
+        lambda batches: _in_chunks(batches, compared), "digest long, _rank long, word int"), "compared-stretches")
+    first = found.groupBy("digest").agg(F.min(F.struct("_rank", "word")).alias("first"), F.count("*").alias("count"))
+    first = staged(first.where("count > 1").select("digest", "first"), "repeated-stretches")
+    # Within a text, a stretch that overlaps its first occurrence is part of it.
+    later = found.join(first, "digest").where((F.col("_rank") > F.col("first._rank")) | (
+        (F.col("_rank") == F.col("first._rank")) & (F.col("word") >= F.col("first.word") + min_words)))
+    mark = F.shiftleft(F.shiftright("digest", 32), 32).bitwiseOR(F.col("word").cast("long"))
+    marks = later.groupBy("_rank").agg(F.collect_set(mark).alias("_repeated"))
 
     @F.pandas_udf(f"text string, removed {SPANS}")
     def cut(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
@@ -112,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
                 rows.append((None, None))
                 continue
             data, kept, removed, end, at = text.encode("utf-8", "surrogatepass"), [], [], 0, 0
-            for a, b in repeated_spans(data, {m["unit"]: m["digest"] for m in marked}, min_words):
+            for a, b in repeated_spans(data, np.asarray(marked), min_words):
                 kept.append(data[end:a].decode("utf-8", "surrogatepass"))
                 length = len(data[a:b].decode("utf-8", "surrogatepass"))
                 removed.append({"start": at + len(kept[-1]), "length": length})

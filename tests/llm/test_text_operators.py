@@ -78,6 +78,27 @@ def test_texts_without_an_id_lose_passages_to_each_other_and_to_named_ones(spark
     assert next(r["text"] for r in rows if r["doc_id"] == 3) == docs[0][1]
 
 
+def test_whole_passages_go_from_their_first_to_their_last_word(spark):
+    docs, left = [], {}
+    for k in range(300):
+        passage, own = prose(1000 + k, 25 + k % 30), [prose(5000 + 4 * k + part, 20) for part in range(4)]
+        docs += [(k, f"{own[0]} {passage} {own[1]}"), (1000 + k, f"{own[2]} {passage} {own[3]}")]
+        left[k], left[1000 + k] = docs[-2][1], f"{own[2]} {own[3]}"
+    short = prose(9000, 24)
+    docs += [(k, f"{prose(k, 20)} {short} {prose(k + 1, 20)}") for k in (3000, 3002)] + [(4000, "word " * 90)]
+    left |= {**dict(docs[-3:-1]), 4000: "word " * 25}
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == left
+
+
+def test_a_longer_passage_goes_though_its_middle_occurs_earlier_alone(spark):
+    middle, before, after = prose(1, 20), prose(2, 15), prose(3, 15)
+    docs = [(1, f"{prose(4, 30)} {middle} {prose(5, 30)}"), (2, f"{before} {middle} {after}"),
+            (3, f"{prose(6, 9)} {before} {middle} {after}")]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {**dict(docs), 3: prose(6, 9) + " "}
+
+
 def test_sections_add_up_to_the_tokens_of_the_whole_text(spark):
     ranks = token_counts.read_ranks()
     spans = token_counts.TokenSpans(ranks)
