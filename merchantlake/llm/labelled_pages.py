@@ -40,4 +40,9 @@ PAGES = (
     <p data-main>Open daily.</p><p data-main><a href="/map">Map</a></p></article>
     <nav><a href="/q">Questions</a><p>Pick a page from the list to learn more about the house</p></nav>
     <footer><p>Call us</p></footer></body></html>""",
+    # The whole page stands in a form and in a part that is named after its sidebar.
+    """<html><body><form action="/page"><div class="has-sidebar"><nav><a href="/">Home</a></nav>
+    <article><h1 data-main>Bees in the tower</h1><p data-main>The swarm moved in over the bells in May.</p>
+    <p data-main>The sexton wears a veil now, and visitors are asked to come up in small groups only.</p></article>
+    <div class="sidebar"><p>Guided tours start at the gate every full hour.</p></div></div></form></body></html>""",
 )

@@ -35,6 +35,8 @@ _BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|"
     r"popup|modal|newsletter|subscribe|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|header|masthead|"
     r"comments?|replies|respond|disqus|share|social|related|recommended|widget|toolbar|login|signup)(?:$|[\s_-])", re.I)
+# Readers' comments can be longer than the text they are about, and each may be an article.
+_COMMENTS = re.compile(r"(?:^|[\s\"'=_-])(?:comments?|replies|respond|disqus)(?:$|[\s\"'_-])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -54,12 +56,54 @@ def _beside(name: str, attributes: str, within_main: bool) -> bool:
     return any(_BESIDE.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(attributes))
 
 
+class _Part:
+    """An element marked as beside the main text, and what it holds."""
+
+    __slots__ = ("blocks", "end", "can_wrap", "comments", "holds")
+
+    def __init__(self, name: str, attributes: str, blocks: int):
+        self.blocks, self.end = blocks, None
+        self.can_wrap = name in ("form", "fieldset") or name not in _PARTS
+        self.comments = bool(_COMMENTS.search(attributes))
+        self.holds = {name}
+
+
+def _mark_beside(blocks: list[Block], parts: list[_Part]) -> None:
+    """Mark the blocks in ``parts``, except by parts that are wrapped around the main text.
+
+    A name such as "has-sidebar" or a form can enclose a whole page.  Such a
+    part holds the main element, an article and more words than stand free
+    outside, or most words of a page whose text is in no article.
+    """
+    marks = [0] * len(blocks)
+    for part in parts:
+        for number in range(part.blocks, part.end):
+            marks[number] += 1
+    plain = [max(0, b.words - b.link_words) for b in blocks]
+    free = sum(words for words, mark in zip(plain, marks) if not mark)
+    in_article = any(b.inside and not mark for b, mark in zip(blocks, marks))
+    for part in parts:  # outer ones first
+        if not part.can_wrap or (part.comments and not part.holds & {"main", "h1"}):
+            continue
+        own = sum(plain[part.blocks:part.end])
+        if "main" in part.holds or not in_article and (
+                own > free if "article" in part.holds else part.end - part.blocks > 1 and 2 * own > sum(plain)):
+            for number in range(part.blocks, part.end):
+                marks[number] -= 1
+                if not marks[number]:
+                    free += plain[number]
+                    in_article = in_article or blocks[number].inside
+    for block, mark in zip(blocks, marks):
+        block.beside = mark > 0
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order; white space inside a block is one space, and empty blocks are left out."""
     blocks: list[Block] = []
     parts: list[str] = []
     link_words, link_from, main = 0, None, False
-    open_parts: list[tuple[str, bool, bool]] = []  # element, beside the main text, inside an article
+    open_parts: list[tuple[str, _Part | None, bool]] = []  # element, its mark, inside an article
+    marked: list[_Part] = []
 
     def close() -> None:
         nonlocal parts, link_words, main
@@ -67,8 +111,7 @@ def text_blocks(page: str) -> list[Block]:
         if link_from is not None:
             link_words += len("".join(parts[link_from:]).split())
         if text:
-            _, beside, inside = open_parts[-1] if open_parts else ("", False, False)
-            blocks.append(Block(text, link_words, beside, inside, main))
+            blocks.append(Block(text, link_words, False, bool(open_parts) and open_parts[-1][2], main))
         parts, link_words, main = [], 0, False
 
     at = 0
@@ -92,13 +135,26 @@ def text_blocks(page: str) -> list[Block]:
             if closing:
                 for depth in range(len(open_parts) - 1, -1, -1):
                     if open_parts[depth][0] == name:
+                        for _, part, _ in open_parts[depth:]:
+                            if part:
+                                part.end = len(blocks)
                         del open_parts[depth:]
                         break
             elif name not in _EMPTY and name not in ("p", "li"):
-                _, beside, inside = open_parts[-1] if open_parts else ("", False, False)
-                open_parts.append((name, beside or _beside(name, attributes, inside), inside or name in _MAIN))
+                inside = bool(open_parts) and open_parts[-1][2]
+                if name in _MAIN or name == "h1":
+                    for _, part, _ in open_parts:
+                        if part:
+                            part.holds.add(name)
+                part = _Part(name, attributes, len(blocks)) if _beside(name, attributes, inside) else None
+                if part:
+                    marked.append(part)
+                open_parts.append((name, part, inside or name in _MAIN))
     parts.append(page[at:])
     close()
+    for part in marked:
+        part.end = len(blocks) if part.end is None else part.end
+    _mark_beside(blocks, marked)
     return blocks
 
 

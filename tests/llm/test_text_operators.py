@@ -150,6 +150,18 @@ def test_main_text(spark, page, text):
     assert main_text.extract_main_text(pages).first()["text"] == text
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="has-sidebar">', '<div id="no-sidebar">', '<form action="/">',
+                                     '<form><div class="with-header menu">', '<div class="comments-open">'])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_parts_around_the_whole_page_keep_its_text(wrapper, element):
+    lines = ["Title of it", *(prose(k, 30) for k in range(4))]
+    text = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    page = (f"<body>{wrapper}<nav><a href='/'>Home</a></nav><{element}>{text}</{element}><div class='sidebar'><article>"
+            f"<p>{prose(9, 20)}</p></article></div><div class='comments'><article><p>{prose(10, 40)}</p></article></div>")
+    found = main_text.main_text(page, main_text.train_tree()).split("\n")
+    assert found[-4:] == lines[1:] and set(found) <= set(lines)
+
+
 def test_mixture_reaches_the_weights_and_passes_shortages_to_siblings(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 10), ("b", "z", 1000)], "top string, low string, supply long")
     weights = {"top": {"a": 1.0, "b": 1.0}, "low": {"x": 1.0, "y": 1.0, "z": 1.0}}
