@@ -129,7 +129,9 @@ def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20)
     query's own vec_id is no result; equal scores rank by vec_id.  Rows without
     a vec_id, and vectors that are null, empty, zero or hold a null or
     non-finite component, take no part, nor do those of another width than
-    most.  With no rows left the result is empty.
+    most.  A vec_id takes one place at most: repeated rows count once, and
+    several vectors under one vec_id, of a query or a row, count with their best
+    score.  With no rows left the result is empty.
     """
     rows = whole_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
     widths = rows.groupBy(F.size("embedding").alias("width")).agg(
@@ -144,7 +146,7 @@ def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").collect()
     index = fit_index(np.array([r["embedding"] for r in sample], dtype=np.float64), float(np.sqrt(common["longest"])), k)
 
-    def search(ids, own, query_ids, some, least):
-        return scan(index, ids, own, query_ids, some, least, k)
+    def search(ids, own, query_ids, some, least, count):
+        return scan(index, ids, own, query_ids, some, least, count)
 
     return search_blocks(rows, asked, search, k, "double")

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 2_048
 
-# (row ids, row vectors, query ids, query vectors, least scores) -> positions of queries and rows, and scores
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# (row ids, row vectors, query ids, query vectors, least scores, k) -> positions of queries and rows, and scores
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int],
+                  tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -31,8 +32,11 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
 def search_blocks(vectors: DataFrame, queries: DataFrame, search: Search, k: int, score_type: str) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best rows of each query, ties to the smaller vec_id.
 
-    Only vectors with as many components as the query are compared.
+    Only vectors with as many components as the query are compared.  Each
+    vec_id takes one place at most: repeated rows count once, and of several
+    vectors under one vec_id, on either side, the best pair gives the score.
     """
+    queries = queries.select("vec_id", "embedding").distinct()
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn(
@@ -50,10 +54,16 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, search: Search, k: int
             if not len(own):
                 continue
             ids, query_ids = own["vec_id"].to_numpy(), asking["query_id"].to_numpy()
+            # So many rows have k different ids among them, whichever they are.
+            enough = 1 + int(np.sort(np.unique(ids, return_counts=True)[1])[::-1][:k - 1].sum())
             which, row, score = search(ids, np.stack(own["embedding"]).astype(np.float64), query_ids,
-                                       np.stack(asking["query"]).astype(np.float64), asking["least"].to_numpy(float))
+                                       np.stack(asking["query"]).astype(np.float64), asking["least"].to_numpy(float), enough)
             found.append(pd.DataFrame({"query_id": query_ids[which], "vec_id": ids[row], "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not found:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        # All vectors of a query and of a row's vec_id meet in one task.
+        best = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return best.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
     def searched(some: DataFrame) -> DataFrame:
         return sharded.groupBy("block", "shard").cogroup(some.groupBy("block", "shard")).applyInPandas(task, schema)

@@ -91,6 +91,8 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     Components count as ``floor(1024 * x)``.  A query's own vec_id is no
     result; equal scores rank by vec_id.  Rows without a vec_id, and vectors
     that are null, empty or hold a null or non-finite component, take no part.
+    A vec_id takes one place at most: repeated rows count once, and several
+    vectors under one vec_id, of a query or a row, count with their best score.
     Scores are exact as long as they fit 64 bits.  Fewer rows than ``k`` give
     fewer results, none give none.
     """
@@ -98,7 +100,4 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
         return whole_vectors(df).withColumn(
             "embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")))
 
-    def search(ids, rows, query_ids, asked, least):
-        return best_rows(ids, rows, query_ids, asked, least, k)
-
-    return search_blocks(scaled(vectors), scaled(queries), search, k, "long")
+    return search_blocks(scaled(vectors), scaled(queries), best_rows, k, "long")

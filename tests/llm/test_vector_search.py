@@ -40,3 +40,24 @@ def test_approximate_search_finds_nine_in_ten(spark):
     assert len(found) == 600 and hits >= 540
     assert adaptive_scan.approximate_neighbours(rows.limit(0), rows.limit(0)).count() == 0
     assert kd_search.exact_neighbours(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark, monkeypatch):
+    monkeypatch.setattr(blocked_search, "SHARD_ROWS", 300)
+    vectors = made_up(600)
+    once = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], SCHEMA)
+    thrice = once.unionAll(once).unionAll(once.where("vec_id < 50"))
+    for search in (kd_search.exact_neighbours, adaptive_scan.approximate_neighbours):
+        found, plain = (sorted(search(rows, rows.where("vec_id % 100 = 0"), 10).select("query_id", "rank", "vec_id").collect())
+                        for rows in (thrice, once))
+        assert len(plain) == 60
+        if search is kd_search.exact_neighbours:
+            assert found == plain
+        assert len(found) == len({(r["query_id"], r["vec_id"]) for r in found}) == 60
+
+
+def test_several_vectors_of_one_id_count_with_their_best_score(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 2.0]),
+                                  (4, [1.0, 0.0])], SCHEMA)
+    found = kd_search.exact_neighbours(rows, rows.where("vec_id = 1"), 2).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(2, 3 << 20), (3, 2 << 20)]
