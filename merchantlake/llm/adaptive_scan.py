@@ -9,13 +9,14 @@ distances by one more column that gives all rows the same length.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchantlake.llm.blocked_search import search_blocks, whole_vectors
+from merchantlake.llm.staging import staged
 
 # Rotation, centres and the number of lists to look into are fitted on at most this many rows.
 SAMPLE_ROWS = 10_000
@@ -146,7 +147,17 @@ def approximate_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").collect()
     index = fit_index(np.array([r["embedding"] for r in sample], dtype=np.float64), float(np.sqrt(common["longest"])), k)
 
-    def search(ids, own, query_ids, some, least, count):
-        return scan(index, ids, own, query_ids, some, least, count)
+    def searched(some: DataFrame, index: Index) -> DataFrame:
+        def search(ids, own, query_ids, queries, least, count):
+            return scan(index, ids, own, query_ids, queries, least, count)
 
-    return search_blocks(rows, asked, search, k, "double")
+        return search_blocks(rows, some, search, k, "double")
+
+    found = staged(searched(asked, index), "near-rows")
+    # The nearest lists of a query may hold fewer than k rows: then it looks into all.
+    full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = asked.join(full, "vec_id", "left_anti")
+    if short.isEmpty():
+        return found
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(
+        searched(short, replace(index, probes=len(index.centres))))

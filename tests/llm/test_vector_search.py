@@ -61,3 +61,10 @@ def test_several_vectors_of_one_id_count_with_their_best_score(spark):
                                   (4, [1.0, 0.0])], SCHEMA)
     found = kd_search.exact_neighbours(rows, rows.where("vec_id = 1"), 2).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in found] == [(2, 3 << 20), (3, 2 << 20)]
+
+
+def test_queries_whose_lists_hold_too_few_rows_look_into_all(spark, monkeypatch):
+    monkeypatch.setattr(adaptive_scan, "TARGET_RECALL", 0.1)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made_up(900))], SCHEMA)
+    found = adaptive_scan.approximate_neighbours(rows, rows.where("vec_id % 30 = 0"), 20).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, n) for q in range(0, 900, 30) for n in range(1, 21)]
