@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of sources below their weight again."""
-    return mixing.mix_to_weights(docs, reports.MIXING_LEVELS).drop("epoch")
+    return mixing.mix_to_weights(docs, reports.MIXING_LEVELS, reports.MIXING_WEIGHTS).drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

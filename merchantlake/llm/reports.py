@@ -9,6 +9,9 @@ from merchantlake.llm import (adaptive_scan, jaccard_join, kd_search, language_m
                               repeated_passages, token_counts, toxicity)
 
 MIXING_LEVELS = {"domain": mixing.DOMAIN, "lang": "lang", "source": "source"}
+# Short texts and rare languages get more than they can fill; what they leave goes to their siblings.
+MIXING_WEIGHTS = {"domain": {"long": 0.25, "medium": 0.55, "short": 0.2},
+                  "lang": {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}}
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -85,6 +88,6 @@ def exact_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Documents as often as a balanced mixture of domains, languages and sources takes them."""
-    mixed = mixing.mix_to_weights(_table(spark, base, "documents"), MIXING_LEVELS)
+    """Documents as often as the target mixture of domains, languages and sources takes them."""
+    mixed = mixing.mix_to_weights(_table(spark, base, "documents"), MIXING_LEVELS, MIXING_WEIGHTS)
     return mixed.select("doc_id", "lang", "source", "epoch")

@@ -174,3 +174,13 @@ def test_mixture_reaches_the_weights_and_passes_shortages_to_siblings(spark):
     assert {r["lang"]: r["count"] for r in taken} == {"en": 100, None: 100}
     assert mixing.mix_to_weights(docs, {"lang": "lang"}).select("doc_id").distinct().count() == 500
     assert mixing.mix_to_weights(docs.limit(0), {"lang": "lang"}).count() == 0
+
+
+def test_mixed_report_repeats_scarce_texts_fully_and_others_take_over(spark, tmp_path):
+    docs = [(k, "w " * (10 if k < 20 else 1000), "en" if k % 5 else "es", "a") for k in range(200)]
+    spark.createDataFrame(docs, DOCS + ", lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = reports.mixed_documents(spark, str(tmp_path)).collect()
+    times = {k: sum(r["doc_id"] == k for r in rows) for k in range(200)}
+    assert min(times.values()) >= 1 and {times[k] for k in range(20)} == {mixing.MAX_EPOCHS}
+    # Without what the short texts leave, the English ones would fill their part once.
+    assert sum(times[k] for k in range(20, 200) if k % 5) > 144
