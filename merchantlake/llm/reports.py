@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchantlake.llm import (adaptive_scan, jaccard_join, kd_search, language_mixture, main_text, mixing, packing,
-                              repeated_passages, token_counts, toxicity)
+                              repeated_passages, token_counts, token_files, toxicity)
+from merchantlake.session import new_run_dir
 
 MIXING_LEVELS = {"domain": mixing.DOMAIN, "lang": "lang", "source": "source"}
 # Short texts and rare languages get more than they can fill; what they leave goes to their siblings.
@@ -91,3 +92,10 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents as often as the target mixture of domains, languages and sources takes them."""
     mixed = mixing.mix_to_weights(_table(spark, base, "documents"), MIXING_LEVELS, MIXING_WEIGHTS)
     return mixed.select("doc_id", "lang", "source", "epoch")
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document's token ids lie in the files written for training, with their checksum."""
+    path = new_run_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, base, "documents"), path, packing.read_tokenizer())
+    return token_files.token_index(spark, path)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from merchantlake.session import new_run_dir
 from merchantlake.sources.tables import remove_staging
 
-# Rows that a Python worker holds at once; texts may be long.
+# What a Python worker gets at once: so many rows, or fewer when their texts are long.
 BATCH_ROWS = 1_000
+BATCH_BYTES = 16 << 20
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
@@ -19,6 +20,7 @@ Keep = Callable[[DataFrame, str], DataFrame]
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df``, after making its session hand rows to Python workers a few at a time."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 
