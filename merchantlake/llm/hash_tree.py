@@ -157,8 +157,8 @@ def build_manifest(leaves: DataFrame) -> DataFrame:
             F.col("name").alias("part"), F.lit(0).cast("long").alias("position"), "above"), "above")
         for floor in reversed(floors[1:]):
             above = keep(_descend(floor, above), "above")
-        ends = subroots.select("part", F.col("digest").alias("subroot")).crossJoin(
-            F.broadcast(root.select(F.col("digest").alias("root"))))  # one row
+        ends = subroots.select("part", F.col("digest").alias("subroot"), F.lit("").alias("_top")).join(
+            root.select(F.col("part").alias("_top"), F.col("digest").alias("root")), "_top").drop("_top")
         return staged(floors[0].join(above.withColumnRenamed("position", "chunk"), ["part", "chunk"]).join(
             ends, "part").select(F.when(F.col("part") != "-", F.substring("part", 2, 1 << 30)).alias("part"),
                                  "subroot", "root", "total", "nodes", "above"), "hash-tree")
