@@ -32,6 +32,20 @@ PLACE_SCHEMA = "length long, first_rank long, packs long, first_sequence long, o
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
+class _ByteSpelling(dict):
+    """The letters that a byte-level vocabulary writes for each character, found when first asked for."""
+
+    def __init__(self):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.byte_level.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordEncoder:
     """Encodes texts to the tokenizer's ids, remembering the ids of words.
 
@@ -41,24 +55,22 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        self.spelling = _ByteSpelling()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
         plain = _LATIN_WORD.fullmatch(part)
         if plain and not plain[2]:
             word = part.lower()
-            if not word.isascii():
-                word = self.byte_level.pre_tokenize_str(word)[0][0]
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        elif plain:
+            tokens = self.model.tokenize(word if word.isascii() else word.translate(self.spelling))
+            return b"".join([self.id_bytes[token.id] for token in tokens])
+        if plain:
             return self.part(plain[1]) + self.part(plain[2])
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def part(self, part: str) -> bytes:
         ids = self.known.get(part)

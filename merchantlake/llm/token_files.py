@@ -64,6 +64,13 @@ def read_chunks(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield file, chunk, doc_ids, lengths, tokens
 
 
+def _worker_encoder(shared: dict) -> WordEncoder:
+    """The encoder of this worker, kept beside the broadcast definition so that later tasks know its words."""
+    if "encoder" not in shared:
+        shared["encoder"] = WordEncoder(shared["definition"])
+    return shared["encoder"]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1) -> None:
     """Write the ids of every text of ``docs(doc_id, text)``, each followed by ``end_id``, to the new folder ``path``.
 
@@ -71,11 +78,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     null ids come first.  A null or empty text is the end id alone.  Repeated
     rows are all written.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer_json})
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, file, chunk = WordEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, file, chunk = _worker_encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, encoded, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):

@@ -24,12 +24,13 @@ def _best_selectors(values: np.ndarray) -> np.ndarray:
     bits = np.full(blocks * BLOCK, 64, dtype=np.uint8)
     bits[:len(values)] = np.frexp(values.astype(np.float64))[1]
     widest, length = bits.reshape(blocks, BLOCK), 1  # of the next ``length`` values
+    # What fits into one selector's word fits into that of any with fewer values, so counting them is enough.
     best = np.full((blocks, BLOCK), ESCAPE, dtype=np.int8)
     for selector in range(ESCAPE - 1, -1, -1):
         more = int(VALUES_PER_WORD[selector]) - length
         widest = np.maximum(widest[:, :widest.shape[1] - more], widest[:, more:])
         length += more
-        np.copyto(best[:, :widest.shape[1]], selector, where=widest <= WIDTHS[selector])
+        best[:, :widest.shape[1]] -= widest <= np.uint8(WIDTHS[selector])
     return best.reshape(-1)
 
 
