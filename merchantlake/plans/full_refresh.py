@@ -19,12 +19,11 @@ from merchantlake.plans.customers import current_customers
 from merchantlake.plans.events import store_lifecycle
 from merchantlake.plans.inventory import current_levels, current_locations, inventory_items, unknown_location_pulls
 from merchantlake.plans.kpi import kpi_rows
-from merchantlake.plans.orders import (ORDER_COLUMNS, addresses_of_versions, lines_of_versions, order_units,
-                                       typed_orders)
+from merchantlake.plans.orders import ORDER_STATE, order_units
 from merchantlake.plans.refunds import current_refunds, refund_rejects
 from merchantlake.plans.sessions import report_rejects, sessions_from_reports
 from merchantlake.plans.subscriptions import current_subscriptions, subscription_rejects
-from merchantlake.plans.sync_jobs import record_completion, run_order_sync
+from merchantlake.plans.sync_jobs import OrderSyncState, record_completion, run_order_sync
 from merchantlake.plans.sync_runs import sync_state_of
 from merchantlake.session import new_run_dir
 from merchantlake.sources.tables import read_feed, read_table, upsert_table, write_table
@@ -57,10 +56,8 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     save("inventory_rejects", unknown_location_pulls(feed("stock_pulls"), feed("location_nodes")))
     customers = save("customers", current_customers(feed("customer_feed")))
     run_order_sync(spark, base, lake)
-    state = read_table(spark, f"{lake}/orders_state", feed("order_feed").schema)
-    lines = lines_of_versions(state).withColumn("processed_month", F.trunc("processed_at", "month"))
-    written.extend([("orders_state", state.schema), ("orders", typed_orders(state, ORDER_COLUMNS).schema),
-                    ("order_lines", lines.schema), ("order_shipping_addresses", addresses_of_versions(state).schema)])
+    order_tables = OrderSyncState(spark, lake).tables
+    state = order_tables.read(ORDER_STATE)
     save("refunds", current_refunds(feed("refund_feed")))
     save("refund_rejects", refund_rejects(feed("refund_feed")))
     sessions = save("sessions_daily", sessions_from_reports(feed("session_reports")))
@@ -77,9 +74,11 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     # Days outside the window keep their rows.
     upsert_table(spark, f"{lake}/kpi_daily", kpi, ["store_id", "date"], f"{lake}/_staging")
     written.append(("kpi_daily", kpi.schema))
+    stored = {name: read_table(spark, f"{lake}/{name}", schema) for name, schema in written}
+    stored |= {name: order_tables.read(name) for name in order_tables.schemas}
     summary = None
-    for name, schema in written:
-        part = read_table(spark, f"{lake}/{name}", schema).groupBy().agg(F.count(F.lit(1)).alias("rows")) \
+    for name, rows in stored.items():
+        part = rows.groupBy().agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("table"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary

@@ -22,7 +22,8 @@ from merchantlake.functions.status import (financial_status, line_fulfillment_st
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.plans.oracle_sql import CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
 from merchantlake.schemas import DEFAULT_CURRENCY, GEO, MONEY, ORDER_FEED
-from merchantlake.sources.tables import read_feed, read_table
+from merchantlake.sources.buckets import BucketedTables
+from merchantlake.sources.tables import read_feed
 
 ORDER_KEY = ["store_id", "gid"]
 # Nested or long columns: read only by the reports that need them.
@@ -83,25 +84,27 @@ def order_versions(feed: DataFrame, raw_columns: Iterable[str] | None = None) ->
     return chosen.select(*[c for c in kept if c in wanted])
 
 
-# Session setting naming a stored current-order state (written by the order sync).
+# Session setting naming the folder of the stored order tables (written by the order sync).
 ORDER_STATE_CONF = "merchantlake.orders.state"
+# The stored table of chosen versions.
+ORDER_STATE = "orders_state"
 
 
 def order_versions_at(spark: SparkSession, base: str, raw_columns: Iterable[str] | None = None) -> DataFrame:
     """Current order versions for a report.
 
-    When the session setting ``merchantlake.orders.state`` names the stored
-    state that the order sync writes (one chosen version per order,
-    partitioned by store), reports read it directly: no re-ranking of the
-    feed, and store filters prune partitions.  Otherwise the versions are
+    When the session setting ``merchantlake.orders.state`` names the folder of
+    the stored order tables (one chosen version per order), reports read them
+    directly and need not rank the feed again.  Otherwise the versions are
     chosen from the raw feed under ``base``.
     """
-    state = spark.conf.get(ORDER_STATE_CONF, None)
-    if not state:
+    lake = spark.conf.get(ORDER_STATE_CONF, None)
+    if not lake:
         return order_versions(read_feed(spark, base, "order_feed"), raw_columns)
     names = [f.name for f in ORDER_FEED.fields]
     wanted = set(raw_columns or names) | {"store_id", "gid", "updated_at", "ingested_at"}
-    return read_table(spark, state).select(*[c for c in names if c in wanted])
+    return BucketedTables(spark, lake, {ORDER_STATE: ORDER_FEED}).read(ORDER_STATE).select(
+        *[c for c in names if c in wanted])
 
 
 def current_orders_at(spark: SparkSession, base: str, columns: Sequence[str] = tuple(ORDER_COLUMNS)) -> DataFrame:
