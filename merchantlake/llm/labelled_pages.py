@@ -45,4 +45,16 @@ PAGES = (
     <article><h1 data-main>Bees in the tower</h1><p data-main>The swarm moved in over the bells in May.</p>
     <p data-main>The sexton wears a veil now, and visitors are asked to come up in small groups only.</p></article>
     <div class="sidebar"><p>Guided tours start at the gate every full hour.</p></div></div></form></body></html>""",
+    # Pages that end in their text: in an article, in a main element, in a plain part, and in nothing at all.
+    """<html><body><nav><a href="/">Home</a></nav><article><h1 data-main>Ferry</h1>
+    <p class="ad">Rent a bicycle at the pier and see the whole island in a single afternoon.</p>
+    <p data-main>The morning boat is full until August.</p><p data-main>Ask again then.</p></article></body></html>""",
+    """<html><body><header><a href="/">Museum</a></header><main><p data-main>The clock room is open again after two
+    years of work on its floor and windows.</p><p data-main>Welcome.</p></main></body></html>""",
+    """<html><body><div><a href="/">Home</a> <a href="/letters">Letters</a></div><div><p data-main>Your paper wrote that
+    the mill was sold, but it was only let, and for no more than ten years.</p><p data-main>Please put that right in your
+    next issue, as people have begun to ask us where we are going to live.</p></div></body></html>""",
+    """<html><body><p data-main>This page has moved to the new address of the society.</p></body></html>""",
+    """<p data-main>Closed today.</p>""",
+    """<p data-main>Closed.</p>""",
 )

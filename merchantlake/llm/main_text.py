@@ -104,6 +104,8 @@ def text_blocks(page: str) -> list[Block]:
     link_words, link_from, main = 0, None, False
     open_parts: list[tuple[str, _Part | None, bool]] = []  # element, its mark, inside an article
     marked: list[_Part] = []
+    # Paragraphs and list items may stay open, so their marks last until the next one.
+    loose = {"p": "", "li": ""}
 
     def close() -> None:
         nonlocal parts, link_words, main
@@ -112,6 +114,9 @@ def text_blocks(page: str) -> list[Block]:
             link_words += len("".join(parts[link_from:]).split())
         if text:
             blocks.append(Block(text, link_words, False, bool(open_parts) and open_parts[-1][2], main))
+            if any(loose.values()):
+                marked.append(_Part("p", "".join(loose.values()), len(blocks) - 1))
+                marked[-1].end = len(blocks)
         parts, link_words, main = [], 0, False
 
     at = 0
@@ -132,7 +137,12 @@ def text_blocks(page: str) -> list[Block]:
             close()
             link_from = None if link_from is None else 0
             main = "data-main" in attributes
-            if closing:
+            loose["p"] = ""
+            if name in ("ul", "ol", "li"):
+                loose["li"] = ""
+            if name in loose:
+                loose[name] = attributes if not closing and _beside(name, attributes, False) else ""
+            elif closing:
                 for depth in range(len(open_parts) - 1, -1, -1):
                     if open_parts[depth][0] == name:
                         for _, part, _ in open_parts[depth:]:
@@ -140,7 +150,7 @@ def text_blocks(page: str) -> list[Block]:
                                 part.end = len(blocks)
                         del open_parts[depth:]
                         break
-            elif name not in _EMPTY and name not in ("p", "li"):
+            elif name not in _EMPTY:
                 inside = bool(open_parts) and open_parts[-1][2]
                 if name in _MAIN or name == "h1":
                     for _, part, _ in open_parts:
@@ -159,9 +169,14 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """Words and link density of each block and its neighbours, and the page part it stands in."""
-    words = np.array([0, *(b.words for b in blocks), 0], dtype=float)
-    links = np.array([0, *(min(1.0, b.link_words / b.words) for b in blocks), 0])
+    """Words and link density of each block and its neighbours, and the page part it stands in.
+
+    What lies beyond the page is unknown; the first and last block stand in for it.
+    """
+    if not blocks:
+        return np.zeros((0, 9))
+    words = np.array([b.words for b in (blocks[0], *blocks, blocks[-1])], dtype=float)
+    links = np.array([min(1.0, b.link_words / b.words) for b in (blocks[0], *blocks, blocks[-1])])
     has_article = any(b.inside and not b.beside for b in blocks)
     parts = np.array([(has_article, b.inside, b.beside) for b in blocks], dtype=float)
     return np.column_stack([words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:], parts])

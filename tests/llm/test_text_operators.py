@@ -184,3 +184,23 @@ def test_mixed_report_repeats_scarce_texts_fully_and_others_take_over(spark, tmp
     assert min(times.values()) >= 1 and {times[k] for k in range(20)} == {mixing.MAX_EPOCHS}
     # Without what the short texts leave, the English ones would fill their part once.
     assert sum(times[k] for k in range(20, 200) if k % 5) > 144
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>Open.</p>", "Open."),
+    ("<p>One paragraph is all that this page has.</p>", "One paragraph is all that this page has."),
+    ("<article><h1>Mill</h1><p>The wheel turns again.</p></article>", "Mill\nThe wheel turns again."),
+    ("<nav><a href='/'>Home</a></nav><main><p>The wheel turns again.</p><p>Yes.</p></main>", "The wheel turns again.\nYes."),
+    ("<div><a href='/'>Home</a></div><div><p>The wheel of the old mill turns again since this week.</p>"
+     "<p>Flour will be sold from the first of May, as it was when we were young.</p></div>",
+     "The wheel of the old mill turns again since this week.\n"
+     "Flour will be sold from the first of May, as it was when we were young."),
+])
+def test_a_page_that_ends_in_its_text_keeps_all_of_it(page, text):
+    assert main_text.main_text(page, main_text.train_tree()) == text
+
+
+def test_adverts_in_paragraphs_and_list_items_go():
+    page = ("<article><p>The wheel turns again.</p><p class='ad'>Buy two sacks of flour and get one free.<ul>"
+            "<li class='sponsored'>Lamps for every room<p>at half the price</p></li><li>Open daily.</li></ul></article>")
+    assert main_text.main_text(page, main_text.train_tree()) == "The wheel turns again.\nOpen daily."
