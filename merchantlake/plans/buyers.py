@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlake.functions.ids import gid_numeric_id
 from merchantlake.functions.money import count_decimal, ratio
+from merchantlake.functions.time import date_value
 from merchantlake.operators.ranking import top_n_per_group
+from merchantlake.plans import defaults as D
 from merchantlake.plans.customers import current_customers
 from merchantlake.plans.oracle_sql import CURRENT_CUSTOMERS_CTE, CURRENT_LINES_CTE, CURRENT_ORDERS_CTE
 from merchantlake.plans.orders import current_orders_at, order_versions_at
@@ -36,6 +38,41 @@ def customer_repeat_rate(spark: SparkSession, base: str, hours: int = REPEAT_HOU
         rate.alias("repeat_rate"))
 
 
+def active_customers(spark: SparkSession, base: str, first_day=D.KPI_FIRST_DAY, last_day=D.KPI_LAST_DAY,
+                     spans: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Distinct and returning customers per store over the days up to each date, exact for every span.
+
+    A returning customer also ordered before the span began.  An order makes
+    its customer active for as many days as the span has; days that an earlier
+    order already covers are cut off, so the counts only change where such a
+    stretch begins or ends.  Each order day thus gives two small rows per
+    figure, whatever the span, and their running sum is the figure.
+    """
+    orders = current_orders_at(spark, base, ["store_id", "customer_gid", "processed_at"]).select(
+        "store_id", "customer_gid", F.to_date("processed_at").alias("day"))
+    by_customer = Window.partitionBy("store_id", "customer_gid")
+    days = orders.where("customer_gid IS NOT NULL AND day IS NOT NULL").distinct().withColumns({
+        "before": F.lag("day").over(by_customer.orderBy("day")), "first": F.min("day").over(by_customer)})
+    names = [f"{kind}_{span}d" for kind in ("active", "returning") for span in spans]
+    changes = []
+    for span in spans:
+        end = F.date_add("day", span)
+        active_from = F.greatest("day", F.date_add("before", span))
+        returning_from = F.greatest(active_from, F.date_add("first", span))
+        for name, begin in ((f"active_{span}d", active_from), (f"returning_{span}d", returning_from)):
+            for date, step in ((begin, 1), (end, -1)):
+                counts = [F.lit(step if n == name else 0).cast("bigint").alias(n) for n in names]
+                changes.append(F.when(begin < end, F.struct(date.alias("date"), *counts)))
+    steps = days.select("store_id", F.explode(F.array_compact(F.array(*changes))).alias("s")).select("store_id", "s.*")
+    first, last = F.lit(date_value(first_day)), F.lit(date_value(last_day))
+    calendar = orders.select("store_id").distinct().select(
+        "store_id", F.explode(F.sequence(first, last)).alias("date"), *[F.lit(0).cast("bigint").alias(n) for n in names])
+    running = Window.partitionBy("store_id").orderBy("date")  # a row per store and day
+    daily = steps.unionByName(calendar).groupBy("store_id", "date").agg(*[F.sum(n).alias(n) for n in names])
+    return daily.select("store_id", "date", *[F.sum(n).over(running).alias(n) for n in names]).where(
+        F.col("date").between(first, last))
+
+
 def buyers_across_stores(spark: SparkSession, base: str) -> DataFrame:
     """One row per buyer email, whatever its case and surrounding spaces, over all stores.
 
@@ -135,3 +172,21 @@ SELECT t.*, a.n AS orders_a, b.n AS orders_b, t.orders_together * n.n / (a.n * b
 FROM t JOIN s a ON a.store_id = t.store_id AND a.product_id = t.product_a
 JOIN s b ON b.store_id = t.store_id AND b.product_id = t.product_b JOIN n ON n.store_id = t.store_id
 """
+
+# Active and returning customers, restated in SQL.
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+days AS (SELECT DISTINCT store_id, customer_gid, CAST(processed_at AS DATE) AS day FROM cur_orders
+         WHERE customer_gid IS NOT NULL),
+firsts AS (SELECT store_id, customer_gid, min(day) AS first FROM days GROUP BY 1, 2),
+dates AS (SELECT s.store_id, CAST(d AS DATE) AS date FROM (SELECT DISTINCT store_id FROM cur_orders) s,
+                 generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY) g(d)),
+seen AS (SELECT x.store_id, x.date, d.customer_gid, max(d.day) AS last, min(f.first) AS first
+         FROM dates x JOIN days d ON d.store_id = x.store_id AND d.day BETWEEN x.date - 29 AND x.date
+         JOIN firsts f ON f.store_id = d.store_id AND f.customer_gid = d.customer_gid GROUP BY 1, 2, 3)
+SELECT x.store_id, x.date, count(s.customer_gid) FILTER (s.last >= x.date - 6) AS active_7d,
+       count(s.customer_gid) AS active_30d,
+       count(s.customer_gid) FILTER (s.last >= x.date - 6 AND s.first < x.date - 6) AS returning_7d,
+       count(s.customer_gid) FILTER (s.first < x.date - 29) AS returning_30d
+FROM dates x LEFT JOIN seen s ON s.store_id = x.store_id AND s.date = x.date GROUP BY 1, 2
+"""

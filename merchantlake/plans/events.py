@@ -42,6 +42,9 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
         [T.StructField("amount", _S), T.StructField("currency_code", _S)]))])),
     ("source_name", _S), ("processed_at", _S), ("created_at", _S), ("updated_at", _S), ("cancelled_at", _S),
     ("closed_at", _S), ("note", _S), ("line_items", T.ArrayType(_LINE)),
+    ("shipping_address", T.StructType([T.StructField(n, _S) for n in
+                                       ["name", "first_name", "last_name", "address1", "city", "province",
+                                        "country_code", "zip", "latitude", "longitude"]])),
     ("customer", T.StructType([T.StructField(n, _S) for n in
                                ["id", "email", "first_name", "last_name", "orders_count", "total_spent",
                                 "accepts_marketing"]])),
@@ -107,6 +110,11 @@ def _failure() -> Column:
             .when(is_order & bad_status, F.concat(F.lit("unknown financial_status: "), p["financial_status"])))
 
 
+def applicable_order() -> Column:
+    """Whether a parsed event carries an order that can be applied."""
+    return F.col("topic").isin(ORDER_TOPICS) & F.col("is_object") & _failure().isNull()
+
+
 def outcomes(classified: DataFrame, kept: DataFrame) -> DataFrame:
     """One outcome per event: rejected, duplicate, unsupported, failed or processed.
 
@@ -139,7 +147,7 @@ def order_gid(p: Column) -> Column:
 def order_versions_from_events(kept: DataFrame) -> DataFrame:
     """Order versions carried by kept order events that can be applied."""
     p = F.col("p")
-    usable = kept.filter(F.col("topic").isin(ORDER_TOPICS) & F.col("is_object") & _failure().isNull())
+    usable = kept.filter(applicable_order())
     return usable.select(
         "store_id", order_gid(p).alias("gid"), financial_status(p["financial_status"]).alias("financial_status"),
         money_text(p["total_price"], default_zero=False).alias("total_price"),
@@ -397,7 +405,7 @@ def order_rows_from_events(kept: DataFrame) -> DataFrame:
     the same merge and typing rules.
     """
     p = F.col("p")
-    usable = kept.filter(F.col("topic").isin(ORDER_TOPICS) & F.col("is_object") & _failure().isNull())
+    usable = kept.filter(applicable_order())
     raw_fulfillment = F.create_map(*[F.lit(x) for x in chain.from_iterable(EVENT_FULFILLMENT_TO_RAW.items())])
 
     def ts(col):
@@ -417,6 +425,9 @@ def order_rows_from_events(kept: DataFrame) -> DataFrame:
             li["requires_shipping"].try_cast("boolean").alias("requires_shipping"),
             li["taxable"].try_cast("boolean").alias("taxable")).cast(LINE_ITEM)
 
+    # The feed has coordinates as numbers; text that is none reads as missing.
+    address = F.when(p["shipping_address"].isNotNull(), F.struct(*[
+        p["shipping_address"][f.name].try_cast(f.dataType).alias(f.name) for f in ORDER_FEED["shipping_address"].dataType]))
     name = F.coalesce(F.nullif(p["name"], F.lit("")), F.concat(F.lit("#"), p["order_number"]),
                       F.concat(F.lit("#"), p["id"]))
     exprs = {
@@ -433,7 +444,7 @@ def order_rows_from_events(kept: DataFrame) -> DataFrame:
         "presentment_total_price": F.lit(None).cast(MONEY), "source_name": p["source_name"],
         "tags": F.array().cast("array<string>"), "note": p["note"], "processed_at": ts(p["processed_at"]),
         "created_at": ts(p["created_at"]), "updated_at": ts(p["updated_at"]), "cancelled_at": ts(p["cancelled_at"]),
-        "closed_at": ts(p["closed_at"]), "shipping_address": F.lit(None).cast(ORDER_FEED["shipping_address"].dataType),
+        "closed_at": ts(p["closed_at"]), "shipping_address": address,
         "line_items": F.transform(F.coalesce(p["line_items"], F.array().cast(T.ArrayType(_LINE))), line),
         "ingested_at": F.col("received_at"),
     }

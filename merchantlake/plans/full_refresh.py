@@ -21,14 +21,13 @@ from merchantlake.plans.inventory import current_levels, current_locations, inve
 from merchantlake.plans.kpi import kpi_rows
 from merchantlake.plans.orders import ORDER_STATE, order_units
 from merchantlake.plans.refunds import current_refunds, refund_rejects
-from merchantlake.plans.sessions import report_rejects, sessions_from_reports
+from merchantlake.plans.sessions import REPORT_SOURCE, report_rejects, sessions_daily_from_events, write_sessions_daily
 from merchantlake.plans.subscriptions import current_subscriptions, subscription_rejects
 from merchantlake.plans.sync_jobs import OrderSyncState, record_completion, run_order_sync
 from merchantlake.plans.sync_runs import sync_state_of
 from merchantlake.session import new_run_dir
-from merchantlake.sources.tables import read_feed, read_table, upsert_table, write_table
-
-BY_STORE = ["store_id"]
+from merchantlake.sources.buckets import replace_table, upsert_table
+from merchantlake.sources.tables import read_feed
 
 
 def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_FIRST_DAY,
@@ -37,12 +36,11 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     def feed(name: str) -> DataFrame:
         return read_feed(spark, base, name)
 
-    written: list = []
+    stored: dict[str, DataFrame] = {}
 
-    def save(name: str, df: DataFrame, partition_by=BY_STORE) -> DataFrame:
-        write_table(df, f"{lake}/{name}", partition_by=partition_by, whole=True)
-        written.append((name, df.schema))
-        return read_table(spark, f"{lake}/{name}", df.schema)
+    def save(name: str, df: DataFrame) -> DataFrame:
+        stored[name] = replace_table(spark, f"{lake}/{name}", df)
+        return stored[name]
 
     # An uninstalled store stays inactive, whatever the shop feed says.
     lifecycle = store_lifecycle(spark, base).drop("store_key")
@@ -60,7 +58,10 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
     state = order_tables.read(ORDER_STATE)
     save("refunds", current_refunds(feed("refund_feed")))
     save("refund_rejects", refund_rejects(feed("refund_feed")))
-    sessions = save("sessions_daily", sessions_from_reports(feed("session_reports")))
+    # Sessions derived from web events lie beside the reported ones, which the KPIs use.
+    write_sessions_daily(spark, base, lake)
+    stored["sessions_daily"] = write_sessions_daily(spark, base, lake, sessions_daily_from_events(spark, base))
+    sessions = stored["sessions_daily"].where(F.col("source") == REPORT_SOURCE)
     save("session_report_rejects", report_rejects(feed("session_reports")))
     save("subscription_contracts", current_subscriptions(feed("subscription_records"), customers))
     save("subscription_rejects", subscription_rejects(feed("subscription_records")))
@@ -72,9 +73,7 @@ def run_full_refresh(spark: SparkSession, base: str, lake: str, first_day=D.KPI_
                           order_units("line_items").alias("units"))
     kpi = kpi_rows(sessions, orders, first_day, last_day).withColumn("computed_at", F.current_timestamp())
     # Days outside the window keep their rows.
-    upsert_table(spark, f"{lake}/kpi_daily", kpi, ["store_id", "date"], f"{lake}/_staging")
-    written.append(("kpi_daily", kpi.schema))
-    stored = {name: read_table(spark, f"{lake}/{name}", schema) for name, schema in written}
+    stored["kpi_daily"] = upsert_table(spark, f"{lake}/kpi_daily", kpi, ["store_id", "date"])
     stored |= {name: order_tables.read(name) for name in order_tables.schemas}
     summary = None
     for name, rows in stored.items():

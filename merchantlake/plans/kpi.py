@@ -19,8 +19,8 @@ from merchantlake.plans.oracle_sql import CURRENT_ORDERS_CTE, SESSIONS_CTE
 from merchantlake.plans.orders import current_orders_at, order_units
 from merchantlake.plans.sessions import sessions_from_reports
 from merchantlake.schemas import MONEY, RATE
-from merchantlake.session import state_root
-from merchantlake.sources.tables import read_feed, upsert_table
+from merchantlake.sources.buckets import upsert_table
+from merchantlake.sources.tables import read_feed
 
 KPI_COLUMNS = ["store_id", "date", "sessions", "orders", "units", "revenue", "conversion_rate", "aov"]
 
@@ -158,4 +158,4 @@ def write_kpi_daily(spark: SparkSession, base: str, lake: str, first_day=D.KPI_F
     A rerun over the same days replaces those rows and never duplicates them.
     """
     rows = kpi_daily(spark, base, first_day, last_day).withColumn("computed_at", F.current_timestamp())
-    return upsert_table(spark, f"{lake}/kpi_daily", rows, ["store_id", "date"], f"{state_root(spark)}/staging")
+    return upsert_table(spark, f"{lake}/kpi_daily", rows, ["store_id", "date"])

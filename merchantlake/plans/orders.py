@@ -198,7 +198,8 @@ def sync_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return current_lines(read_feed(spark, base, "order_feed"))
 
 
-def addresses_of_versions(versions: DataFrame) -> DataFrame:
+def addresses_of_versions(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Shipping addresses of chosen versions; columns named in ``carried`` come along as they are."""
     a = F.col("shipping_address")
     joined_name = F.nullif(F.trim(F.concat_ws(" ", a["first_name"], a["last_name"])), F.lit(""))
     return versions.filter(a.isNotNull()).select(
@@ -206,7 +207,7 @@ def addresses_of_versions(versions: DataFrame) -> DataFrame:
         F.coalesce(F.nullif(a["name"], F.lit("")), joined_name).alias("name"),
         a["address1"].alias("address1"), a["city"].alias("city"), a["province"].alias("province"),
         a["country_code"].alias("country_code"), a["zip"].alias("zip"),
-        a["latitude"].try_cast(GEO).alias("latitude"), a["longitude"].try_cast(GEO).alias("longitude"))
+        a["latitude"].try_cast(GEO).alias("latitude"), a["longitude"].try_cast(GEO).alias("longitude"), *carried)
 
 
 def current_addresses(feed: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from merchantlake.operators.latest import latest_by_key
 from merchantlake.plans.oracle_sql import SESSIONS_CTE
 from merchantlake.schemas import MONEY
-from merchantlake.session import state_root
-from merchantlake.sources.tables import read_feed, upsert_table
+from merchantlake.sources.buckets import upsert_table
+from merchantlake.sources.tables import read_feed
 
 SESSION_COLUMNS = ["store_id", "date", "sessions", "orders", "total_sales", "units_sold", "source", "pulled_at"]
 REPORT_SOURCE = "report"
@@ -131,5 +131,4 @@ def write_sessions_daily(spark: SparkSession, base: str, lake: str, rows: DataFr
     events live side by side.
     """
     rows = rows if rows is not None else sync_sessions(spark, base)
-    return upsert_table(spark, f"{lake}/sessions_daily", rows, ["store_id", "date", "source"],
-                        f"{state_root(spark)}/staging")
+    return upsert_table(spark, f"{lake}/sessions_daily", rows, ["store_id", "date", "source"])

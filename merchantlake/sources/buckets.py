@@ -111,3 +111,30 @@ class BucketedTables:
         touched = {(r["store_id"], r["bucket"]): version for r in stored.select(*place).distinct().collect()}
         sizes = {**buckets, **{store: buckets.get(store, 1) for store, _ in touched}}
         self.commit(before, touched if whole else {**before.versions, **touched}, sizes, watermark)
+
+
+def keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`replace_table` and :func:`upsert_table` keep at ``path``."""
+    return BucketedTables(spark, path, {"rows": schema}).read("rows")
+
+
+def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` all that ``path`` holds; until they are complete, the old ones stay."""
+    tables = BucketedTables(spark, path, {"rows": rows.schema})
+    tables.write("rows", rows, {}, "store_id", tables.current(), {}, None, whole=True)
+    return tables.read("rows")
+
+
+def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the rows of ``path`` whose ``keys`` appear in ``rows``, and add the new ones.
+
+    ``keys`` are ``store_id`` and others.  Only the stores in ``rows`` are read
+    and rewritten, and they change at once or not at all.  Rerunning with the
+    same rows leaves the table unchanged.  Returns the whole table.
+    """
+    tables = BucketedTables(spark, path, {"rows": rows.schema})
+    before = tables.current()
+    touched = [(r["store_id"], 0) for r in rows.select("store_id").distinct().collect()]
+    kept = tables.read("rows", touched, before).join(rows.select(*keys), keys, "left_anti")
+    tables.write("rows", kept.unionByName(rows), {}, "store_id", before, before.buckets, None)
+    return tables.read("rows")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchantlake.operators.sizing import sized_broadcast
 from merchantlake.schemas import FEEDS
 from merchantlake.session import apply_runtime_conf
 
@@ -77,27 +76,3 @@ def remove_staging(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], staging_root: str,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the rows of ``path`` whose ``keys`` appear in ``rows``, and add the new ones.
-
-    Only the partitions touched by ``rows`` are read and rewritten.  The merged
-    partitions are staged under ``staging_root`` first and then written over
-    the table's touched partitions, so the table is never overwritten while it
-    is being read.  Rerunning with the same rows leaves the table unchanged.
-    """
-    import uuid
-
-    partition_by = partition_by or ["store_id"]
-    merged = rows
-    if path_exists(spark, path):
-        touched = rows.select(*partition_by).distinct()
-        current = read_table(spark, path, rows.schema).join(sized_broadcast(touched), partition_by, "left_semi")
-        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    write_table(merged, staging, partition_by=partition_by)
-    write_table(read_table(spark, staging, rows.schema), path, partition_by=partition_by)
-    remove_staging(spark, staging)
-    return read_table(spark, path, rows.schema)

@@ -69,3 +69,20 @@ def test_churn_leaves_out_contracts_with_bad_times(spark, tmp_path):
     churn.write_subscription_churn(spark, base, lake)
     left_out = spark.read.parquet(f"{lake}/subscription_churn_rejects").collect()
     assert {r["public_id"]: r["reason"] for r in left_out} == {"d": "bad_start", "e": "bad_end", "f": "end_before_start"}
+
+
+def test_customers_stay_active_for_the_span_and_return_after_it(spark, tmp_path):
+    """Customer 1 orders on days 1, 5 and 20; customer 2 last year and on day 9; a guest on day 3."""
+    one, two = "gid://shop/Customer/1", "gid://shop/Customer/2"
+    base = write_feeds(spark, str(tmp_path), {"order_feed": [
+        order(1, 1, processed="2026-01-01T23:59:59", customer_gid=one), order(1, 2, processed="2026-01-05", customer_gid=one),
+        order(1, 3, processed="2026-01-05T12:00:00", customer_gid=one), order(1, 4, processed="2026-01-20", customer_gid=one),
+        order(1, 5, processed="2025-03-01", customer_gid=two), order(1, 6, processed="2026-01-09", customer_gid=two),
+        order(1, 7, processed="2026-01-03"), order(2, 8, processed="2026-08-01", customer_gid=one)]})
+    found = {(r["store_id"], r["date"].day): tuple(r)[2:] for r in buyers.active_customers(
+        spark, base, "2026-01-01", "2026-01-31").collect()}
+    assert len(found) == 62 and all(found[2, day] == (0, 0, 0, 0) for day in range(1, 32))
+    # active in 7 and 30 days, returning in 7 and 30 days
+    expected = {1: (1, 1, 0, 0), 7: (1, 1, 0, 0), 8: (1, 1, 1, 0), 9: (2, 2, 2, 1), 11: (2, 2, 2, 1), 12: (1, 2, 1, 1),
+                16: (0, 2, 0, 1), 20: (1, 2, 1, 1), 30: (0, 2, 0, 1), 31: (0, 2, 0, 2)}
+    assert {day: found[1, day] for day in expected} == expected

@@ -1,10 +1,12 @@
 """Event outcome rules on made-up deliveries (payloads invented for the test)."""
 
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from merchantlake.plans import events as E
+from merchantlake.plans.orders import addresses_of_versions
 from merchantlake.sources.tables import read_feed
 from tests.feeds import shop, ts, write_feeds
 
@@ -80,3 +82,21 @@ def test_gzip_bodies_go_through_the_same_rules(spark):
     kept = E.first_deliveries(classified.filter(F.col("accepted")))
     got = {r["event_id"]: r["outcome"] for r in E.outcomes(classified, kept).collect()}
     assert got == {1: "processed", 2: "processed", 3: "failed"}
+
+
+def test_shipping_addresses_in_order_events(spark, tmp_path):
+    """Coordinates come as numbers or text; anything but an object is no address."""
+    def order_event(number, address):
+        return _event(number, "orders/create", {"id": number, "updated_at": "2026-05-01T09:30:00Z",
+                                                "shipping_address": address}, minute=number)
+
+    base = write_feeds(spark, str(tmp_path), {"shops": [shop(1)], "hook_events": [
+        order_event(1, {"first_name": "Ida", "last_name": "Lund", "name": "", "city": "Åre", "latitude": 63.39912345678,
+                        "longitude": "13.08155555"}),
+        order_event(2, {"name": "Bo", "latitude": "", "longitude": "north"}), order_event(3, {}), order_event(4, None),
+        order_event(5, "Åre")]})
+    versions = E.order_rows_from_events(E.kept_log(spark, base))
+    found = {r["order_gid"][-1]: (r["name"], r["city"], r["latitude"], r["longitude"])
+             for r in addresses_of_versions(versions).collect()}
+    assert found == {"1": ("Ida Lund", "Åre", Decimal("63.3991235"), Decimal("13.0815556")), "2": ("Bo", None, None, None),
+                     "3": (None, None, None, None)}

@@ -1,5 +1,6 @@
 """Exports round-trip, masking never leaks contacts, audit rollup within its rank tolerance."""
 
+import bisect
 import math
 
 from pyspark.sql import functions as F
@@ -75,3 +76,24 @@ def test_export_writers_partition_by_store(spark, sf, tmp_path):
     docs = spark.read.text(json_dir)
     assert docs.count() == orders.sync_orders(spark, sf).count()
     assert docs.filter(F.col("value").startswith("{")).count() == docs.count()
+
+
+def test_percentiles_of_a_month_come_from_stored_hours(spark, tmp_path):
+    """Ranks of merged sketches are within one percent; an hour without any latency gives none."""
+    calls = spark.range(60_000).select(
+        F.col("id").alias("call_id"), F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 40).alias("called_at"),
+        F.lit("app").alias("caller"), F.when(F.col("id") % 7 > 0, "orders").otherwise("stock").alias("route_or_tool"),
+        F.when(F.col("id") % 50 == 0, 500).otherwise(200).alias("status_code"),
+        F.when(F.col("id") % 7 > 0, F.pmod(F.xxhash64("id"), F.lit(10_000))).alias("latency_ms"))
+    month = F.date_trunc("month", "hour").alias("month")
+    found = {(r["month"].month, r["route_or_tool"]): r for r in audit.latency_of_period(audit.hourly_latency(calls), month).collect()}
+    assert len(found) == 2 and found[1, "stock"]["p50_ms"] is None and found[1, "stock"]["calls"] == 8572
+    values = sorted(r[0] for r in calls.where("latency_ms IS NOT NULL").select("latency_ms").collect())
+    for name, rank in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
+        assert abs(bisect.bisect(values, found[1, "orders"][name]) / len(values) - rank) < 0.01
+
+
+def test_stored_hours_of_a_day_are_replaced(spark, sf, tmp_path):
+    once = audit.write_hourly_latency(spark, sf, str(tmp_path)).agg(F.sum("calls")).first()[0]
+    again = audit.write_hourly_latency(spark, sf, str(tmp_path), "2026-05-01T00:00:00Z", "2026-06-01T00:00:00Z")
+    assert again.agg(F.sum("calls")).first()[0] == once == read_feed(spark, sf, "audit_calls").count()

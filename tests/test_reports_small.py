@@ -12,31 +12,32 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_compare_counts_all_statuses_but_sums_paid_only(spark, tmp_path):
+def test_store_comparison_over_half_a_year(spark, tmp_path):
+    """Store 4 sells in two currencies over the window's borders, store 6 only has a refund, store 9 is closed."""
     base = write_feeds(spark, str(tmp_path), {
-        "shops": [shop(1), shop(2), shop(3, active=False)],
+        "shops": [shop(4, currency="EUR"), shop(6), shop(9, active=False)],
         "order_feed": [
-            order(1, 1, "PAID", 100, lines=[line(2), line(3)]),
-            order(1, 2, "refunded", 999, lines=[line(10)]),
-            order(1, 3, "pending", 50),
-            order(1, 4, None, 70),
-            order(2, 5, "paid", 200, lines=[line(3)], currency="CAD"),
+            order(4, 41, "paid", "17.35", processed="2026-01-01T00:00:00", currency="EUR", lines=[line(4), line(None)]),
+            order(4, 42, "Paid", "8.15", processed="2026-06-30T23:59:59", currency="SEK", lines=[line(0)]),
+            order(4, 43, "paid", "900", processed="2026-07-01T00:00:00", currency="SEK", lines=[line(7)]),
+            order(4, 44, "VOIDED", "61", currency="SEK", lines=[line(8)]),
+            order(4, 45, "lost", "3", currency="EUR"),
+            order(9, 91, "paid", "12"),
         ],
         "refund_feed": [
-            {"store_id": 1, "gid": "gid://shop/Refund/1", "legacy_id": 1, "order_gid": "gid://shop/Order/2",
-             "amount": money(20), "created_at": ts("2026-03-01T00:00:00"), "pulled_at": ts("2026-03-02T00:00:00")},
-            {"store_id": 1, "gid": "gid://shop/Refund/2", "legacy_id": 2, "order_gid": "gid://shop/Order/2",
-             "amount": money(5), "created_at": ts("2027-03-01T00:00:00"), "pulled_at": ts("2027-03-02T00:00:00")},
-        ],
+            {"store_id": store, "gid": f"gid://shop/Refund/{n}", "legacy_id": n, "order_gid": "gid://shop/Order/43",
+             "amount": money(amount), "created_at": ts(created), "pulled_at": ts("2026-09-09T00:00:00")}
+            for store, n, amount, created in [(4, 7, "30.25", "2026-06-30T10:00:00"), (4, 8, "2", "2026-07-01T00:00:00"),
+                                              (6, 9, "1.75", "2026-01-01T00:00:00")]],
     })
-    out = {r["store_id"]: r for r in revenue.compare_stores(spark, base).collect()}
-    assert set(out) == {1, 2}
-    s1 = out[1]
-    assert s1["order_count"] == 4 and s1["paid_revenue"] == Decimal("100.0000") and s1["units"] == 5
-    assert s1["refunds_total"] == Decimal("20.0000") and s1["net_revenue"] == Decimal("80.0000")
-    assert dict(s1["status_counts"]) == {"paid": 1, "refunded": 1, "pending": 1}
-    assert out[2]["units"] == 3 and out[2]["currency"] == "CAD"
-    assert s1["mixed_currency"] and out[2]["mixed_currency"]
+    found = {r["store_id"]: r.asDict() for r in revenue.compare_stores(spark, base).collect()}
+    assert found == {
+        4: {"store_id": 4, "store_key": "store-4", "order_count": 4, "paid_revenue": money("25.50"), "units": 5,
+            "refunds_total": money("30.25"), "net_revenue": money("-4.75"), "currency": "EUR",
+            "status_counts": {"paid": 2, "voided": 1}, "mixed_currency": False},
+        6: {"store_id": 6, "store_key": "store-6", "order_count": 0, "paid_revenue": money(0), "units": 0,
+            "refunds_total": money("1.75"), "net_revenue": money("-1.75"), "currency": None, "status_counts": {},
+            "mixed_currency": False}}
 
 
 def test_compare_keeps_store_without_orders_and_rejects_empty_window(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from merchantlake.plans import kpi
 from merchantlake.sources.pages import decode_payloads, read_connection_pages, read_result_envelopes, report_rows
-from merchantlake.sources.tables import upsert_table
+from merchantlake.sources.buckets import upsert_table
 
 
 def test_connection_pages_drop_null_nodes(spark, tmp_path):
@@ -49,12 +49,12 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     first = spark.createDataFrame([(1, "2026-01-01", 5), (1, "2026-01-02", 6), (2, "2026-01-01", 7)],
                                   "store_id long, date string, sessions int").selectExpr(
         "store_id", "cast(date as date) date", "sessions")
-    path, staging = str(tmp_path / "t"), str(tmp_path / "staging")
-    upsert_table(spark, path, first, ["store_id", "date"], staging)
+    path = str(tmp_path / "t")
+    upsert_table(spark, path, first, ["store_id", "date"])
     change = spark.createDataFrame([(1, "2026-01-02", 60), (1, "2026-01-03", 8)], "store_id long, date string, sessions int") \
         .selectExpr("store_id", "cast(date as date) date", "sessions")
-    upsert_table(spark, path, change, ["store_id", "date"], staging)
-    out = upsert_table(spark, path, change, ["store_id", "date"], staging)
+    upsert_table(spark, path, change, ["store_id", "date"])
+    out = upsert_table(spark, path, change, ["store_id", "date"])
     got = sorted((r["store_id"], r["date"].isoformat(), r["sessions"]) for r in out.collect())
     assert got == [(1, "2026-01-01", 5), (1, "2026-01-02", 60), (1, "2026-01-03", 8), (2, "2026-01-01", 7)]
 
