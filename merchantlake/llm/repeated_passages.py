@@ -1,26 +1,31 @@
-"""Remove passages that repeat earlier text, wherever they begin and end.
-
-A passage repeats when some earlier text has the same words for a minimum
-length; a short phrase that happens to recur is left alone.  Comparing every
-stretch of that length would take many times the text itself.  So each stretch
-names one shorter run of words in it, chosen by the words alone: equal
-stretches name equal runs.  Only stretches whose run occurs again are compared
-over the whole corpus.  The first occurrence, in doc_id order, stays.
+"""Remove lines and passages that repeat earlier text.
+
+Every line is reduced to its words, and lines with equal digests are grouped
+over the whole corpus; the first occurrence, in doc_id order, stays.  Headings
+and other lines of a few words are left alone.
+
+Copied text need not begin or end with a line.  So longer stretches of words
+are grouped in the same way, wherever they stand.  Comparing every stretch
+would take many times the text itself: each names one shorter run of words in
+it, chosen by the words alone, so that equal stretches name equal runs, and
+only stretches whose run occurs again are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, word_hashes
+from merchantlake.llm.shingles import CHUNK_BYTES, SPACES, mixed, unspaced_characters, word_hashes
 from merchantlake.llm.staging import in_small_batches, staged
 
-# A repeated passage has at least this many words.
+# A repeated line has at least this many words, and a repeated passage inside of lines at least so many.
+MIN_LINE_WORDS = 10
 MIN_WORDS = 25
 
 SPANS = "array<struct<start: long, length: long>>"
@@ -29,6 +34,25 @@ _UNNAMED = 1 << 62
 _LOWER = (1 << 32) - 1
 # Letters and digits make words, and so do all bytes of other scripts' letters.
 _NO_WORD = SPACES | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_LINE = np.uint64(0x5851F42D4C957F2D)
+
+
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word; each character of a script written without spaces is a word."""
+    letters = np.frombuffer(data, dtype=np.uint8)
+    return word_hashes(letters, _NO_WORD, unspaced_characters(letters))
+
+
+def _lines(data: bytes, starts: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """First word, number of words and digest of every line with at least ``min_words`` words."""
+    breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10)
+    edges = np.concatenate(([0], np.searchsorted(starts, breaks), [len(starts)]))
+    first, words = edges[:-1], np.diff(edges)
+    place = np.arange(len(starts)) - np.repeat(first, words)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * (mixed(place.astype(np.uint64) + _LINE) | np.uint64(1)))))
+    long = words >= max(1, min_words)
+    first, words = first[long], words[long]
+    return first, words, mixed(sums[first + words] - sums[first]).view(np.int64)
 
 
 def _run_digests(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -53,30 +77,48 @@ def _named_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndar
     return place, least.view(np.int64)
 
 
-def repeated_spans(data: bytes, marks: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+def repeated_spans(data: bytes, marks: np.ndarray, min_words: int = MIN_WORDS,
+                   min_line_words: int = MIN_LINE_WORDS) -> list[tuple[int, int]]:
     """Start and end, in bytes, of the parts to remove.
 
-    A mark holds the number of a stretch's first word in its lower half and the
-    upper half of the stretch's digest in its own; marks of other texts are ignored.
+    A mark holds the number of a line's or stretch's first word in its lower half and the
+    upper half of its digest in its own; marks of other texts are ignored.
     """
-    starts, hashes = word_hashes(np.frombuffer(data, dtype=np.uint8), _NO_WORD)
-    digests = _run_digests(hashes, min_words).view(np.int64)
-    first = marks & _LOWER
-    own = first < len(digests)
-    first = first[own][digests[first[own]] >> 32 == marks[own] >> 32]
-    turns = np.bincount(first, minlength=len(starts) + 1) - np.bincount(first + min_words, minlength=len(starts) + 1)
+    starts, hashes = _words(data)
+    stretches = _run_digests(hashes, min_words).view(np.int64)
+    first, words, digests = _lines(data, starts, hashes, min_line_words)
+    first = np.concatenate((np.arange(len(stretches)), first))
+    words = np.concatenate((np.full(len(stretches), min_words), words))
+    digests = np.concatenate((stretches, digests))
+    marked = np.isin((digests >> 32 << 32) | first, marks)
+    turns = (np.bincount(first[marked], minlength=len(starts) + 1)
+             - np.bincount((first + words)[marked], minlength=len(starts) + 1))
     edges = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(turns) > 0)).astype(np.int8)))
     ends = np.concatenate((starts, [len(data)]))
     return [(int(ends[a]), int(ends[b])) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _in_chunks(batches: Iterator[pd.DataFrame], rows: Callable[..., pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``rows`` of many texts at once: of their ranks, other columns, and each word's hash, text and number there."""
+@dataclass
+class _Chunk:
+    """Some texts at once: their ranks, the hash, text and number there of each word, and their lines."""
+    ranks: np.ndarray
+    hashes: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+    lines: tuple[np.ndarray, ...]
+
+
+def _in_chunks(batches: Iterator[pd.DataFrame], min_line_words: int,
+               rows: Callable[[pd.DataFrame, _Chunk], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``rows`` of many texts at once."""
     def chunk(some: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
-        starts, hashes = word_hashes(np.frombuffer(b"\n".join(texts), dtype=np.uint8), _NO_WORD)
+        data = b"\n".join(texts)
+        starts, hashes = _words(data)
         begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
         text = np.searchsorted(begins, starts, side="right") - 1
-        return rows(some, hashes, text, np.arange(len(starts)) - np.searchsorted(starts, begins)[text])
+        number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
+        return rows(some, _Chunk(some["_rank"].to_numpy(), hashes, text, number,
+                                 _lines(data, starts, hashes, min_line_words)))
 
     for batch in batches:
         batch = batch[batch["text"].map(bool)]
@@ -94,8 +136,9 @@ def _within_texts(text: np.ndarray, min_words: int) -> np.ndarray:
     return np.flatnonzero(text[:max(0, len(text) - min_words + 1)] == text[min_words - 1:])
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """All rows and columns of ``docs(doc_id, text, ...)`` with repeats cut out of ``text``.
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
+                             min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """All rows and columns of ``docs(doc_id, text, ...)`` with repeated lines and passages cut out of ``text``.
 
     Adds ``removed``: start and length, in characters of the original text, of
     each stretch cut out.  Null and empty texts stay as they are.  Rows without
@@ -105,33 +148,41 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     unnamed = F.lit(_UNNAMED) + F.shiftrightunsigned(F.xxhash64("text"), 2)
     rank = F.coalesce(F.col("doc_id").cast("long"), unnamed)
-    ranked = in_small_batches(docs).select(F.struct("*").alias("_doc"), rank.alias("_rank"), "text")
-    texts = ranked.select("_rank", "text")
+    docs = in_small_batches(docs)
+    texts = docs.select(rank.alias("_rank"), "text")
 
-    def named(some: pd.DataFrame, hashes: np.ndarray, text: np.ndarray, number: np.ndarray) -> pd.DataFrame:
-        own = _within_texts(text, min_words)
-        place, run = (a[own] for a in _named_runs(hashes, min_words))
+    def named(some: pd.DataFrame, chunk: _Chunk) -> pd.DataFrame:
+        own = _within_texts(chunk.text, min_words)
+        place, run = (a[own] for a in _named_runs(chunk.hashes, min_words))
         new = np.flatnonzero(np.diff(place, prepend=-1))
-        return pd.DataFrame({"run": run[new], "_rank": some["_rank"].to_numpy()[text[own[new]]]})
-
-    def compared(some: pd.DataFrame, hashes: np.ndarray, text: np.ndarray, number: np.ndarray) -> pd.DataFrame:
-        own = _within_texts(text, min_words)
-        own = own[np.isin(_named_runs(hashes, min_words)[1][own], np.concatenate(some["_runs"].to_list()))]
-        return pd.DataFrame({"digest": _run_digests(hashes, min_words).view(np.int64)[own],
-                             "_rank": some["_rank"].to_numpy()[text[own]], "word": number[own].astype(np.int32)})
+        first, _, lines = chunk.lines
+        return pd.DataFrame({"run": np.concatenate((run[new], lines)),
+                             "_rank": chunk.ranks[chunk.text[np.concatenate((own[new], first))]]})
+
+    def compared(some: pd.DataFrame, chunk: _Chunk) -> pd.DataFrame:
+        again = np.unique(np.concatenate(some["_runs"].to_list()))
+        own = _within_texts(chunk.text, min_words)
+        own = own[np.isin(_named_runs(chunk.hashes, min_words)[1][own], again)]
+        first, words, lines = (a[np.isin(chunk.lines[2], again)] for a in chunk.lines)
+        at = np.concatenate((own, first))
+        return pd.DataFrame({
+            "digest": np.concatenate((_run_digests(chunk.hashes, min_words).view(np.int64)[own], lines)),
+            "_rank": chunk.ranks[chunk.text[at]], "word": chunk.number[at].astype(np.int32),
+            "words": np.concatenate((np.full(len(own), min_words), words)).astype(np.int32)})
 
     # What repeats is stored before each join, so that both sides are plain shuffles: Spark then splits a digest that
     # very many texts have.
-    runs = texts.mapInPandas(lambda batches: _in_chunks(batches, named), "run long, _rank long")
+    runs = texts.mapInPandas(lambda batches: _in_chunks(batches, min_line_words, named), "run long, _rank long")
     again = staged(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
     asked = runs.join(again, "run").groupBy("_rank").agg(F.collect_set("run").alias("_runs"))
     found = staged(texts.join(asked, "_rank").mapInPandas(
-        lambda batches: _in_chunks(batches, compared), "digest long, _rank long, word int"), "compared-stretches")
+        lambda batches: _in_chunks(batches, min_line_words, compared),
+        "digest long, _rank long, word int, words int"), "compared-stretches")
     first = found.groupBy("digest").agg(F.min(F.struct("_rank", "word")).alias("first"), F.count("*").alias("count"))
     first = staged(first.where("count > 1").select("digest", "first"), "repeated-stretches")
     # Within a text, a stretch that overlaps its first occurrence is part of it.
     later = found.join(first, "digest").where((F.col("_rank") > F.col("first._rank")) | (
-        (F.col("_rank") == F.col("first._rank")) & (F.col("word") >= F.col("first.word") + min_words)))
+        (F.col("_rank") == F.col("first._rank")) & (F.col("word") >= F.col("first.word") + F.col("words"))))
     mark = F.shiftleft(F.shiftright("digest", 32), 32).bitwiseOR(F.col("word").cast("long"))
     marks = later.groupBy("_rank").agg(F.collect_set(mark).alias("_repeated"))
 
@@ -143,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
                 rows.append((None, None))
                 continue
             data, kept, removed, end, at = text.encode("utf-8", "surrogatepass"), [], [], 0, 0
-            for a, b in repeated_spans(data, np.asarray(marked), min_words):
+            for a, b in repeated_spans(data, np.asarray(marked), min_words, min_line_words):
                 kept.append(data[end:a].decode("utf-8", "surrogatepass"))
                 length = len(data[a:b].decode("utf-8", "surrogatepass"))
                 removed.append({"start": at + len(kept[-1]), "length": length})
@@ -152,8 +203,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     # Texts without marks don't travel to Python.
-    result = ranked.join(marks, "_rank", "left").withColumn(
-        "_cut", cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), "_repeated"))
-    cleaned = {"text": F.coalesce("_cut.text", "text")}
+    result = docs.select(F.struct("*").alias("_doc"), rank.alias("_rank")).join(marks, "_rank", "left").withColumn(
+        "_cut", cut(F.when(F.col("_repeated").isNotNull(), F.col("_doc.text")), "_repeated"))
+    cleaned = {"text": F.coalesce("_cut.text", "_doc.text")}
     return result.select(*(cleaned.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns if c != "removed"),
                          F.coalesce("_cut.removed", F.array().cast(SPANS)).alias("removed"))

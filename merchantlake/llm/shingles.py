@@ -26,12 +26,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def word_hashes(data: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word of ``data``; A-Z count as a-z, and the marked bytes separate words."""
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin in UTF-8 text: Thai, Lao, Burmese, Khmer, Chinese, Japanese."""
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    lead = lead[lead + 2 < len(data)]
+    code = ((data[lead].astype(int) & 15) << 12) | ((data[lead + 1].astype(int) & 63) << 6) | (data[lead + 2] & 63)
+    ranges = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x9FFF)]
+    return lead[np.any([(code >= low) & (code <= high) for low, high in ranges], axis=0)]
+
+
+def word_hashes(data: np.ndarray, separators: np.ndarray = SPACES,
+                alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word of ``data``; A-Z count as a-z, and the marked bytes separate words.
+
+    ``alone`` holds the places of three-byte characters that are words of their own.
+    """
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     inside = ~separators[data]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
+    if alone is not None and len(alone):
+        cuts = np.concatenate((alone, alone + 3))
+        cuts = cuts[(cuts < len(data))]
+        cuts = cuts[inside[cuts]]
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts[inside[cuts - 1] & (cuts > 0)])
     hashes = np.zeros(len(starts), dtype=np.uint64)
     live, at = np.arange(len(starts)), 0
     while len(live):  # the k-th letter of every word that has one
