@@ -27,6 +27,7 @@ COLUMN_BLOCK = 16
 # Larger keeps more candidates: allowed standard deviations of a partial distance.
 CAUTION = 2.5
 ROWS_AT_ONCE = 1_024
+PAIRS_AT_ONCE = 65_536
 
 
 @dataclass
@@ -77,6 +78,12 @@ def list_scores(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres ** 2).sum(axis=1) / 2
 
 
+def inner_products(queries: np.ndarray, q: np.ndarray, vectors: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Products of pairs of vectors, added up in one order, so that equal vectors get equal scores."""
+    parts = [slice(start, start + PAIRS_AT_ONCE) for start in range(0, len(q), PAIRS_AT_ONCE)]
+    return np.concatenate([np.einsum("ij,ij->i", queries[q[p]], vectors[r[p]]) for p in parts] or [np.empty(0)])
+
+
 def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
          least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of queries and rows, and inner products, of up to ``k`` rows near each query."""
@@ -107,10 +114,12 @@ def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
             slack = (1 + CAUTION / np.sqrt(seen)) ** 2 if seen < width else 1 + 1e-9
             alive &= partial * (width / seen) <= (reach * slack + 1e-9)[:, None]
         q, r = np.nonzero(alive)
-        if len(q) > 0.02 * alive.size:  # picking the pairs' vectors would take far more memory
-            exact = (queries @ vectors[some].T)[q, r]
-        else:
-            exact = np.einsum("ij,ij->i", queries[q], vectors[start + r])
+        if len(q) > 0.02 * alive.size and k < alive.shape[1]:
+            # A product of whole blocks is quick but differs in the last digits: it only picks the pairs to score.
+            rough = np.where(alive, queries @ vectors[some].T, -np.inf)
+            reached = np.partition(rough, -k, axis=1)[:, -k] - 1e-9 * lengths * index.longest
+            q, r = np.nonzero(alive & (rough >= reached[:, None]))
+        exact = inner_products(queries, q, vectors, start + r)
         for number in np.unique(q):
             own = slice(*np.searchsorted(q, [number, number + 1]))
             score = np.concatenate([best_score[number], exact[own]])

@@ -68,3 +68,16 @@ def test_queries_whose_lists_hold_too_few_rows_look_into_all(spark, monkeypatch)
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made_up(900))], SCHEMA)
     found = adaptive_scan.approximate_neighbours(rows, rows.where("vec_id % 30 = 0"), 20).collect()
     assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, n) for q in range(0, 900, 30) for n in range(1, 21)]
+
+
+def test_equal_vectors_rank_by_id_whatever_lies_around_them(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 33)).astype(np.float32)
+    same = np.arange(1, 3000, 5)
+    vectors[same] = vectors[1]
+    vectors[::100] = vectors[1] + vectors[::100] / 10
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], SCHEMA)
+    found = adaptive_scan.approximate_neighbours(rows, rows.where("vec_id % 100 = 0"), 20).collect()
+    for query in range(0, 3000, 100):
+        ids = [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])]
+        of_same = [i for i in ids if i in set(same)]
+        assert of_same == same[:len(of_same)].tolist()
