@@ -8,7 +8,8 @@ Copied text need not begin or end with a line.  So longer stretches of words
 are grouped in the same way, wherever they stand.  Comparing every stretch
 would take many times the text itself: each names one shorter run of words in
 it, chosen by the words alone, so that equal stretches name equal runs, and
-only stretches whose run occurs again are compared.
+only stretches whose run occurs again are compared.  Nor are those inside
+lines, or pairs of lines, that an earlier text has: these go as a whole.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _LOWER = (1 << 32) - 1
 # Letters and digits make words, and so do all bytes of other scripts' letters.
 _NO_WORD = SPACES | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LINE = np.uint64(0x5851F42D4C957F2D)
+_ODD = np.uint64(1)
 
 
 def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,16 +45,31 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(letters, _NO_WORD, unspaced_characters(letters))
 
 
-def _lines(data: bytes, starts: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """First word, number of words and digest of every line with at least ``min_words`` words."""
+@dataclass
+class _Units:
+    """Lines and pairs of lines: first word, number of words, and digest, which is odd."""
+    first: np.ndarray
+    words: np.ndarray
+    digest: np.ndarray
+
+    def where(self, kept: np.ndarray) -> _Units:
+        return _Units(self.first[kept], self.words[kept], self.digest[kept])
+
+
+def _units(data: bytes, starts: np.ndarray, hashes: np.ndarray, text: np.ndarray, min_words: int,
+           min_line_words: int) -> _Units:
+    """Lines of at least ``min_line_words`` words, and neighbours in one text with ``min_words`` words together."""
     breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10)
-    edges = np.concatenate(([0], np.searchsorted(starts, breaks), [len(starts)]))
+    edges = np.unique(np.concatenate(([0], np.searchsorted(starts, breaks), [len(starts)])))
     first, words = edges[:-1], np.diff(edges)
     place = np.arange(len(starts)) - np.repeat(first, words)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * (mixed(place.astype(np.uint64) + _LINE) | np.uint64(1)))))
-    long = words >= max(1, min_words)
-    first, words = first[long], words[long]
-    return first, words, mixed(sums[first + words] - sums[first]).view(np.int64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * (mixed(place.astype(np.uint64) + _LINE) | _ODD))))
+    digests = mixed(sums[first + words] - sums[first])
+    pair = np.flatnonzero((text[first[:-1]] == text[first[1:]]) & (words[:-1] + words[1:] >= min_words))
+    line = np.flatnonzero(words >= min_line_words)
+    both = mixed(digests[pair] * _LINE + digests[pair + 1])
+    return _Units(np.concatenate((first[line], first[pair])), np.concatenate((words[line], words[pair] + words[pair + 1])),
+                  (np.concatenate((digests[line], both)) | _ODD).view(np.int64))
 
 
 def _run_digests(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -65,7 +82,7 @@ def _run_digests(hashes: np.ndarray, words: int) -> np.ndarray:
 
 
 def _named_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every stretch of ``min_words`` words, the place and digest of the run that it names: the smallest in it."""
+    """For every stretch of ``min_words`` words, the place and even digest of the run that it names: the smallest in it."""
     size = (min_words + 1) // 2
     runs = _run_digests(hashes, size)
     count = max(0, len(hashes) - min_words + 1)
@@ -74,7 +91,7 @@ def _named_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndar
         smaller = np.flatnonzero(runs[step:step + count] < least)
         least[smaller] = runs[smaller + step]
         place[smaller] = smaller + step
-    return place, least.view(np.int64)
+    return place, (least & ~_ODD).view(np.int64)
 
 
 def repeated_spans(data: bytes, marks: np.ndarray, min_words: int = MIN_WORDS,
@@ -86,10 +103,10 @@ def repeated_spans(data: bytes, marks: np.ndarray, min_words: int = MIN_WORDS,
     """
     starts, hashes = _words(data)
     stretches = _run_digests(hashes, min_words).view(np.int64)
-    first, words, digests = _lines(data, starts, hashes, min_line_words)
-    first = np.concatenate((np.arange(len(stretches)), first))
-    words = np.concatenate((np.full(len(stretches), min_words), words))
-    digests = np.concatenate((stretches, digests))
+    units = _units(data, starts, hashes, np.zeros(len(starts)), min_words, min_line_words)
+    first = np.concatenate((np.arange(len(stretches)), units.first))
+    words = np.concatenate((np.full(len(stretches), min_words), units.words))
+    digests = np.concatenate((stretches, units.digest))
     marked = np.isin((digests >> 32 << 32) | first, marks)
     turns = (np.bincount(first[marked], minlength=len(starts) + 1)
              - np.bincount((first + words)[marked], minlength=len(starts) + 1))
@@ -105,10 +122,10 @@ class _Chunk:
     hashes: np.ndarray
     text: np.ndarray
     number: np.ndarray
-    lines: tuple[np.ndarray, ...]
+    units: _Units
 
 
-def _in_chunks(batches: Iterator[pd.DataFrame], min_line_words: int,
+def _in_chunks(batches: Iterator[pd.DataFrame], min_words: int, min_line_words: int,
                rows: Callable[[pd.DataFrame, _Chunk], pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``rows`` of many texts at once."""
     def chunk(some: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
@@ -118,7 +135,7 @@ def _in_chunks(batches: Iterator[pd.DataFrame], min_line_words: int,
         text = np.searchsorted(begins, starts, side="right") - 1
         number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
         return rows(some, _Chunk(some["_rank"].to_numpy(), hashes, text, number,
-                                 _lines(data, starts, hashes, min_line_words)))
+                                 _units(data, starts, hashes, text, min_words, min_line_words)))
 
     for batch in batches:
         batch = batch[batch["text"].map(bool)]
@@ -136,6 +153,14 @@ def _within_texts(text: np.ndarray, min_words: int) -> np.ndarray:
     return np.flatnonzero(text[:max(0, len(text) - min_words + 1)] == text[min_words - 1:])
 
 
+def _pairs_in(text: np.ndarray, digests: np.ndarray, of_texts: pd.Series) -> np.ndarray:
+    """Which digests are among those listed for their own text."""
+    listed = np.concatenate(of_texts.to_list()).astype(np.int64)
+    owner = np.repeat(np.arange(len(of_texts)), of_texts.map(len))
+    salt = mixed(np.arange(len(of_texts), dtype=np.uint64)).view(np.int64)
+    return np.isin(digests ^ salt[text], listed ^ salt[owner])
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
                              min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """All rows and columns of ``docs(doc_id, text, ...)`` with repeated lines and passages cut out of ``text``.
@@ -155,28 +180,35 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS,
         own = _within_texts(chunk.text, min_words)
         place, run = (a[own] for a in _named_runs(chunk.hashes, min_words))
         new = np.flatnonzero(np.diff(place, prepend=-1))
-        first, _, lines = chunk.lines
-        return pd.DataFrame({"run": np.concatenate((run[new], lines)),
-                             "_rank": chunk.ranks[chunk.text[np.concatenate((own[new], first))]]})
+        return pd.DataFrame({"run": np.concatenate((run[new], chunk.units.digest)),
+                             "_rank": chunk.ranks[chunk.text[np.concatenate((own[new], chunk.units.first))]]})
 
     def compared(some: pd.DataFrame, chunk: _Chunk) -> pd.DataFrame:
-        again = np.unique(np.concatenate(some["_runs"].to_list()))
         own = _within_texts(chunk.text, min_words)
-        own = own[np.isin(_named_runs(chunk.hashes, min_words)[1][own], again)]
-        first, words, lines = (a[np.isin(chunk.lines[2], again)] for a in chunk.lines)
-        at = np.concatenate((own, first))
+        own = own[np.isin(_named_runs(chunk.hashes, min_words)[1][own], np.concatenate(some["_runs"].to_list()))]
+        # A unit may be new in one text of the chunk and known in another.
+        units = chunk.units.where(_pairs_in(chunk.text[chunk.units.first], chunk.units.digest, some["_runs"]))
+        known = units.where(_pairs_in(chunk.text[units.first], units.digest, some["_known"]) & (units.words >= min_words))
+        size = len(chunk.text) + 1
+        inside = np.cumsum(np.bincount(known.first, minlength=size)
+                           - np.bincount(known.first + known.words - min_words + 1, minlength=size)) > 0
+        own = own[~inside[own]]
+        at = np.concatenate((own, units.first))
         return pd.DataFrame({
-            "digest": np.concatenate((_run_digests(chunk.hashes, min_words).view(np.int64)[own], lines)),
+            "digest": np.concatenate((_run_digests(chunk.hashes, min_words).view(np.int64)[own], units.digest)),
             "_rank": chunk.ranks[chunk.text[at]], "word": chunk.number[at].astype(np.int32),
-            "words": np.concatenate((np.full(len(own), min_words), words)).astype(np.int32)})
+            "words": np.concatenate((np.full(len(own), min_words), units.words)).astype(np.int32)})
 
     # What repeats is stored before each join, so that both sides are plain shuffles: Spark then splits a digest that
     # very many texts have.
-    runs = texts.mapInPandas(lambda batches: _in_chunks(batches, min_line_words, named), "run long, _rank long")
-    again = staged(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
-    asked = runs.join(again, "run").groupBy("_rank").agg(F.collect_set("run").alias("_runs"))
+    runs = texts.mapInPandas(lambda batches: _in_chunks(batches, min_words, min_line_words, named), "run long, _rank long")
+    again = staged(runs.groupBy("run").agg(F.count("*").alias("count"), F.min("_rank").alias("first")).where(
+        "count > 1").select("run", "first"), "repeated-runs")
+    asked = runs.join(again, "run").groupBy("_rank").agg(
+        F.collect_set("run").alias("_runs"),
+        F.collect_set(F.when((F.col("run") % 2 != 0) & (F.col("first") < F.col("_rank")), F.col("run"))).alias("_known"))
     found = staged(texts.join(asked, "_rank").mapInPandas(
-        lambda batches: _in_chunks(batches, min_line_words, compared),
+        lambda batches: _in_chunks(batches, min_words, min_line_words, compared),
         "digest long, _rank long, word int, words int"), "compared-stretches")
     first = found.groupBy("digest").agg(F.min(F.struct("_rank", "word")).alias("first"), F.count("*").alias("count"))
     first = staged(first.where("count > 1").select("digest", "first"), "repeated-stretches")
