@@ -1,21 +1,18 @@
 """Orders that are paid but not fulfilled in time, reported while the stream runs.
 
-Every order keeps three times in Spark's stream state: when it was first paid,
-when it was first fulfilled or cancelled, and which payment was reported.  A
-timer fires once the accepted events have passed the order's due time, whether
-or not anything else arrives for it.
+Every micro-batch adds the earliest payment and the earliest fulfillment or
+cancellation of each of its orders to a log.  An order is looked at again when
+a version of it arrives, and when the accepted events have passed its due time,
+whether or not anything else arrives for it.  What changed since its last
+report is reported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from merchantlake.plans import events as E
 from merchantlake.plans.oracle_sql import EVENTS_CTE
@@ -25,58 +22,40 @@ from merchantlake.sources.tables import read_feed
 from merchantlake.streaming.batch_log import BatchLog
 
 ALLOWED = dt.timedelta(hours=48)
-# Spark drops what lags behind its watermark.  The watermark runs this far behind
-# the newest event and timers are set as much earlier, so no late delivery is lost.
-LATENESS = dt.timedelta(days=3650)
+_ALLOWED_US = ALLOWED // dt.timedelta(microseconds=1)
 
 REPORTS = "store_id long, order_gid string, paid_at long, overdue boolean"
-STATE = "paid long, settled long, reported long"
-_MS = 1000
+# Of the versions of an order in one batch; rows without an order only tell how far the events have come.
+TIMES = "store_id long, gid string, paid long, settled long, received long"
 
 
 def order_versions(events: DataFrame, shops: DataFrame, order_feed: DataFrame) -> DataFrame:
-    """Versions of orders from both streams: when each was paid, and fulfilled or cancelled, in microseconds.
+    """Versions of orders from both streams: when received, paid, and fulfilled or cancelled, in microseconds.
 
-    Accepted events of other kinds have no ``gid``; they only move the clock.
+    Accepted events that say neither have no ``gid``; they only move the clock.
     """
     accepted = E.parse_payload(E.classify(events, shops).where("accepted"))
     p = F.col("p")
     usable = E.applicable_order()
     from_events = accepted.select(
-        "received_at", "store_id", F.when(usable, E.order_gid(p)).alias("gid"),
+        F.unix_micros("received_at").alias("received"), "store_id", F.when(usable, E.order_gid(p)).alias("gid"),
         p["updated_at"].try_cast("timestamp").alias("updated_at"), p["financial_status"].alias("financial_status"),
         p["fulfillment_status"].alias("fulfillment_status"), p["cancelled_at"].isNotNull().alias("cancelled"))
     from_feed = order_feed.select(
-        F.lit(None).cast("timestamp").alias("received_at"), "store_id", "gid", "updated_at", "financial_status",
+        F.lit(None).cast("long").alias("received"), "store_id", "gid", "updated_at", "financial_status",
         "fulfillment_status", F.col("cancelled_at").isNotNull().alias("cancelled"))
     settled = (F.lower("fulfillment_status") == "fulfilled") | F.col("cancelled")
     at = F.unix_micros("updated_at")
     return from_events.unionByName(from_feed).select(
-        "received_at", "store_id", "gid", F.when(F.lower("financial_status") == "paid", at).alias("paid"),
-        F.when(settled, at).alias("settled"))
-
-
-def follow_order(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring one order's state up to date; gives a row when it becomes overdue or a late delivery disproves that."""
-    paid, settled, reported = state.get if state.exists else (None, None, None)
-    timed_out = state.hasTimedOut
-    for rows in () if timed_out else versions:
-        paid = min([int(x) for x in rows["paid"].dropna()] + ([] if paid is None else [paid]), default=None)
-        settled = min([int(x) for x in rows["settled"].dropna()] + ([] if settled is None else [settled]), default=None)
-    due = None if paid is None else paid + ALLOWED // dt.timedelta(microseconds=1)
-    late = due is not None and (settled is None or settled > due)
-    timer = None if due is None else due // _MS - LATENESS // dt.timedelta(milliseconds=1)
-    passed = timed_out or (late and timer < state.getCurrentWatermarkMs())
-    found = None
-    if late and passed and reported != paid:
-        found, reported = (*key, paid, True), paid
-    elif reported is not None and not (late and passed):
-        found, reported = (*key, reported, False), None
-    state.update((paid, settled, reported))
-    if late and not passed:
-        state.setTimeoutTimestamp(max(timer, state.getCurrentWatermarkMs() + 1))
-    if found:
-        yield pd.DataFrame([found], columns=["store_id", "order_gid", "paid_at", "overdue"])
+        "received", "store_id", "gid", F.when(F.lower("financial_status") == "paid", at).alias("paid"),
+        F.when(settled, at).alias("settled")).withColumn(
+        "gid", F.when(F.coalesce("paid", "settled").isNotNull(), F.col("gid")))
+
+
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that belong to one of ``orders``."""
+    wanted = orders.select(F.col("store_id").alias("_store"), F.col("gid").alias("_gid"))
+    return rows.join(wanted, F.col("store_id").eqNullSafe(F.col("_store")) & (F.col("gid") == F.col("_gid")), "left_semi")
 
 
 class OverdueOrders:
@@ -86,25 +65,44 @@ class OverdueOrders:
         self.spark = spark
         self.root = root.rstrip("/")
         self.shops = shops
+        self.times = BatchLog(spark, f"{self.root}/times", spark.createDataFrame([], TIMES).schema)
         self.log = BatchLog(spark, f"{self.root}/reports", spark.createDataFrame([], REPORTS).schema)
-        self.commits = BatchLog(spark, f"{self.root}/commits", T.StructType([T.StructField("committed", T.BooleanType())]))
+        self.commits = BatchLog(spark, f"{self.root}/commits", spark.createDataFrame([], "clock long").schema)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(batch, batch_id)
-        self.commits.write(self.spark.createDataFrame([(True,)], "committed boolean"), batch_id)
+        self.times.write(batch.groupBy("store_id", "gid").agg(
+            F.min("paid").alias("paid"), F.min("settled").alias("settled"), F.max("received").alias("received")), batch_id)
+        new = self.times.read_all().where(F.col("batch_id") == batch_id)
+        done = self.commits.read_all().where(F.col("batch_id") < batch_id)
+        before = done.agg(F.max("clock")).first()[0]
+        clock = max((x for x in (before, new.agg(F.max("received")).first()[0]) if x is not None), default=None)
+        self.log.write(self._changes(new, done, before, clock, batch_id), batch_id)
+        self.commits.write(self.spark.createDataFrame([(clock,)], "clock long"), batch_id)
+
+    def _changes(self, new: DataFrame, done: DataFrame, before: int | None, clock: int | None, batch_id: int) -> DataFrame:
+        """Orders that became overdue while the clock went on from ``before``, or that a late delivery disproves."""
+        due, now = F.col("paid") + _ALLOWED_US, F.lit(clock).cast("long")
+        earlier = self.times.read(done, before=batch_id)
+        came_due = earlier.where((due <= now) & (F.lit(before is None) | (due > F.lit(before).cast("long"))))
+        new = new.where("gid IS NOT NULL")
+        affected = new.select("store_id", "gid").unionByName(came_due.select("store_id", "gid"))
+        times = new.unionByName(of_orders(earlier, affected), allowMissingColumns=True)
+        reports = of_orders(self.log.read(done, before=batch_id).withColumnRenamed("order_gid", "gid"), affected).select(
+            "store_id", "gid", F.struct("batch_id", "paid_at", "overdue").alias("report"))
+        orders = times.unionByName(reports, allowMissingColumns=True).groupBy("store_id", "gid").agg(
+            F.min("paid").alias("paid"), F.min("settled").alias("settled"), F.max("report").alias("last"))
+        late = (due <= now) & (F.col("settled").isNull() | (F.col("settled") > due))
+        reported, found = F.when(F.col("last.overdue"), F.col("last.paid_at")), F.when(late, F.col("paid"))
+        return orders.where(~found.eqNullSafe(reported)).select(
+            "store_id", F.col("gid").alias("order_gid"), F.coalesce(found, reported).alias("paid_at"),
+            found.isNotNull().alias("overdue"))
 
     def run(self, events: str, order_feed: str) -> None:
         """Process the available files of both sources and stop."""
         stream = self.spark.readStream
         versions = order_versions(stream.schema(HOOK_EVENTS).parquet(events), self.shops,
                                   stream.schema(ORDER_FEED).parquet(order_feed))
-        timed = versions.withWatermark("received_at", f"{LATENESS.days} days")
-        # The condition names the event time, so Spark applies it after the watermark has seen all events.
-        relevant = F.when(F.col("received_at").isNull() | (F.year("received_at") > 0),
-                          F.when(F.coalesce("paid", "settled").isNotNull(), F.col("gid"))).isNotNull()
-        found = timed.where(relevant).groupBy("store_id", "gid").applyInPandasWithState(
-            follow_order, REPORTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        found.writeStream.outputMode("append").foreachBatch(self._write).option(
+        versions.writeStream.foreachBatch(self._write).option(
             "checkpointLocation", f"{self.root}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
     def overdue(self) -> DataFrame:

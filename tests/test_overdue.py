@@ -43,3 +43,17 @@ def test_reports_come_once_when_the_time_has_passed_and_late_deliveries_correct_
     # A late delivery shows that order 2 was fulfilled in time.
     arrive(event(5, "2026-03-10T00:00:00", "2026-03-02T00:00:00", order_id=2, fulfillment_status="fulfilled"))
     assert run() == ([("1", 2, 4)], 3)
+
+
+def test_a_batch_keeps_one_row_for_all_versions_of_an_order(spark, tmp_path):
+    base = write_feeds(spark, str(tmp_path), {"shops": [shop(1)]})
+    pulls = [order(1, k % 3, "PAID", updated=f"2026-03-0{1 + k % 5}T00:00:00") for k in range(60)]
+    rows = [tuple(r.get(f.name) for f in ORDER_FEED) for r in pulls]
+    spark.createDataFrame(rows, ORDER_FEED).write.parquet(f"{tmp_path}/feed")
+    spark.createDataFrame([tuple(event(1, "2026-03-03T00:00:00", "2026-03-03T00:00:00", topic="customers/update").get(f.name)
+                                 for f in HOOK_EVENTS)], HOOK_EVENTS).write.parquet(f"{tmp_path}/events")
+    job = OverdueOrders(spark, f"{tmp_path}/job", spark.read.parquet(f"{base}/shops.parquet"))
+    job.run(f"{tmp_path}/events", f"{tmp_path}/feed")
+    assert job.times.read_all().where("gid IS NOT NULL").count() == 3
+    # All three were first paid on the first of March, so they are due exactly when the event arrives.
+    assert sorted((r["order_gid"][-1], r["paid_at"].day) for r in job.overdue().collect()) == [("0", 1), ("1", 1), ("2", 1)]
