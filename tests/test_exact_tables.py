@@ -12,7 +12,6 @@ from merchantlake.operators.latest import latest_by_key
 from merchantlake.plans import lookups, subscriptions, sync_jobs
 from merchantlake.plans.orders import addresses_of_versions, order_versions
 from merchantlake.schemas import ORDER_FEED, RATE, SUBSCRIPTION_RECORDS
-from merchantlake.sources.tables import read_table
 
 
 def at(month, day=1):
@@ -44,7 +43,8 @@ def test_an_order_that_changes_month_has_its_lines_once(spark, tmp_path):
     moved = january | {"processed_at": at(2, 5), "updated_at": at(3), "ingested_at": at(3)}
     order(spark, [moved]).write.mode("append").parquet(f"{base}/order_feed.parquet")
     sync_jobs.run_order_sync(spark, base, lake)
-    months = [r["processed_month"] for r in read_table(spark, f"{lake}/order_lines").collect()]
+    lines = sync_jobs.OrderSyncState(spark, lake).table("order_lines")
+    months = [r["processed_month"] for r in lines.select(F.trunc("processed_at", "month").alias("processed_month")).collect()]
     assert [str(m) for m in months] == ["2026-02-01"]
 
 
