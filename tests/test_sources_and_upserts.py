@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from merchantlake.plans import kpi
 from merchantlake.sources.pages import decode_payloads, read_connection_pages, read_result_envelopes, report_rows
-from merchantlake.sources.buckets import upsert_table
+from merchantlake.sources.buckets import replace_table, upsert_table
 
 
 def test_connection_pages_drop_null_nodes(spark, tmp_path):
@@ -64,3 +64,10 @@ def test_kpi_upsert_rerun_does_not_duplicate(spark, sf, tmp_path):
     once = kpi.write_kpi_daily(spark, sf, lake).count()
     twice = kpi.write_kpi_daily(spark, sf, lake).count()
     assert once == twice == kpi.kpi_daily(spark, sf).count()
+
+
+def test_small_stores_share_files(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id store_id", "id % 7 amount")
+    table = replace_table(spark, str(tmp_path / "t"), rows)
+    assert len(list((tmp_path / "t" / "rows").rglob("*.parquet"))) <= 100
+    assert sorted(map(tuple, table.collect())) == [(k, k % 7) for k in range(3000)]
