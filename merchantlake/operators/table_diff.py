@@ -22,7 +22,7 @@ def differing_rows(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) ->
     ``issue`` and the sorted names of ``changed_columns``.
     """
     keys, values = list(keys), sorted(set(fresh.columns) - set(keys))
-    ranges = max(1, fresh.count() // KEYS_PER_RANGE)
+    ranges = max(1, stored.count() // KEYS_PER_RANGE)  # ``fresh`` is often costly to derive
     place = F.pmod(F.xxhash64(*keys), F.lit(ranges)).alias("_range")
 
     def digests(rows: DataFrame, name: str) -> DataFrame:

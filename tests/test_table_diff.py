@@ -34,3 +34,14 @@ def test_a_repair_makes_the_stored_tables_equal_to_the_feeds(spark, odd, tmp_pat
     for stored, fresh in pairs:
         assert stored.count() == fresh.count() and stored.exceptAll(fresh).count() == 0
     assert repair.repair_stored_tables(spark, odd, lake).count() == 0
+
+
+def test_the_fresh_rows_are_not_derived_only_to_be_counted(spark, monkeypatch):
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "store_id long, name string")
+    fresh = spark.createDataFrame([(1, "a"), (2, "c"), (3, "d")], "store_id long, name string")
+    counted, count = [], type(fresh).count
+    monkeypatch.setattr(type(fresh), "count", lambda rows: counted.append(rows) or count(rows))
+    found = table_diff.differing_rows(stored, fresh, ["store_id"]).collect()
+    assert sorted((r["store_id"], r["issue"], r["changed_columns"]) for r in found) == [
+        (2, "outdated", ["name"]), (3, "missing", [])]
+    assert not any(rows is fresh for rows in counted)
