@@ -76,8 +76,13 @@ def chosen_products(parsed: DataFrame) -> DataFrame:
     return latest_by_key(product_roots(parsed), ["store_id", "gid"], product_version_order(), tie_break=False)
 
 
+def products_of(parsed: DataFrame) -> DataFrame:
+    """Current products of lines that :func:`parse_lines` has read."""
+    return chosen_products(parsed).select(*PRODUCT_COLUMNS)
+
+
 def current_products(lines: DataFrame) -> DataFrame:
-    return chosen_products(parse_lines(lines)).select(*PRODUCT_COLUMNS)
+    return products_of(parse_lines(lines))
 
 
 def sync_products(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +102,11 @@ def _children(parsed: DataFrame) -> DataFrame:
 
 def current_variants(lines: DataFrame) -> DataFrame:
     """Variants under the chosen version of their product (latest line within that export)."""
-    parsed = parse_lines(lines)
+    return variants_of(parse_lines(lines))
+
+
+def variants_of(parsed: DataFrame) -> DataFrame:
+    """:func:`current_variants` of lines that :func:`parse_lines` has read."""
     j = F.col("j")
     children = _children(parsed).filter(F.col("has_root") & (gid_kind(j["id"]) == VARIANT_KIND))
     chosen = chosen_products(parsed).select("store_id", F.col("gid").alias("parent_gid"), "export_id")
@@ -124,7 +133,11 @@ def catalog_rejects(lines: DataFrame) -> DataFrame:
     ``unknown_child_type`` (a child that is not a variant, e.g. media).
     Blank lines are skipped, not rejected.
     """
-    parsed = parse_lines(lines)
+    return rejects_of(parse_lines(lines))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """:func:`catalog_rejects` of lines that :func:`parse_lines` has read."""
     j = F.col("j")
     bad = parsed.filter(~F.col("is_object") | j["id"].isNull()).select(
         "store_id", "export_id", "line_no", "line",

@@ -60,37 +60,33 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, store_count: int = 5) -
     """Sessions per (store_id, day) from raw user events split by an inactivity gap.
 
     An event ``gap_minutes`` or more after the user's previous event starts a
-    new session.  The per-user ordering is done inside (user, hour) buckets,
-    and only one summary row per bucket crosses bucket borders, so a user with
-    a huge share of all events is still spread over many tasks.
+    new session.  Events are first joined to runs without such a gap inside
+    (user, hour) buckets; only runs are ordered over a user's whole history,
+    so a user with a huge share of all events is still spread over many tasks.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     ev = (events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).distinct()
-          .select("user_id", "ts", F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
+          .select("user_id", F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
           .withColumn("bucket", F.floor(F.col("us") / F.lit(3_600_000_000))))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("us")
-    ev = ev.withColumn("prev_us", F.lag("us").over(in_bucket))
-    summary = ev.groupBy("user_id", "bucket").agg(F.max("us").alias("last_us"))
-    across = Window.partitionBy("user_id").orderBy("bucket")
-    summary = summary.withColumn("carry_us", F.lag("last_us").over(across))
-    ev = ev.join(summary.select("user_id", "bucket", "carry_us"), ["user_id", "bucket"])
-    prev = F.coalesce(F.col("prev_us"), F.col("carry_us"))
-    ev = ev.withColumn("is_start", prev.isNull() | (F.col("us") - prev >= gap_us))
-    # Start of the session each event belongs to: the latest start at or before it.
+    ev = ev.withColumn("after_gap", F.when(F.col("us") - F.lag("us").over(in_bucket) >= gap_us, F.col("us")))
     # A range frame includes events with the same timestamp, whatever their order.
-    ev = ev.withColumn("start_in_bucket", F.max(F.when(F.col("is_start"), F.col("us")))
-                       .over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    starts = ev.groupBy("user_id", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("us"))).alias("last_start"))
-    starts = starts.withColumn("carry_start", F.max("last_start").over(across.rowsBetween(Window.unboundedPreceding,
-                                                                                           -1)))
-    ev = ev.join(starts.select("user_id", "bucket", "carry_start"), ["user_id", "bucket"])
-    ev = ev.withColumn("session_start_us", F.coalesce(F.col("start_in_bucket"), F.col("carry_start")))
-    ev = ev.withColumn("store_id", F.pmod(F.col("user_id"), F.lit(store_count)).cast("bigint")).withColumn(
-        "day", F.to_date(F.timestamp_micros(F.col("session_start_us"))))
-    return ev.groupBy("store_id", "day").agg(
+    ev = ev.withColumn("run", F.max("after_gap").over(
+        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = ev.groupBy("user_id", "bucket", "run").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n"))
+    across = Window.partitionBy("user_id").orderBy("first_us")
+    prev = F.lag("last_us").over(across)
+    runs = runs.withColumn("is_start", prev.isNull() | (F.col("first_us") - prev >= gap_us))
+    # Start of the session each run belongs to: the latest start at or before it.
+    start = F.max(F.when(F.col("is_start"), F.col("first_us"))).over(
+        across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = runs.select("user_id", "n", "is_start", F.to_date(F.timestamp_micros(start)).alias("day"),
+                       F.pmod(F.col("user_id"), F.lit(store_count)).cast("bigint").alias("store_id"))
+    return runs.groupBy("store_id", "day").agg(
         F.sum(F.col("is_start").cast("bigint")).alias("sessions"),
         F.countDistinct("user_id").alias("users"),
-        F.count(F.lit(1)).alias("events"))
+        F.sum("n").alias("events"))
 
 
 def sessionize_events(spark: SparkSession, base: str) -> DataFrame:

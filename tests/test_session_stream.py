@@ -38,3 +38,8 @@ def test_session_stream_resumes_from_its_checkpoint(spark, tmp_path):
     resumed.run(f"{folder}/*/*.parquet")
     got = sorted((r["session_start"], r["events"]) for r in resumed.closed_sessions().filter("user_id = 11").collect())
     assert got == [(t0, 3), (t0 + dt.timedelta(minutes=200), 1)]
+
+
+def test_batch_sessions_read_the_events_once(spark):
+    events = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 1, "view", 1.0, "{}")], WEB_EVENTS)
+    assert sessionize(events)._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

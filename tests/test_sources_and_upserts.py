@@ -3,6 +3,7 @@
 import gzip
 import json
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchantlake.plans import kpi
@@ -59,6 +60,20 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, tmp_path):
     assert got == [(1, "2026-01-01", 5), (1, "2026-01-02", 60), (1, "2026-01-03", 8), (2, "2026-01-01", 7)]
 
 
+def test_upsert_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(store):
+        computed.add(1)
+        return store
+
+    rows = spark.range(6).select(F.udf(count, "long")("id").alias("store_id"), F.lit("2026-01-01").alias("date"))
+    path = str(tmp_path / "t")
+    for times in (1, 2):
+        assert upsert_table(spark, path, rows, ["store_id", "date"]).count() == 6
+        assert computed.value == 6 * times
+
+
 def test_kpi_upsert_rerun_does_not_duplicate(spark, sf, tmp_path):
     lake = str(tmp_path / "lake")
     once = kpi.write_kpi_daily(spark, sf, lake).count()
